@@ -213,7 +213,7 @@ def model_complete(df: DataFrame, prompt: str, model_factory: Callable[[], Calla
         for batch in batches:
             yield batch.map(lambda p: None if p is None else model(p))
 
-    return df.withColumn(output, complete(F.col(prompt)).asNondeterministic())
+    return df.withColumn(output, complete.asNondeterministic()(F.col(prompt)))
 
 
 def normalize_choice(reply, choices: list[str]) -> Column:

@@ -113,7 +113,7 @@ class Warehouse:
                 return path
         return None
 
-    def _next_path(self, layer: str, name: str) -> str:
+    def next_version_path(self, layer: str, name: str) -> str:
         versions = self._versions(layer, name)
         nxt = (versions[-1] + 1) if versions else 1
         return f"{self.table_path(layer, name)}/v{nxt:06d}"
@@ -131,7 +131,7 @@ class Warehouse:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self._next_path(layer, name))
+        writer.parquet(self.next_version_path(layer, name))
         return self.read(layer, name, layout)
 
     def append(self, layer: str, name: str, df: DataFrame, layout=None,
@@ -152,7 +152,7 @@ class Warehouse:
     def truncate(self, layer: str, name: str, layout) -> None:
         """Open a new empty version, so earlier rows are no longer visible."""
         empty = self.spark.createDataFrame([], ddl(layout))
-        empty.write.mode("errorifexists").parquet(self._next_path(layer, name))
+        empty.write.mode("errorifexists").parquet(self.next_version_path(layer, name))
 
     # ------------------------------------------------------------ reads
     def read(self, layer: str, name: str, layout=None, keep: list[str] | None = None) -> DataFrame:
