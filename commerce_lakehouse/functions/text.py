@@ -163,26 +163,37 @@ def sentences(text) -> Column:
 
 
 def review_summary(text, top: Column) -> Column:
-    """The sentence holding the most distinct top keywords, earliest on ties."""
+    """The sentence holding the most distinct top keywords, earliest on ties.
+
+    ``top`` should be a column holding :func:`top_keywords`. It is also tested
+    outside the per-sentence lambda: with two references, Catalyst keeps the
+    keywords computed once per row instead of inlining that whole expression
+    into the lambda, where it would be recomputed for every sentence.
+    """
     parts = sentences(text)
     scored = F.transform(parts, lambda s, i: F.struct(
         F.size(F.array_intersect(F.array_distinct(tokens(s)), top)).alias("hits"),
         (-i).alias("neg_pos"), s.alias("sentence")))
-    return F.when(F.size(parts) > 0, F.array_max(scored)["sentence"])
+    return F.when((F.size(parts) > 0) & top.isNotNull(), F.array_max(scored)["sentence"])
 
 
 def enrich_reviews(df: DataFrame, text: str = "review_text", rating: str = "rating") -> DataFrame:
-    """Add the seven enrichment columns to a frame of reviews, tokenizing once."""
-    tokenized = df.withColumn("_tokens", tokens(text))
-    scored = tokenized.withColumn("sentiment_score", sentiment_score(F.col("_tokens"))).withColumn(
-        "_top", top_keywords(F.col("_tokens")))
-    out = (scored
-           .withColumn("sentiment_label", sentiment_label("sentiment_score"))
-           .withColumn("review_category", review_category(F.col("_tokens")))
-           .withColumn("review_emotion", review_emotion(F.col("_tokens"), F.col("sentiment_score")))
-           .withColumn("review_keywords", F.when(F.col(text).isNotNull(), review_keywords(F.col("_top"))))
-           .withColumn("review_summary", F.when(F.col(text).isNotNull(), review_summary(text, F.col("_top"))))
-           .withColumn("escalation_required", escalation_required(rating, "sentiment_score")))
+    """Add the seven enrichment columns to a frame of reviews.
+
+    The text is tokenized once and its top keywords computed once per row;
+    every attribute then reads those two columns.
+    """
+    toks = F.col("_tokens")
+    prepared = df.withColumn("_tokens", tokens(text)).withColumn("_top", top_keywords(toks))
+    scored = prepared.withColumn("sentiment_score", sentiment_score(toks))
+    out = scored.select(
+        "*",
+        sentiment_label("sentiment_score").alias("sentiment_label"),
+        review_category(toks).alias("review_category"),
+        review_emotion(toks, F.col("sentiment_score")).alias("review_emotion"),
+        F.when(F.col(text).isNotNull(), review_keywords(F.col("_top"))).alias("review_keywords"),
+        F.when(F.col(text).isNotNull(), review_summary(text, F.col("_top"))).alias("review_summary"),
+        escalation_required(rating, "sentiment_score").alias("escalation_required"))
     return out.drop("_tokens", "_top")
 
 
