@@ -6,6 +6,10 @@ nothing twice) and gives them surrogate keys after the current maximum. The
 facts are appended, partitioned by the month of their date key, by the
 warehouse job.
 
+Keys are assigned first, on the cheap typed rows: the range partitioning
+behind the keys samples its input, which would otherwise run text enrichment
+and lookups twice. Enrichment and lookups then read the checkpointed rows.
+
 Lookups are left joins: an unknown or NULL id keeps its row with a NULL key.
 Customer lookups use the customer's *current* version. Joins carry no
 broadcast hint; adaptive execution broadcasts a dimension when its measured
@@ -59,7 +63,8 @@ def sales_rows(orders: DataFrame, dim_customer: DataFrame, dim_product: DataFram
         *[to_decimal(c, 18, 2).alias(c) for c in
           ("quantity", "unit_price", "gross_amount", "discount_amount", "tax_amount", "net_amount")])
     lines = _new_only(lines, existing, ["order_id", "order_line_nk"])
-    joined = (lines
+    keyed = number_rows(lines, ["order_id", "order_line_nk"], "sales_key", _key_after(existing, "sales_key"))
+    joined = (keyed
               .join(_current_customer_keys(dim_customer), "customer_id", "left")
               .join(dim_product.select("product_id", "product_key", "unit_cost"), "product_id", "left")
               .join(dim_channel.select("channel_code", "channel_key"), "channel_code", "left")
@@ -67,8 +72,7 @@ def sales_rows(orders: DataFrame, dim_customer: DataFrame, dim_product: DataFram
               .withColumn("order_status", F.lit(None).cast("string"))
               .withColumn("return_flag", F.lit(None).cast("boolean"))
               .withColumn("order_month", month_of_key("order_date_key")))
-    keyed = number_rows(joined, ["order_id", "order_line_nk"], "sales_key", _key_after(existing, "sales_key"))
-    return conform_to(keyed, GOLD["fact_sales"] + SALES_EXTRA)
+    return conform_to(joined, GOLD["fact_sales"] + SALES_EXTRA)
 
 
 def shipment_rows(shipments: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
@@ -81,14 +85,14 @@ def shipment_rows(shipments: DataFrame, dim_customer: DataFrame, dim_product: Da
         F.col("shipping_cost").cast("decimal(18,2)").alias("shipping_cost"),
         F.col("delivery_days").cast("bigint").alias("delivery_days"))
     lines = _new_only(lines, existing, ["shipment_id", "product_id"])
-    joined = (lines
+    keyed = number_rows(lines, ["shipment_id", "product_id"], "shipment_key", _key_after(existing, "shipment_key"))
+    joined = (keyed
               .join(_current_customer_keys(dim_customer), "customer_id", "left")
               .join(dim_product.select("product_id", "product_key"), "product_id", "left")
               .join(dim_shipping_method.select("shipping_method_code", "shipping_method_key"),
                     "shipping_method_code", "left")
               .withColumn("shipment_month", month_of_key("shipment_date_key")))
-    keyed = number_rows(joined, ["shipment_id", "product_id"], "shipment_key", _key_after(existing, "shipment_key"))
-    return conform_to(keyed, GOLD["fact_shipment"] + SHIPMENT_EXTRA)
+    return conform_to(joined, GOLD["fact_shipment"] + SHIPMENT_EXTRA)
 
 
 def inventory_rows(inventory: DataFrame, dim_product: DataFrame, existing: DataFrame | None = None) -> DataFrame:
@@ -98,11 +102,10 @@ def inventory_rows(inventory: DataFrame, dim_product: DataFrame, existing: DataF
         *[to_decimal(c, 18, 2).alias(c) for c in
           ("on_hand_qty", "reserved_qty", "available_qty", "unit_cost", "inventory_value")])
     snaps = _new_only(snaps, existing, ["snapshot_date_key", "product_id"])
-    joined = (snaps.join(dim_product.select("product_id", "product_key"), "product_id", "left")
+    keyed = number_rows(snaps, ["snapshot_date", "product_id"], "inventory_key", _key_after(existing, "inventory_key"))
+    joined = (keyed.join(dim_product.select("product_id", "product_key"), "product_id", "left")
               .withColumn("snapshot_month", month_of_key("snapshot_date_key")))
-    keyed = number_rows(joined, ["snapshot_date", "product_id"], "inventory_key",
-                        _key_after(existing, "inventory_key"))
-    return conform_to(keyed, GOLD["fact_inventory"] + INVENTORY_EXTRA)
+    return conform_to(joined, GOLD["fact_inventory"] + INVENTORY_EXTRA)
 
 
 def review_rows(reviews: DataFrame, dim_customer: DataFrame, dim_sentiment: DataFrame, now: dt.datetime,
@@ -113,25 +116,25 @@ def review_rows(reviews: DataFrame, dim_customer: DataFrame, dim_sentiment: Data
     scores nothing twice. The sentiment lookup is a three-row table.
     """
     fresh = _new_only(reviews, existing, ["review_id"])
-    enriched = enrich_reviews(fresh)
+    keyed = number_rows(fresh, ["review_id"], "review_key", _key_after(existing, "review_key"))
+    enriched = enrich_reviews(keyed)
     joined = (enriched
               .join(_current_customer_keys(dim_customer), "customer_id", "left")
               .join(F.broadcast(dim_sentiment.select("sentiment_label", "sentiment_key")), "sentiment_label", "left")
               .withColumn("review_date_key", date_key("review_date"))
               .withColumn("ai_processed_timestamp", F.lit(now).cast(TS))
               .withColumn("review_month", month_of_key("review_date_key")))
-    keyed = number_rows(joined, ["review_id"], "review_key", _key_after(existing, "review_key"))
-    return conform_to(keyed, GOLD["fact_customer_review"] + REVIEW_EXTRA)
+    return conform_to(joined, GOLD["fact_customer_review"] + REVIEW_EXTRA)
 
 
 def web_event_rows(events: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
                    existing: DataFrame | None = None) -> DataFrame:
     """New web events as fact_web_events rows; late events keep their own date."""
     fresh = _new_only(events, existing, ["event_id"])
-    joined = (fresh
+    keyed = number_rows(fresh, ["event_id"], "web_event_key", _key_after(existing, "web_event_key"))
+    joined = (keyed
               .join(_current_customer_keys(dim_customer), "customer_id", "left")
               .join(dim_product.select("product_id", "product_key"), "product_id", "left")
               .withColumn("event_date_key", date_key("event_ts"))
               .withColumn("event_month", month_of_key("event_date_key")))
-    keyed = number_rows(joined, ["event_id"], "web_event_key", _key_after(existing, "web_event_key"))
-    return conform_to(keyed, GOLD["fact_web_events"] + WEB_EXTRA)
+    return conform_to(joined, GOLD["fact_web_events"] + WEB_EXTRA)
