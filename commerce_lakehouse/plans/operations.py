@@ -29,8 +29,8 @@ def feed_freshness(orders: DataFrame, shipments: DataFrame, inventory: DataFrame
     Every landed row counts, repeats included; rows whose business date does
     not parse are skipped. Web sessions count once per event.
     """
-    review_rows, _ = S.extract_reviews(reviews)
-    web_rows, _, _ = S.extract_web_events(web_docs)
+    review_rows = S.document_review_dates(reviews)
+    web_rows = S.document_events(web_docs)
     parts = [
         _lags("order_feed", to_date_strict(clean_text("order_date")), F.col("load_time"))(orders),
         _lags("shipment_feed", to_date_strict(clean_text("shipment_date")), F.col("load_time"))(shipments),

@@ -344,6 +344,21 @@ def extract_web_events(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
     return valid, rejected_docs.unionByName(rejected_events), read
 
 
+def document_events(docs: DataFrame) -> DataFrame:
+    """Every event element of every valid session document, with its event time and landing time."""
+    parsed = parse_documents(docs).where(F.col("doc_ok"))
+    events = parsed.select(F.explode(F.try_variant_get(F.col("doc"), "$.events", "array<variant>")).alias("e"),
+                           "load_ts")
+    return events.select(to_timestamp_iso(F.trim(F.try_variant_get(F.col("e"), "$.ts", "string"))).alias("event_ts"),
+                         "load_ts")
+
+
+def document_review_dates(docs: DataFrame) -> DataFrame:
+    """The review date of every valid review document, with its landing time."""
+    parsed = parse_documents(docs).where(F.col("doc_ok"))
+    return parsed.select(to_date_strict(json_text(F.col("doc"), "$.review_date")).alias("review_date"), "load_ts")
+
+
 def flatten_web_events(docs: DataFrame, now: dt.datetime) -> Conformed:
     """One silver row per web event id: the copy with the latest landing time."""
     valid, rejected, read = extract_web_events(docs)
