@@ -33,7 +33,8 @@ def _build(spark: SparkSession, input_dir: str, now: dt.datetime = DEFAULT_RUN_T
 
 
 def _gold(b: WarehouseBuild):
-    return lambda name: b.gold(name)
+    """Gold table accessor; ``with_keys`` adds stored business keys and month partition columns."""
+    return lambda name, with_keys=False: b.gold(name, with_keys)
 
 
 # ------------------------------------------------------------------ landing

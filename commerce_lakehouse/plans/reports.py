@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from commerce_lakehouse.functions.calendar import key_to_date, period_start
 from commerce_lakehouse.functions.cleaning import ratio
 
-Gold = Callable[[str], DataFrame]
+Gold = Callable[..., DataFrame]
 
 MONEY = "decimal(38,2)"
 COST = "decimal(38,4)"
@@ -369,13 +369,18 @@ def stock_risk(gold: Gold, as_of: dt.date = dt.date(2024, 12, 31), days: int = 2
                max_cover: int = 90) -> DataFrame:
     """Stockout and overstock flags from the latest snapshot and the trailing sales rate."""
     as_of_key = int(as_of.strftime("%Y%m%d"))
-    since_key = int((as_of - dt.timedelta(days=days)).strftime("%Y%m%d"))
-    latest = (gold("fact_inventory").where(F.col("product_key").isNotNull()
-                                           & (F.col("snapshot_date_key") <= as_of_key))
+    since = as_of - dt.timedelta(days=days)
+    since_key = int(since.strftime("%Y%m%d"))
+    # The month partition columns let the scans skip every month outside the windows.
+    latest = (gold("fact_inventory", True)
+              .where((F.col("snapshot_month") <= as_of_key // 100) & (F.col("snapshot_date_key") <= as_of_key)
+                     & F.col("product_key").isNotNull())
               .groupBy("product_key").agg(F.max_by(F.struct("snapshot_date_key", "available_qty"),
                                                    "snapshot_date_key").alias("s")))
-    sold = (gold("fact_sales").where((F.col("order_date_key") > since_key) & (F.col("order_date_key") <= as_of_key)
-                                     & F.col("product_key").isNotNull())
+    sold = (gold("fact_sales", True)
+            .where(F.col("order_month").between(since_key // 100, as_of_key // 100)
+                   & (F.col("order_date_key") > since_key) & (F.col("order_date_key") <= as_of_key)
+                   & F.col("product_key").isNotNull())
             .groupBy("product_key").agg(F.sum("quantity").alias("_sold")))
     products = gold("dim_product").select("product_key", "product_id")
     rate = F.coalesce(F.col("_sold"), F.lit(0)).cast("double") / F.lit(float(days))
