@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from commerce_lakehouse.schemas import conform_to, ddl
@@ -131,9 +132,20 @@ class Warehouse:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.next_version_path(layer, name))
+        self._write_new_version(layer, name, writer)
         return self.read(layer, name, layout)
 
+    def _write_new_version(self, layer: str, name: str, writer, attempts: int = 5) -> None:
+        """Write into the next free version folder; if another writer took it first, use the one after."""
+        for attempt in range(attempts):
+            target = self.next_version_path(layer, name)
+            try:
+                writer.parquet(target)
+                return
+            except AnalysisException as err:
+                if "PATH_ALREADY_EXISTS" not in str(err) or attempt == attempts - 1:
+                    raise
+
     def append(self, layer: str, name: str, df: DataFrame, layout=None,
                partition_by: list[str] | None = None) -> None:
         """Add rows to the current version (created on first use)."""
@@ -152,7 +164,7 @@ class Warehouse:
     def truncate(self, layer: str, name: str, layout) -> None:
         """Open a new empty version, so earlier rows are no longer visible."""
         empty = self.spark.createDataFrame([], ddl(layout))
-        empty.write.mode("errorifexists").parquet(self.next_version_path(layer, name))
+        self._write_new_version(layer, name, empty.write.mode("errorifexists"))
 
     # ------------------------------------------------------------ reads
     def read(self, layer: str, name: str, layout=None, keep: list[str] | None = None) -> DataFrame:
