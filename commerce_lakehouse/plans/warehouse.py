@@ -22,6 +22,7 @@ from commerce_lakehouse.plans import silver as S
 from commerce_lakehouse.schemas import ALL_FEEDS, DOCUMENT_FEEDS, FLAT_FEEDS, GOLD, SILVER, TS
 from commerce_lakehouse.session import DEFAULT_RUN_TIME
 from commerce_lakehouse.sources.feeds import read_feed
+from commerce_lakehouse.sources import tables
 from commerce_lakehouse.sources.landing import land_documents, land_flat
 from commerce_lakehouse.sources.storage import Warehouse
 
@@ -75,9 +76,20 @@ class WarehouseBuild:
             self.wh.mark_step(self.run, name)
 
     def create_namespaces(self) -> None:
-        """Create the layer folders (and catalog databases) only if missing."""
+        """Create the layer folders and the bronze, silver and gold databases, only if missing."""
         for layer in Warehouse.LAYERS:
             self.wh.fs.mkdirs(f"{self.wh.root}/{layer}")
+        for layer in ("bronze", "silver", "gold"):
+            tables.create_namespace(self.spark, layer)
+
+    def register_catalog(self) -> None:
+        """Expose every built table by name (``gold.fact_sales`` ...), at its newest version."""
+        names = {"bronze": list(ALL_FEEDS), "silver": list(SILVER_SOURCES) + ["raw_reviews"], "gold": GOLD_ORDER}
+        for layer, tables_in_layer in names.items():
+            for name in tables_in_layer:
+                path = self.wh.current_path(layer, name)
+                if path is not None:
+                    tables.point_table(self.spark, layer, name, path, partitioned=name in FACT_PARTITIONS)
 
     # ------------------------------------------------------------ bronze
     def land(self, feed: str) -> DataFrame:
@@ -199,7 +211,7 @@ class WarehouseBuild:
             raise KeyError(f"unknown gold table {table!r}")
 
     # ------------------------------------------------------------ everything
-    def build_all(self) -> DataFrame:
+    def build_all(self, register: bool = True) -> DataFrame:
         """Land, conform and model every feed; one row per gold table with its row count."""
         self.create_namespaces()
         for feed in ALL_FEEDS:
@@ -208,6 +220,8 @@ class WarehouseBuild:
             self.silver(table)
         for table in GOLD_ORDER:
             self.gold(table)
+        if register:
+            self.register_catalog()
         counts = None
         for table in GOLD_ORDER:
             one = self.gold(table).agg(F.count(F.lit(1)).alias("row_count")).select(

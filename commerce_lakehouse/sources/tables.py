@@ -22,6 +22,23 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
 
 
+def point_table(spark: SparkSession, database: str, name: str, path: str, partitioned: bool = False) -> None:
+    """Create ``database.name`` over ``path``, or move an existing table to ``path``.
+
+    Replaced tables get a new version folder each time; the catalog entry is
+    repointed so readers by name see the newest version.
+    """
+    full = f"`{database}`.`{name}`"
+    if spark.catalog.tableExists(f"{database}.{name}"):
+        spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(f"{database}.{name}")
+    else:
+        register_table(spark, full, path)
+    if partitioned:
+        # Partitioned tables list their partitions in the catalog; pick up the folders on disk.
+        spark.sql(f"MSCK REPAIR TABLE {full}")
+
+
 def add_columns(spark: SparkSession, table: str, columns: list[tuple[str, str]]) -> list[str]:
     """Append the nullable ``columns`` the table lacks; rows are not rewritten.
 
