@@ -137,9 +137,11 @@ def customer_density(gold: Gold) -> DataFrame:
     current = _current_places(gold)
     cube = current.rollup("country_code", "state_code", "city", "postal_code").agg(
         F.grouping_id().alias("_gid"), F.countDistinct("customer_id").alias("customers")).where("_gid < 15")
-    country_total = F.max(F.when(F.col("_gid") == 7, F.col("customers"))).over(Window.partitionBy("country_code"))
-    return cube.select(_level(F.col("_gid"), GEO_LEVELS).alias("level"), "country_code", "state_code", "city",
-                       "postal_code", "customers", ratio(F.col("customers"), country_total).alias("share_of_country"))
+    # Country totals are one row per country, joined back NULL-safely (no window over a hot country).
+    totals = cube.where("_gid = 7").select(F.col("country_code").alias("_cc"), F.col("customers").alias("_total"))
+    joined = cube.join(totals, F.col("country_code").eqNullSafe(F.col("_cc")), "left")
+    return joined.select(_level(F.col("_gid"), GEO_LEVELS).alias("level"), "country_code", "state_code", "city",
+                         "postal_code", "customers", ratio(F.col("customers"), F.col("_total")).alias("share_of_country"))
 
 
 def sales_by_customer(gold: Gold) -> DataFrame:
@@ -214,11 +216,12 @@ def category_mix(gold: Gold) -> DataFrame:
         F.max("category_name").alias("category_name"), F.max("department_id").alias("department_id"),
         sum_money(line_revenue(), "revenue"), F.sum("quantity").alias("_qty"),
         F.sum("discount_amount").alias("_disc"), F.sum("gross_amount").alias("_gross"))
-    dept_total = F.sum("revenue").over(Window.partitionBy("department_id"))
-    return grouped.select("department_id", "category_id", "category_name", "revenue",
-                          ratio(F.col("revenue"), dept_total).alias("share_of_department"),
-                          ratio("revenue", "_qty").alias("avg_selling_price"),
-                          ratio("_disc", "_gross").alias("discount_rate"))
+    totals = grouped.groupBy(F.col("department_id").alias("_dept")).agg(F.sum("revenue").alias("_dept_revenue"))
+    joined = grouped.join(totals, F.col("department_id").eqNullSafe(F.col("_dept")), "left")
+    return joined.select("department_id", "category_id", "category_name", "revenue",
+                         ratio(F.col("revenue"), F.col("_dept_revenue")).alias("share_of_department"),
+                         ratio("revenue", "_qty").alias("avg_selling_price"),
+                         ratio("_disc", "_gross").alias("discount_rate"))
 
 
 def product_profitability(gold: Gold) -> DataFrame:
