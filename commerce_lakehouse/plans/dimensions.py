@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from commerce_lakehouse.functions.calendar import date_key
 from commerce_lakehouse.operators.keys import assign_surrogate_keys, null_safe_join
 from commerce_lakehouse.schemas import GOLD, conform_to
+from commerce_lakehouse.session import ensure_checkpoint_dir
 
 CALENDAR_START = dt.date(2022, 1, 1)
 CALENDAR_END = dt.date(2024, 12, 31)
@@ -104,27 +105,52 @@ TRACKED = ["first_name", "last_name", "email", "phone", "gender", "date_of_birth
            "city", "state_code", "state_name", "country_code", "country_name", "postal_code"]
 
 
-def customer_versions(customers: DataFrame, tie_columns: list[str]) -> DataFrame:
+def customer_versions(customers: DataFrame, tie_columns: list[str], partitions: int | None = None) -> DataFrame:
     """Collapse valid customer rows into versions (SCD type 2).
 
     Exact repeats count once. Per customer, rows are ordered by load time (ties
     by their values as text, the winner last); a row opens a version when it is
     the first or any tracked attribute differs, NULL-safely, from the row before.
     A version is valid from its row's load time up to the next version's.
+
+    A per-customer window would order all of one customer's rows in one task.
+    Instead the rows are sorted globally into range partitions (checkpointed,
+    so a hot customer may span several of them), compared with their
+    predecessor inside each (customer, partition) piece, and stitched across
+    pieces through a table with one row per piece.
     """
-    rows = customers.dropDuplicates()
-    order = [F.col("load_time")] + [F.col(c).cast("string").asc_nulls_first() for c in tie_columns]
-    w = Window.partitionBy("customer_id").orderBy(*order)
-    changed = None
+    spark = customers.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ties = [F.col(c).cast("string").asc_nulls_first() for c in tie_columns]
+    order = [F.col("customer_id").asc_nulls_first(), F.col("load_time").asc_nulls_first()] + ties
+    ranged = (customers.dropDuplicates().repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .checkpoint(eager=True))
+    rows = (ranged.withColumn("_seq", F.monotonically_increasing_id())
+            .withColumn("_part", F.shiftright("_seq", 33))
+            .withColumn("_attrs", F.struct(*TRACKED)))
+    piece = Window.partitionBy("customer_id", "_part").orderBy("_seq")
+    rows = rows.withColumn("_prev", F.lag("_attrs").over(piece))
+    # The last row of each piece is the predecessor of the next piece's first row.
+    ends = rows.groupBy("customer_id", "_part").agg(F.max_by("_attrs", "_seq").alias("_last"))
+    ends = ends.withColumn("_before", F.lag("_last").over(Window.partitionBy("customer_id").orderBy("_part")))
+    rows = rows.join(ends.select("customer_id", "_part", "_before"), ["customer_id", "_part"], "left")
+    previous = F.coalesce(F.col("_prev"), F.col("_before"))
+    differs = F.lit(False)
     for c in TRACKED:
-        term = ~F.col(c).eqNullSafe(F.lag(c).over(w))
-        changed = term if changed is None else changed | term
-    opened = rows.withColumn("_seq", F.row_number().over(w)).withColumn(
-        "_opens", (F.col("_seq") == 1) | changed).where("_opens")
-    wv = Window.partitionBy("customer_id").orderBy("_seq")
+        differs = differs | ~F.col(f"_attrs.{c}").eqNullSafe(previous[c])
+    opened = rows.where(previous.isNull() | differs)
+    # A version ends where the next one opens: in the same piece, or at the first opening of a later piece.
+    starts = opened.groupBy("customer_id", "_part").agg(F.min_by("load_time", "_seq").alias("_first_open"))
+    starts = starts.withColumn("_next_open", F.lead("_first_open").over(
+        Window.partitionBy("customer_id").orderBy("_part")))
+    opened = opened.join(starts.select("customer_id", "_part", "_next_open"), ["customer_id", "_part"], "left")
+    following = F.lead("load_time").over(Window.partitionBy("customer_id", "_part").orderBy("_seq"))
+    ends_at = F.coalesce(following, F.col("_next_open"))
     return (opened.withColumn("effective_from", F.col("load_time"))
-            .withColumn("effective_to", F.lead("load_time").over(wv))
-            .withColumn("is_current", F.lead("load_time").over(wv).isNull()))
+            .withColumn("effective_to", ends_at)
+            .withColumn("is_current", ends_at.isNull())
+            .drop("_attrs", "_prev", "_before", "_next_open", "_part"))
 
 
 def dim_customer(customers: DataFrame, geographies: DataFrame, tie_columns: list[str],

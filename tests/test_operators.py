@@ -78,3 +78,34 @@ def test_daily_replay_equals_merging_each_day(spark):
             SCHEMA)
     merged = {r["id"]: tuple(r) for r in table.collect()}
     assert folded == merged
+
+
+def test_customer_versions_across_partitions(spark):
+    """A customer whose rows span many range partitions gets the same versions as a plain scan."""
+    from commerce_lakehouse.plans.dimensions import TRACKED, customer_versions
+
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    statuses = ["A", "A", "B", "B", "B", "A", "C", "C", "A", "A"] * 6
+    for i, status in enumerate(statuses):
+        rows.append(("HOT", status, base + dt.timedelta(hours=i)))
+    rows += [("C1", "A", base), ("C1", "A", base + dt.timedelta(days=1)), ("C2", "X", base)]
+    cols = ["customer_id"] + TRACKED + ["load_time"]
+    data = [tuple([cid] + [status if c == "customer_status" else None for c in TRACKED] + [t])
+            for cid, status, t in rows]
+    schema = ", ".join(f"{c} {'timestamp_ntz' if c == 'load_time' else ('date' if c == 'date_of_birth' else 'string')}"
+                       for c in cols)
+    df = spark.createDataFrame(data, schema)
+    got = sorted((r["customer_id"], r["effective_from"], r["effective_to"], r["is_current"], r["customer_status"])
+                 for r in customer_versions(df, ["customer_id", "customer_status"], partitions=7).collect())
+    expected = []
+    by_id = {}
+    for cid, status, t in rows:
+        by_id.setdefault(cid, []).append((t, status))
+    for cid, items in by_id.items():
+        items.sort()
+        opens = [(t, s) for k, (t, s) in enumerate(items) if k == 0 or s != items[k - 1][1]]
+        for k, (t, s) in enumerate(opens):
+            nxt = opens[k + 1][0] if k + 1 < len(opens) else None
+            expected.append((cid, t, nxt, nxt is None, s))
+    assert got == sorted(expected)
