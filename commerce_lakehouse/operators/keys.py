@@ -35,10 +35,10 @@ def number_rows(df: DataFrame, order: list[str | Column], key_col: str, start: i
     orders = _sort_orders(order)
     # Range bounds are sampled, so materialize once to pin every row's partition.
     ranged = df.repartitionByRange(n, *orders).sortWithinPartitions(*orders).checkpoint(eager=True)
-    tagged = (ranged.withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_pid", F.shiftright("_mid", _ROW_BITS))
-              .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _ROW_BITS) - 1)))
-    sizes = sorted((r["_pid"], r["count"]) for r in tagged.groupBy("_pid").count().collect())
+    tagged = (ranged.withColumn("_nr_mid", F.monotonically_increasing_id())
+              .withColumn("_nr_part", F.shiftright("_nr_mid", _ROW_BITS))
+              .withColumn("_nr_pos", F.col("_nr_mid").bitwiseAND((1 << _ROW_BITS) - 1)))
+    sizes = sorted((r["_nr_part"], r["count"]) for r in tagged.groupBy("_nr_part").count().collect())
     offsets, running = [], 0
     for pid, cnt in sizes:
         offsets.extend([F.lit(pid), F.lit(running)])
@@ -46,8 +46,8 @@ def number_rows(df: DataFrame, order: list[str | Column], key_col: str, start: i
     if not offsets:
         return ranged.withColumn(key_col, F.lit(None).cast("bigint")).limit(0)
     offset_of = F.create_map(*offsets)
-    key = F.lit(start) + F.element_at(offset_of, F.col("_pid")) + F.col("_pos") + F.lit(1)
-    return tagged.withColumn(key_col, key.cast("bigint")).drop("_mid", "_pid", "_pos")
+    key = F.lit(start) + F.element_at(offset_of, F.col("_nr_part")) + F.col("_nr_pos") + F.lit(1)
+    return tagged.withColumn(key_col, key.cast("bigint")).drop("_nr_mid", "_nr_part", "_nr_pos")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from commerce_lakehouse.functions.calendar import key_to_date, period_start
 from commerce_lakehouse.functions.cleaning import ratio
+from commerce_lakehouse.operators.keys import number_rows
 
 Gold = Callable[..., DataFrame]
 
@@ -225,16 +226,35 @@ def category_mix(gold: Gold) -> DataFrame:
 
 
 def product_profitability(gold: Gold) -> DataFrame:
-    """Quantity, revenue and margin per brand and product, with brand subtotals and ranks."""
+    """Quantity, revenue and margin per brand and product, with brand subtotals and ranks.
+
+    ``rank_in_brand`` is SQL ``RANK`` by revenue within the brand, computed
+    without a window per brand: product rows are numbered over a range-
+    partitioned sort by (brand, revenue descending), and a row's rank is the
+    first position of its revenue in the brand minus the brand's first
+    position, plus one. A brand holding a third of all products therefore
+    spans many tasks.
+    """
     lines = _sales_with_products(gold).withColumn("_rev", line_revenue()).withColumn("_cost", line_cost())
     cube = lines.rollup("brand", "product_id").agg(
         F.grouping_id().alias("_gid"), sum_money(F.col("quantity"), "quantity"), sum_money(F.col("_rev"), "revenue"),
         F.sum("_cost").alias("_cost")).where("_gid < 3")
-    level = F.when(F.col("_gid") == 0, F.lit("product")).otherwise(F.lit("brand"))
-    rank = F.rank().over(Window.partitionBy("brand", "_gid").orderBy(F.desc("revenue")))
-    return cube.select(level.alias("level"), "brand", "product_id", "quantity", "revenue",
-                       (F.col("revenue") - F.col("_cost")).cast(COST).alias("margin"),
-                       F.when(F.col("_gid") == 0, rank).cast("bigint").alias("rank_in_brand"))
+    margin = (F.col("revenue") - F.col("_cost")).cast(COST).alias("margin")
+    products = cube.where("_gid = 0")
+    order = [F.col("brand").asc_nulls_first(), F.col("revenue").desc(), F.col("product_id").asc_nulls_first()]
+    placed = number_rows(products, order, "_place")
+    brand_start = placed.groupBy(F.col("brand").alias("_b")).agg(F.min("_place").alias("_brand_start"))
+    tie_start = placed.groupBy(F.col("brand").alias("_b2"), F.col("revenue").alias("_r2")).agg(
+        F.min("_place").alias("_tie_start"))
+    ranked = (placed.join(brand_start, F.col("brand").eqNullSafe(F.col("_b")), "left")
+              .join(tie_start, F.col("brand").eqNullSafe(F.col("_b2")) & (F.col("revenue") == F.col("_r2")), "left"))
+    product_rows = ranked.select(
+        F.lit("product").alias("level"), "brand", "product_id", "quantity", "revenue", margin,
+        (F.col("_tie_start") - F.col("_brand_start") + 1).cast("bigint").alias("rank_in_brand"))
+    brand_rows = cube.where("_gid = 1").select(
+        F.lit("brand").alias("level"), "brand", "product_id", "quantity", "revenue", margin,
+        F.lit(None).cast("bigint").alias("rank_in_brand"))
+    return product_rows.unionByName(brand_rows)
 
 
 def supplier_performance(gold: Gold) -> DataFrame:
