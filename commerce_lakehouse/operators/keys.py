@@ -41,7 +41,7 @@ def number_rows(df: DataFrame, order: list[str | Column], key_col: str, start: i
     sizes = sorted((r["_nr_part"], r["count"]) for r in tagged.groupBy("_nr_part").count().collect())
     offsets, running = [], 0
     for pid, cnt in sizes:
-        offsets.extend([F.lit(pid), F.lit(running)])
+        offsets.extend([F.lit(pid).cast("bigint"), F.lit(running).cast("bigint")])
         running += cnt
     if not offsets:
         return ranged.withColumn(key_col, F.lit(None).cast("bigint")).limit(0)
