@@ -41,10 +41,19 @@ def _current_customer_keys(dim_customer: DataFrame) -> DataFrame:
     return dim_customer.where(F.col("is_current")).select("customer_id", "customer_key")
 
 
-def _new_only(rows: DataFrame, existing: DataFrame | None, key: list[str]) -> DataFrame:
+def _new_only(rows: DataFrame, existing: DataFrame | None, key: list[str], probe: bool = False) -> DataFrame:
+    """Rows whose business key is not in ``existing`` yet.
+
+    With ``probe`` (a small batch against a large fact), the fact is first
+    semi-joined with the batch's own keys: that side is small and measured at
+    run time, so the fact's key columns are scanned but not shuffled.
+    """
     if existing is None:
         return rows
-    return rows.join(existing.select(*key).distinct(), key, "left_anti")
+    seen = existing.select(*key)
+    if probe:
+        seen = seen.join(rows.select(*key).distinct(), key, "left_semi")
+    return rows.join(seen.distinct(), key, "left_anti")
 
 
 def _key_after(existing: DataFrame | None, key_col: str) -> int:
@@ -109,13 +118,13 @@ def inventory_rows(inventory: DataFrame, dim_product: DataFrame, existing: DataF
 
 
 def review_rows(reviews: DataFrame, dim_customer: DataFrame, dim_sentiment: DataFrame, now: dt.datetime,
-                existing: DataFrame | None = None) -> DataFrame:
+                existing: DataFrame | None = None, probe: bool = False) -> DataFrame:
     """New conformed reviews, enriched once, as fact_customer_review rows.
 
     Reviews already in the fact are dropped *before* enrichment, so a rerun
     scores nothing twice. The sentiment lookup is a three-row table.
     """
-    fresh = _new_only(reviews, existing, ["review_id"])
+    fresh = _new_only(reviews, existing, ["review_id"], probe)
     keyed = number_rows(fresh, ["review_id"], "review_key", _key_after(existing, "review_key"))
     enriched = enrich_reviews(keyed)
     joined = (enriched
@@ -128,9 +137,9 @@ def review_rows(reviews: DataFrame, dim_customer: DataFrame, dim_sentiment: Data
 
 
 def web_event_rows(events: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
-                   existing: DataFrame | None = None) -> DataFrame:
+                   existing: DataFrame | None = None, probe: bool = False) -> DataFrame:
     """New web events as fact_web_events rows; late events keep their own date."""
-    fresh = _new_only(events, existing, ["event_id"])
+    fresh = _new_only(events, existing, ["event_id"], probe)
     keyed = number_rows(fresh, ["event_id"], "web_event_key", _key_after(existing, "web_event_key"))
     joined = (keyed
               .join(_current_customer_keys(dim_customer), "customer_id", "left")
