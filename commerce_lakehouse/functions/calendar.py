@@ -25,9 +25,6 @@ def key_to_date(key) -> Column:
     return F.to_date(col_of(key).cast("string"), "yyyyMMdd")
 
 
-GRAINS = ("day", "week", "month", "quarter", "year")
-
-
 def period_start(c, grain: str) -> Column:
     """First day of the period holding date ``c``. Weeks start on Monday."""
     d = col_of(c).cast("date")

@@ -60,8 +60,6 @@ PROMPTS = {
     "keywords": "Extract top 5 keywords comma separated: ",
 }
 
-LABELS = ("POSITIVE", "NEUTRAL", "NEGATIVE")
-
 LETTER_RUN = r"\p{L}+"
 SENTENCE_BREAK = r"(?<=[.!?])\s+"
 

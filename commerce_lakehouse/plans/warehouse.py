@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from commerce_lakehouse.plans import dimensions as D
 from commerce_lakehouse.plans import facts as FT
 from commerce_lakehouse.plans import silver as S
-from commerce_lakehouse.schemas import ALL_FEEDS, DOCUMENT_FEEDS, FLAT_FEEDS, GOLD, SILVER, TS
+from commerce_lakehouse.schemas import ALL_FEEDS, DOCUMENT_FEEDS, GOLD, SILVER
 from commerce_lakehouse.session import DEFAULT_RUN_TIME
 from commerce_lakehouse.sources.feeds import read_feed
 from commerce_lakehouse.sources import tables

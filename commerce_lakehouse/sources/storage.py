@@ -50,22 +50,6 @@ class _FileSystem:
         finally:
             out.close()
 
-    def read_text(self, path: str) -> str | None:
-        p, fs = self._fs(path)
-        if not fs.exists(p):
-            return None
-        stream = fs.open(p)
-        try:
-            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-            return "\n".join(lines)
-        finally:
-            stream.close()
-
     def mkdirs(self, path: str) -> None:
         p, fs = self._fs(path)
         fs.mkdirs(p)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from commerce_lakehouse.functions import text as T
 
@@ -104,4 +103,3 @@ def test_default_path_runs_no_python(spark):
     df = spark.createDataFrame([("a", 1, "text")], "review_id string, rating bigint, review_text string")
     plan = T.enrich_reviews(df)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert F is not None
