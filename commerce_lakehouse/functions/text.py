@@ -90,7 +90,7 @@ def sentiment_score(toks: Column) -> Column:
 def clamp_score(score) -> Column:
     """A model's score limited to [-1, 1], with NaN as NULL."""
     s = col_of(score).cast("double")
-    return F.when(~F.isnan(s), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), s)))
+    return F.when(s.isNotNull() & ~F.isnan(s), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), s)))
 
 
 def sentiment_label(score) -> Column:
@@ -234,6 +234,41 @@ def normalize_choice(reply, choices: list[str]) -> Column:
     return out
 
 
+def model_score(df: DataFrame, text: str, scorer_factory: Callable[[], Callable[[str], float]],
+                output: str = "sentiment_score") -> DataFrame:
+    """Score text with a user model in Arrow batches, clamped to [-1, 1] with NaN as NULL."""
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        scorer = scorer_factory()
+        for batch in batches:
+            yield batch.map(lambda t: None if t is None else float(scorer(t)))
+
+    return df.withColumn(output, clamp_score(score.asNondeterministic()(F.col(text))))
+
+
+def enrich_reviews_with_model(df: DataFrame, model_factory: Callable[[], Callable[[str], str]],
+                              scorer_factory: Callable[[], Callable[[str], float]],
+                              text: str = "review_text", rating: str = "rating") -> DataFrame:
+    """The seven enrichment columns from user models instead of the default rules.
+
+    Each task's prompt goes through ``model_complete``; category and emotion
+    replies are kept only when they name one of the known values. The label
+    and escalation flag follow from the model's score as usual.
+    """
+    out = model_score(df, text, scorer_factory)
+    for task in PROMPTS:
+        out = out.withColumn(f"_prompt_{task}", build_prompt(task, text))
+        out = model_complete(out, f"_prompt_{task}", model_factory, f"_reply_{task}")
+    return (out
+            .withColumn("sentiment_label", sentiment_label("sentiment_score"))
+            .withColumn("review_category", normalize_choice("_reply_category", [c for c, _ in CATEGORY_CUES]))
+            .withColumn("review_emotion", normalize_choice("_reply_emotion", [e for e, _ in EMOTION_CUES]))
+            .withColumn("review_summary", F.col("_reply_summary"))
+            .withColumn("review_keywords", F.col("_reply_keywords"))
+            .withColumn("escalation_required", escalation_required(rating, "sentiment_score"))
+            .drop(*[f"_prompt_{t}" for t in PROMPTS], *[f"_reply_{t}" for t in PROMPTS]))
+
+
 class FirstSentenceModel:
     """A stand-in text model: replies with the first sentence of the reviewed text.
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from commerce_lakehouse.functions.calendar import date_key, month_of_key
 from commerce_lakehouse.functions.cleaning import to_date_strict, to_decimal
-from commerce_lakehouse.functions.text import enrich_reviews
+from commerce_lakehouse.functions.text import enrich_reviews, enrich_reviews_with_model
 from commerce_lakehouse.operators.keys import number_rows
 from commerce_lakehouse.schemas import GOLD, TS, conform_to
 
@@ -118,15 +118,17 @@ def inventory_rows(inventory: DataFrame, dim_product: DataFrame, existing: DataF
 
 
 def review_rows(reviews: DataFrame, dim_customer: DataFrame, dim_sentiment: DataFrame, now: dt.datetime,
-                existing: DataFrame | None = None, probe: bool = False) -> DataFrame:
+                existing: DataFrame | None = None, probe: bool = False, models=None) -> DataFrame:
     """New conformed reviews, enriched once, as fact_customer_review rows.
 
     Reviews already in the fact are dropped *before* enrichment, so a rerun
     scores nothing twice. The sentiment lookup is a three-row table.
+    ``models`` (a text-model factory and a scorer factory) replaces the
+    default rules.
     """
     fresh = _new_only(reviews, existing, ["review_id"], probe)
     keyed = number_rows(fresh, ["review_id"], "review_key", _key_after(existing, "review_key"))
-    enriched = enrich_reviews(keyed)
+    enriched = enrich_reviews(keyed) if models is None else enrich_reviews_with_model(keyed, *models)
     joined = (enriched
               .join(_current_customer_keys(dim_customer), "customer_id", "left")
               .join(F.broadcast(dim_sentiment.select("sentiment_label", "sentiment_key")), "sentiment_label", "left")

@@ -103,3 +103,31 @@ def test_default_path_runs_no_python(spark):
     df = spark.createDataFrame([("a", 1, "text")], "review_id string, rating bigint, review_text string")
     plan = T.enrich_reviews(df)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+class _EchoModel:
+    """A stand-in model for the test: answers a category prompt with a padded category name."""
+
+    def __call__(self, prompt: str) -> str:
+        if prompt.startswith("Classify"):
+            return "  pricing "
+        if prompt.startswith("Return one word"):
+            return "Ecstatic"
+        return "reply"
+
+
+class _Scorer:
+    def __call__(self, text: str) -> float:
+        return {"up": 3.0, "nan": float("nan")}.get(text, -0.8)
+
+
+def test_model_path_normalizes_and_clamps(spark):
+    df = spark.createDataFrame([("a", 5, "up"), ("b", 3, "nan"), ("c", 4, "down"), ("d", 1, None)],
+                               "review_id string, rating bigint, review_text string")
+    out = {r["review_id"]: r for r in T.enrich_reviews_with_model(df, _EchoModel, _Scorer).collect()}
+    assert out["a"]["sentiment_score"] == 1.0 and out["a"]["sentiment_label"] == "POSITIVE"
+    assert out["a"]["review_category"] == "Pricing" and out["a"]["review_emotion"] is None
+    assert out["b"]["sentiment_score"] is None and out["b"]["sentiment_label"] == "NEUTRAL"
+    assert out["c"]["escalation_required"] is True and out["c"]["review_summary"] == "reply"
+    assert out["d"]["sentiment_score"] is None and out["d"]["review_category"] is None
+    assert out["d"]["escalation_required"] is True
