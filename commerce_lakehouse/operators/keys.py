@@ -29,12 +29,14 @@ def number_rows(df: DataFrame, order: list[str | Column], key_col: str, start: i
     The result equals ``start + row_number() over (order by ...)`` but runs in
     parallel and does not depend on how many partitions or tasks there are.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(df.sparkSession)
     orders = _sort_orders(order)
-    # Range bounds are sampled, so materialize once to pin every row's partition.
-    ranged = df.repartitionByRange(n, *orders).sortWithinPartitions(*orders).checkpoint(eager=True)
+    # Without an explicit count adaptive execution may merge neighbouring ranges
+    # (order is kept), so small inputs make few partitions and large ones keep
+    # the advisory partition size. Range bounds are sampled, so materialize
+    # once to pin every row's partition.
+    spread = df.repartitionByRange(partitions, *orders) if partitions else df.repartitionByRange(*orders)
+    ranged = spread.sortWithinPartitions(*orders).checkpoint(eager=True)
     tagged = (ranged.withColumn("_nr_mid", F.monotonically_increasing_id())
               .withColumn("_nr_part", F.shiftright("_nr_mid", _ROW_BITS))
               .withColumn("_nr_pos", F.col("_nr_mid").bitwiseAND((1 << _ROW_BITS) - 1)))

@@ -119,13 +119,12 @@ def customer_versions(customers: DataFrame, tie_columns: list[str], partitions:
     predecessor inside each (customer, partition) piece, and stitched across
     pieces through a table with one row per piece.
     """
-    spark = customers.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(customers.sparkSession)
     ties = [F.col(c).cast("string").asc_nulls_first() for c in tie_columns]
     order = [F.col("customer_id").asc_nulls_first(), F.col("load_time").asc_nulls_first()] + ties
-    ranged = (customers.dropDuplicates().repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .checkpoint(eager=True))
+    unique = customers.dropDuplicates()
+    spread = unique.repartitionByRange(partitions, *order) if partitions else unique.repartitionByRange(*order)
+    ranged = spread.sortWithinPartitions(*order).checkpoint(eager=True)
     rows = (ranged.withColumn("_seq", F.monotonically_increasing_id())
             .withColumn("_part", F.shiftright("_seq", 33))
             .withColumn("_attrs", F.struct(*TRACKED)))
