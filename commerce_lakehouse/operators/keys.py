@@ -34,6 +34,9 @@ def number_rows(df: DataFrame, order: list[str | Column], key_col: str, start: i
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     orders = _sort_orders(order)
     # Range bounds are sampled, so materialize once to pin every row's partition.
+    # An explicit count keeps the work that follows the checkpoint (lookups,
+    # text enrichment) spread over the session's parallelism; letting adaptive
+    # execution merge the ranges left small inputs in a single task.
     ranged = df.repartitionByRange(n, *orders).sortWithinPartitions(*orders).checkpoint(eager=True)
     tagged = (ranged.withColumn("_nr_mid", F.monotonically_increasing_id())
               .withColumn("_nr_part", F.shiftright("_nr_mid", _ROW_BITS))
