@@ -12,6 +12,7 @@ from commerce_lakehouse.llm.likelihood import score_documents
 from commerce_lakehouse.llm.line_duplicates import line_digests
 from commerce_lakehouse.llm.near_duplicates import near_duplicates
 from commerce_lakehouse.llm.packing import pack
+from commerce_lakehouse.llm.repeated_passages import repeated_passages
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +65,8 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     scores = score_documents(_table(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("learn")))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that documents share."""
+    return repeated_passages(_table(spark, folder, "documents"))
