@@ -31,13 +31,14 @@ def embedding_duplicates(
 
     Vectors of equal, non-null ``label`` are linked when their cosine, in double
     precision, is at least ``threshold``. A vector that is null, zero, or holds null
-    or non-finite components links with nothing, as do vectors of different lengths.
+    or non-finite components links with nothing, as do vectors of different lengths
+    and rows without ``vec_id``, whose component is null.
     ``component_id`` is the smallest ``vec_id`` reachable over links; only that vector is ``kept``.
 
     Equal vectors are compared as one. The work within a label grows with the square
     of its distinct vectors near each other, dealt over tiles of bounded size.
     """
-    valid = F.col("label").isNotNull() & F.forall(
+    valid = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.forall(
         "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     ) & F.exists("embedding", lambda x: x != 0)
     usable = embeddings.filter(valid).select("vec_id", "label", F.transform("embedding", lambda x: x.cast("double") + 0.0).alias("vector"))

@@ -50,6 +50,8 @@ class LanguageModel:
         """The language of each text and how sure its weakest decision is, from 0 to 1."""
         codes, letters, rows, starts = _codes(column)
         n = len(column)
+        if not self.steps[""]:  # nothing was learned
+            return [UNKNOWN] * n, np.zeros(n)
         margins = {}
         for pair, (weights, bias) in self.machines.items():
             total = np.zeros(n)

@@ -57,6 +57,7 @@ def without_shared_lines(documents: DataFrame, shortest: int = 40, fewest: int =
     ``n_lines`` counts the lines before dropping. Other columns pass through; a null text becomes empty.
     """
     names = [c for c in documents.columns if c not in ("text", "n_lines", "n_dropped")]
+    docs = documents.select("doc_id", "text", F.struct(*names).alias("others"))
     marks = written(dropped_lines(documents, shortest, fewest))
     lines = text_lines(F.col("text"))
 
@@ -66,9 +67,10 @@ def without_shared_lines(documents: DataFrame, shortest: int = 40, fewest: int =
 
     kept = F.when(F.col("dropped").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(F.filter(lines, stays), "\n"))
     gone = F.aggregate("dropped", F.lit(0).cast("long"), lambda n, word: n + F.bit_count(word))
-    return documents.select(*names, "text").join(marks, "doc_id", "left").select(
-        *names, kept.alias("text"), F.size(lines).cast("long").alias("n_lines"), F.coalesce(gone, F.lit(0).cast("long")).alias("n_dropped")
+    done = docs.join(marks, "doc_id", "left").select(
+        "others", kept.alias("text"), F.size(lines).cast("long").alias("n_lines"), F.coalesce(gone, F.lit(0).cast("long")).alias("n_dropped")
     )
+    return done.select("others.*", "text", "n_lines", "n_dropped")
 
 
 def line_digests(documents: DataFrame) -> DataFrame:

@@ -41,13 +41,15 @@ def near_duplicates(
     ``n_links`` counts the other documents linked directly; ``class_id`` is the
     smallest ``doc_id`` reachable over links. Words are runs of letters and digits,
     ``A-Z`` lower-cased. A text of fewer than five words is one shingle; a null text
-    or one without words links with nothing. Other columns are ignored.
+    or one without words links with nothing, nor does a row without ``doc_id``, whose
+    class is null. Other columns are ignored.
 
     Documents with equal shingle sets are compared as one. Groups of many near
     copies are split into tiles, so each task holds a bounded part of them.
     """
     length = prefix_length(threshold, trees, recall)
-    docs = documents.select("doc_id", "text")
+    docs = documents.filter("doc_id IS NOT NULL").select("doc_id", "text")
+    nameless = documents.filter("doc_id IS NULL").select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -110,7 +112,8 @@ def near_duplicates(
             (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         )
     )
-    return signed.select("doc_id", "size", "low", "high").join(found, ["size", "low", "high"]).select("doc_id", "class_id", "n_links")
+    found = signed.select("doc_id", "size", "low", "high").join(found, ["size", "low", "high"])
+    return found.select("doc_id", "class_id", "n_links").unionAll(nameless)
 
 
 def _shingles(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:

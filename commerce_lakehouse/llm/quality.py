@@ -56,7 +56,7 @@ def text_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return np.concatenate([*places, np.zeros(0, np.int64)]), np.concatenate([*values, np.zeros(0)]), np.array(first)
 
 
-def fit_grades(rated: DataFrame, sample: int = 10_000, rounds: int = 150, decay: float = 3e-5) -> GradeModel:
+def fit_grades(rated: DataFrame, sample: int = 10_000, rounds: int = 150, penalty: float = 1.0) -> GradeModel:
     """Fit on whole texts with an integer ``grade`` from 0 up; at most about ``sample`` rows, chosen by hash."""
     rated = rated.filter("grade IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "grade")
     n = rated.count()
@@ -77,7 +77,7 @@ def fit_grades(rated: DataFrame, sample: int = 10_000, rounds: int = 150, decay:
     grades, lists = rows["grade"].to_numpy(), rows["places"].combine_chunks()
     places, values = lists.flatten().to_numpy(), rows["values"].combine_chunks().flatten().to_numpy().astype(np.float64)
     first = np.r_[0, np.cumsum(lists.value_lengths().to_numpy())]
-    return _fit(grades, places, values, first, rounds, decay)
+    return _fit(grades, places, values, first, rounds, penalty / len(grades))
 
 
 def _fit(grades: np.ndarray, places: np.ndarray, values: np.ndarray, first: np.ndarray, rounds: int, decay: float) -> GradeModel:

@@ -21,7 +21,7 @@ from commerce_lakehouse.llm.words import Words, mix, runs, small_batches
 SEED_WORDS = 6
 WINDOW = 12
 #: Cost of a gap for each skipped word, against one for each matched word.
-GAP_COST = 0.25
+GAP_COST = 0.1
 #: Words that an alignment may skip on each side before it finds equal words again.
 EDIT = 12
 _NEVER = np.uint64(2**64 - 1)
@@ -32,12 +32,13 @@ def repeated_passages(documents: DataFrame, fewest: int = 50, alike: float = 0.8
 
     A passage has at least ``fewest`` words in both documents, of which the share
     ``alike`` or more are equal; each pair is listed from both sides. Words are runs
-    of letters and digits, ``A-Z`` lower-cased. Null and shorter texts share nothing.
+    of letters and digits, ``A-Z`` lower-cased. Null and shorter texts share nothing,
+    nor do rows without ``doc_id``.
 
     All holders of a seed are matched with the smallest ``doc_id`` among them, not
     with each other, so a passage in n documents gives n - 1 pairs however common it is.
     """
-    docs = documents.select("doc_id", "text")
+    docs = documents.filter("doc_id IS NOT NULL").select("doc_id", "text")
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
