@@ -67,7 +67,8 @@ def without_shared_lines(documents: DataFrame, shortest: int = 40, fewest: int =
 
     kept = F.when(F.col("dropped").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(F.filter(lines, stays), "\n"))
     gone = F.aggregate("dropped", F.lit(0).cast("long"), lambda n, word: n + F.bit_count(word))
-    done = docs.join(marks, "doc_id", "left").select(
+    # The marks grow with the documents, so the plan doesn't count on their being few enough to broadcast.
+    done = docs.join(marks.hint("merge"), "doc_id", "left").select(
         "others", kept.alias("text"), F.size(lines).cast("long").alias("n_lines"), F.coalesce(gone, F.lit(0).cast("long")).alias("n_dropped")
     )
     return done.select("others.*", "text", "n_lines", "n_dropped")
