@@ -103,8 +103,8 @@ def repeated_passages(documents: DataFrame, fewest: int = 50, alike: float = 0.8
         if rows:
             yield _passages(rows)
 
-    return (
-        docs.join(sides, "doc_id")
+    return (  # the chains grow with the documents, so they are never broadcast
+        docs.join(sides.hint("merge"), "doc_id")
         .mapInArrow(cut, "chain long, side int, doc_id long, start long, stop long, low long, words binary")
         .repartition("chain").sortWithinPartitions("chain", "side")
         .mapInArrow(aligned, ", ".join(f"{c} long" for c in _COLUMNS))
