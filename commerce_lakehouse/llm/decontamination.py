@@ -102,25 +102,52 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, length: int = 10)
     )
 
 
+def without_contaminated(documents: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
+    """The documents that hold no window of any item, found by a filter that moves only the texts."""
+    for windows in item_windows(benchmark, length):
+        documents = documents.filter(~_holds_any(windows)(F.col("text")))
+    return documents
+
+
+def _holds_any(windows: dict[int, dict]):
+    @F.arrow_udf("boolean")
+    def holds(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        searches = [WindowSearch(found, size) for size, found in windows.items()]
+        for column in columns:
+            held = []
+            for part in small_batches(iter([pa.RecordBatch.from_arrays([column], names=["text"])])):
+                words = Words(part.column("text"))
+                held += [bool(hits) for hits, _ in _occurrences(words, searches, len(part))]
+            yield pa.array(held, pa.bool_())
+
+    return holds
+
+
+def _occurrences(words: Words, searches: list[WindowSearch], rows: int) -> list[tuple[set, set]]:
+    """The words hit and the items found in each row."""
+    out: list[tuple[set, set]] = [(set(), set()) for _ in range(rows)]
+    for one in searches:
+        for start, found in one.find(words):
+            row = int(np.searchsorted(words.first, start, "right")) - 1
+            at = start - int(words.first[row])
+            if start + one.length <= words.first[row + 1]:  # not across two texts
+                out[row][0].update(range(at, at + one.length))
+                out[row][1].update(found)
+    return out
+
+
 def _searching(windows: dict[int, dict]):
     """A function that searches batches of documents; the tables are built once per task."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        searches = [WindowSearch(found, length) for length, found in windows.items()]
+        searches = [WindowSearch(some, length) for length, some in windows.items()]
         for batch in small_batches(batches):
             words = Words(batch.column("text"))
-            hits, items = defaultdict(set), defaultdict(set)
-            for one in searches:
-                for start, found in one.find(words):
-                    row = int(np.searchsorted(words.first, start, "right")) - 1
-                    if start + one.length <= words.first[row + 1]:  # not across two texts
-                        hits[row].update(range(start - words.first[row], start - words.first[row] + one.length))
-                        items[row] |= found
-            rows = range(len(batch))
+            found = _occurrences(words, searches, len(batch))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.diff(words.first)),
-                 pa.array([sorted(hits[r]) if r in hits else [] for r in rows], pa.list_(pa.int32())),
-                 pa.array([sorted(map(str, items[r])) if r in items else [] for r in rows], pa.list_(pa.string()))],
+                 pa.array([sorted(hits) for hits, _ in found], pa.list_(pa.int32())),
+                 pa.array([sorted(map(str, items)) for _, items in found], pa.list_(pa.string()))],
                 names=["doc_id", "n_words", "hits", "items"],
             )
 

@@ -11,7 +11,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commerce_lakehouse.llm.words import ALPHANUMERIC, LOWER, small_batches, text_bytes
@@ -152,6 +152,18 @@ def _machine(matrix: np.ndarray, side: np.ndarray, penalty: float = 0.01, rounds
     return w[:-1] * scale, float(w[-1] - w[:-1] @ centre)
 
 
+def in_a_language(text: Column, model: LanguageModel) -> Column:
+    """Whether the model finds a language in the text; a filter that moves no other column."""
+
+    @F.arrow_udf("boolean")
+    def known(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            parts = small_batches(iter([pa.RecordBatch.from_arrays([column], names=["text"])]))
+            yield pa.array([name != UNKNOWN for part in parts for name in model.predict(part.column("text"))[0]], pa.bool_())
+
+    return known(text)
+
+
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, lang_pred, score`` of every whole text; ``und`` and 0 where it is null or has no letter."""
 

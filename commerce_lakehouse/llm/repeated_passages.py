@@ -49,7 +49,8 @@ def repeated_passages(documents: DataFrame, fewest: int = 50, alike: float = 0.8
 
     found = written(docs.mapInArrow(seeds, "seed long, doc_id long, at int"))
     shared = found.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")).filter("first.doc_id < last")
-    matches = found.join(shared.select("seed", "first"), "seed").filter("doc_id > first.doc_id").select(
+    shared = written(shared.select("seed", "first"))  # apart from the join, which Spark can then split where a seed is common
+    matches = found.join(shared.hint("merge"), "seed").filter("doc_id > first.doc_id").select(
         F.xxhash64("doc_id", "first.doc_id").alias("pair"), "doc_id", "at",
         F.col("first.doc_id").alias("other_id"), F.col("first.at").alias("other_at"),
     )
