@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commerce_lakehouse.llm.decontamination import decontaminate
-from commerce_lakehouse.llm.language import UNKNOWN, fit_languages, identify_languages
+from commerce_lakehouse.llm.decontamination import without_contaminated
+from commerce_lakehouse.llm.language import fit_languages, in_a_language
 from commerce_lakehouse.llm.line_duplicates import without_shared_lines
 from commerce_lakehouse.llm.near_duplicates import near_duplicates
 from commerce_lakehouse.llm.packing import pack
@@ -15,8 +15,7 @@ from commerce_lakehouse.llm.tables import written
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose text is in some language; those that are null or hold no letter go."""
-    languages = identify_languages(docs, fit_languages(docs))
-    return _without(docs, languages.filter(F.col("lang_pred") == UNKNOWN))
+    return docs.filter(in_a_language(F.col("text"), fit_languages(docs)))
 
 
 def unshared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,13 +28,13 @@ def unshared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document of smallest ``doc_id`` of each class of near-duplicates."""
-    return _without(docs, near_duplicates(docs).filter("doc_id != class_id"))
+    copies = near_duplicates(docs).filter("doc_id != class_id").select("doc_id")
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of the benchmark in the input folder."""
-    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return _without(docs, decontaminate(docs, benchmark).filter("contaminated"))
+    return without_contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -58,8 +57,3 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written(stage(spark, docs, folder))
     return docs
-
-
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents but those rejected; a document without ``doc_id`` can't be named and stays."""
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
