@@ -22,7 +22,8 @@ def month_of_key(key) -> Column:
 
 
 def key_to_date(key) -> Column:
-    return F.to_date(col_of(key).cast("string"), "yyyyMMdd")
+    """The day of a ``yyyymmdd`` key; keys of years before 1000 have fewer digits."""
+    return F.to_date(F.lpad(col_of(key).cast("string"), 8, "0"), "yyyyMMdd")
 
 
 def period_start(c, grain: str) -> Column:

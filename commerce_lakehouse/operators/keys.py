@@ -42,14 +42,15 @@ def number_rows(df: DataFrame, order: list[str | Column], key_col: str, start: i
               .withColumn("_nr_part", F.shiftright("_nr_mid", _ROW_BITS))
               .withColumn("_nr_pos", F.col("_nr_mid").bitwiseAND((1 << _ROW_BITS) - 1)))
     sizes = sorted((r["_nr_part"], r["count"]) for r in tagged.groupBy("_nr_part").count().collect())
-    offsets, running = [], 0
+    if not sizes:
+        return ranged.withColumn(key_col, F.lit(None).cast("bigint")).limit(0)
+    before = [0] * (sizes[-1][0] + 1)  # by partition, so a row finds its offset at once
+    running = 0
     for pid, cnt in sizes:
-        offsets.extend([F.lit(pid).cast("bigint"), F.lit(running).cast("bigint")])
+        before[pid] = running
         running += cnt
-    if not offsets:
-        return ranged.withColumn(key_col, F.lit(None).cast("bigint")).limit(0)
-    offset_of = F.create_map(*offsets)
-    key = F.lit(start) + F.element_at(offset_of, F.col("_nr_part")) + F.col("_nr_pos") + F.lit(1)
+    offset = F.get(F.array(*[F.lit(n).cast("bigint") for n in before]), F.col("_nr_part").cast("int"))
+    key = F.lit(start) + offset + F.col("_nr_pos") + F.lit(1)
     return tagged.withColumn(key_col, key.cast("bigint")).drop("_nr_mid", "_nr_part", "_nr_pos")
 
 

@@ -157,16 +157,19 @@ def dim_customer(customers: DataFrame, geographies: DataFrame, tie_columns: list
                  existing: DataFrame | None = None) -> DataFrame:
     """Versioned customers with validity interval, current flag and geography key.
 
-    With ``existing``, versions keep their keys (matched on customer id and
-    effective_from) and new versions get keys after the current maximum; the
+    With ``existing``, versions keep their keys (matched on customer id,
+    effective_from and the order of versions that share it) and new versions get keys after the current maximum; the
     intervals of older versions are closed by recomputing ``effective_to``.
     """
     versions = customer_versions(customers, tie_columns)
     versions = versions.withColumn("full_name", F.concat_ws(" ", "first_name", "last_name")).withColumn(
         "customer_nk", F.col("customer_id"))
     located = null_safe_join(versions, geographies.select(*GEO_KEY, "geography_key"), GEO_KEY, "left")
-    keyed = assign_surrogate_keys(located, ["customer_id", "effective_from"], "customer_key", existing,
-                                  order=["customer_id", "effective_from", "_seq"])
+    same_time = Window.partitionBy("customer_id", "effective_from")
+    located = located.withColumn("_nth", F.row_number().over(same_time.orderBy("_seq")))
+    if existing is not None:
+        existing = existing.withColumn("_nth", F.row_number().over(same_time.orderBy("customer_key")))
+    keyed = assign_surrogate_keys(located, ["customer_id", "effective_from", "_nth"], "customer_key", existing)
     return conform_to(keyed, GOLD["dim_customer"])
 
 

@@ -236,17 +236,23 @@ def conform_shipments(bronze: DataFrame, now: dt.datetime) -> Conformed:
 
 
 # ------------------------------------------------------------------ documents
+# A number that no document holds right after its object.
+_AFTER = 7203685477580703
+
+
 def parse_documents(docs: DataFrame) -> DataFrame:
     """Adds ``doc`` (a variant) and ``doc_ok``: the text is one complete JSON object.
 
-    ``try_parse_json`` rejects truncated text; the brace check rejects a valid
-    value followed by trailing text and any non-object value.
+    The parser stops after the first complete value, so the text is parsed as the
+    first of two array elements; anything after the object displaces the second.
+    Of a repeated key the last value counts.
     """
-    text = F.trim(F.col("raw_data"))
-    parsed = docs.withColumn("doc", F.try_parse_json(F.col("raw_data")))
-    ok = (F.col("doc").isNotNull() & text.startswith("{") & text.endswith("}")
-          & F.schema_of_variant(F.col("doc")).startswith("OBJECT"))
-    return parsed.withColumn("doc_ok", F.coalesce(ok, F.lit(False)))
+    docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    both = F.try_parse_json(F.concat(F.lit("["), F.col("raw_data"), F.lit(f",{_AFTER}]")))
+    parsed = docs.withColumn("_both", both).withColumn("doc", F.variant_get("_both", "$[0]", "variant"))
+    ok = (F.schema_of_variant(F.col("doc")).startswith("OBJECT")
+          & (F.try_variant_get("_both", "$[1]", "bigint") == _AFTER))
+    return parsed.withColumn("doc_ok", F.coalesce(ok, F.lit(False))).drop("_both")
 
 
 def _variant_type(v: Column, path: str) -> Column:

@@ -3,7 +3,8 @@
 :class:`WarehouseBuild` knows which table each step writes and which steps it
 needs. Steps are recorded as finished under the run's name, so a build that
 stopped part way resumes where it was, and asking twice for the same table in
-one run reuses what is already written. Facts are only ever appended after an
+one run reuses what is already written. A delivered feed lands once, however
+many runs see it. Facts are only ever appended after an
 anti-join on their business key, so a restarted or repeated run doubles
 nothing; dimensions keep their existing keys across runs.
 """
@@ -21,7 +22,7 @@ from commerce_lakehouse.plans import facts as FT
 from commerce_lakehouse.plans import silver as S
 from commerce_lakehouse.schemas import ALL_FEEDS, DOCUMENT_FEEDS, GOLD, SILVER
 from commerce_lakehouse.session import DEFAULT_RUN_TIME
-from commerce_lakehouse.sources.feeds import read_feed
+from commerce_lakehouse.sources.feeds import feed_path, read_feed
 from commerce_lakehouse.sources import tables
 from commerce_lakehouse.sources.landing import land_documents, land_flat
 from commerce_lakehouse.sources.storage import Warehouse
@@ -59,7 +60,10 @@ class WarehouseBuild:
     """One build run over the feeds in ``input_dir``, stamped with ``now``."""
 
     def __init__(self, spark: SparkSession, input_dir: str, warehouse: Warehouse,
-                 now: dt.datetime = DEFAULT_RUN_TIME):
+                 now: dt.datetime = DEFAULT_RUN_TIME,
+                 calendar: tuple[dt.date, dt.date] = (D.CALENDAR_START, D.CALENDAR_END)):
+        """``calendar`` holds the first and last day of the date dimension."""
+        self.calendar = calendar
         self.spark = spark
         self.input_dir = input_dir
         self.wh = warehouse
@@ -89,19 +93,20 @@ class WarehouseBuild:
             for name in tables_in_layer:
                 path = self.wh.current_path(layer, name)
                 if path is not None:
-                    tables.point_table(self.spark, layer, name, path, partitioned=name in FACT_PARTITIONS)
+                    tables.point_table(self.spark, layer, name, path, partitioned=layer == "bronze" or name in FACT_PARTITIONS)
 
     # ------------------------------------------------------------ bronze
     def land(self, feed: str) -> DataFrame:
-        """Land one feed into its bronze table once per run; return the bronze table."""
+        """Land one feed into its bronze table, each delivery once; return the bronze table."""
         def work():
+            delivery = self.wh.fs.fingerprint(feed_path(self.input_dir, feed))
             source = read_feed(self.spark, self.input_dir, feed)
             if feed in DOCUMENT_FEEDS:
                 kept, rejected = land_documents(source, self.now)
                 self.wh.replace("rejects", f"bronze_{feed}", rejected, REJECTS_LAYOUT)
-                self.wh.append("bronze", feed, kept, ALL_FEEDS[feed])
+                self.wh.deliver("bronze", feed, delivery, kept, ALL_FEEDS[feed])
             else:
-                self.wh.append("bronze", feed, land_flat(source, self.now), ALL_FEEDS[feed])
+                self.wh.deliver("bronze", feed, delivery, land_flat(source, self.now), ALL_FEEDS[feed])
         self._step(f"bronze.{feed}", work)
         return self.wh.read("bronze", feed, ALL_FEEDS[feed])
 
@@ -159,7 +164,7 @@ class WarehouseBuild:
     def _build_gold(self, table: str) -> None:
         spark, ex = self.spark, self._existing
         if table == "dim_date":
-            self._replace_dim(table, D.dim_date(spark))
+            self._replace_dim(table, D.dim_date(spark, *self.calendar))
         elif table == "dim_sentiment":
             self._replace_dim(table, D.dim_sentiment(spark))
         elif table == "dim_country":

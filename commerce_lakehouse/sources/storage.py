@@ -5,7 +5,8 @@ Every table lives in ``{root}/{layer}/{name}/`` as numbered version folders
 written its ``_SUCCESS`` marker, so a job that dies half way leaves nothing a
 reader can see. Replacing a table writes the next version and never touches
 the folder being read; appending adds files to the current version; truncating
-opens a new, empty version. Nothing is ever deleted.
+opens a new, empty version. A delivery has a folder of its own within the version,
+so landing it again adds nothing. Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from commerce_lakehouse.schemas import conform_to, ddl
 
-_VERSION = re.compile(r"^v(\d{6})$")
+_VERSION = re.compile(r"^v(\d{6,})$")
 
 
 class _FileSystem:
@@ -42,6 +44,15 @@ class _FileSystem:
             return []
         return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
+    def fingerprint(self, path: str) -> str:
+        """Tells what is delivered at a path: changes when a file is added, removed or rewritten."""
+        p, fs = self._fs(path)
+        files, found = fs.listFiles(p, True), []
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}")
+        return hashlib.sha1("\n".join(sorted(found)).encode("utf-8")).hexdigest()[:16]
+
     def touch(self, path: str, text: str = "") -> None:
         p, fs = self._fs(path)
         out = fs.create(p, True)
@@ -55,6 +66,11 @@ class _FileSystem:
         fs.mkdirs(p)
 
 
+def _by_partition(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Bring a partition's rows together, so it gets few files; Spark splits large partitions over several tasks."""
+    return df.hint("rebalance", *[F.col(c) for c in partition_by]) if partition_by else df
+
+
 class Warehouse:
     """Bronze, silver and gold tables under one root folder.
 
@@ -113,7 +129,7 @@ class Warehouse:
         if layout is not None:
             extra = [c for c in (partition_by or []) if c not in {n for n, _ in layout}]
             df = conform_to(df, layout + [(c, dict(df.dtypes)[c]) for c in extra])
-        writer = df.write.mode("errorifexists")
+        writer = _by_partition(df, partition_by).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         self._write_new_version(layer, name, writer)
@@ -140,11 +156,25 @@ class Warehouse:
         if layout is not None:
             extra = [c for c in (partition_by or []) if c not in {n for n, _ in layout}]
             df = conform_to(df, layout + [(c, dict(df.dtypes)[c]) for c in extra])
-        writer = df.write.mode("append")
+        writer = _by_partition(df, partition_by).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
 
+    def deliver(self, layer: str, name: str, delivery: str, df: DataFrame, layout) -> None:
+        """Add a delivery's rows to the current version, once however often it is called.
+
+        A stopped try leaves a folder without ``_SUCCESS``, which readers skip; the next one takes a new folder.
+        """
+        if self.current_path(layer, name) is None:
+            self.truncate(layer, name, layout)
+        folder = f"{self.current_path(layer, name)}/delivery={delivery}"
+        while self.fs.exists(folder):
+            if self.fs.exists(f"{folder}/_SUCCESS"):
+                return
+            folder += "-again"
+        conform_to(df, layout).write.mode("errorifexists").parquet(folder)
+
     def truncate(self, layer: str, name: str, layout) -> None:
         """Open a new empty version, so earlier rows are no longer visible."""
         empty = self.spark.createDataFrame([], ddl(layout))
@@ -157,7 +187,12 @@ class Warehouse:
             if layout is None:
                 raise FileNotFoundError(f"table {layer}.{name} has no committed version under {self.root}")
             return self.spark.createDataFrame([], ddl(layout))
-        df = self.spark.read.parquet(path)
+        deliveries = [f"{path}/{d}" for d in self.fs.list_dirs(path) if d.startswith("delivery=")]
+        if deliveries:
+            done = [d for d in deliveries if self.fs.exists(f"{d}/_SUCCESS")]
+            df = self.spark.read.parquet(f"{path}/*.parquet", *done)
+        else:
+            df = self.spark.read.parquet(path)
         if layout is None:
             return df
         conformed = conform_to(df, layout)

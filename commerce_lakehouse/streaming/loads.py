@@ -51,18 +51,21 @@ def stream_silver_changes(spark: SparkSession, source_dir: str, warehouse: Wareh
     """Merge each micro-batch of arriving customer rows into a silver table.
 
     A batch is conformed (cleaned, latest row per customer) and merged with
-    :func:`upsert` into a new table version.
+    :func:`upsert` into a new table version. The load time of each customer's row
+    is kept beside it, so a row that arrives late never replaces a newer one.
     """
-    layout = SILVER["customers"]
+    layout = SILVER["customers"] + [("load_time", "timestamp_ntz")]
     values = [c for c in S.CUSTOMER_VALUES if c != "customer_id"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         run_time = _run_time()
-        changes = S.conform_customers(batch, run_time).kept
+        arrived = S.clean_customers(batch)[0].select(*S.CUSTOMER_VALUES, "load_time")
         current = warehouse.read("silver", table, layout)
-        merged = upsert(current, changes, ["customer_id"], values, run_time)
+        known = current.join(arrived.select("customer_id"), "customer_id", "left_semi").select(*arrived.columns)
+        changes = latest_per_key(arrived.unionByName(known), ["customer_id"], ["load_time"], S.CUSTOMER_VALUES)
+        merged = upsert(current, changes, ["customer_id"], values, run_time, carried=("load_time",))
         warehouse.replace("silver", table, merged, layout)
 
     return (_arrivals(spark, source_dir, "customer_feed", files_per_batch).writeStream
