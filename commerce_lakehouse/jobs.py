@@ -17,6 +17,7 @@ from commerce_lakehouse.operators import quality as Q
 from commerce_lakehouse.operators.keys import assign_surrogate_keys
 from commerce_lakehouse.operators.merge import replay_daily_batches
 from commerce_lakehouse.plans import engagement as E
+from commerce_lakehouse.plans import insights as I
 from commerce_lakehouse.plans import operations as O
 from commerce_lakehouse.plans import reports as R
 from commerce_lakehouse.plans import silver as S
@@ -263,6 +264,15 @@ inventory_position = _report(R.inventory_position)
 stock_risk = _report(R.stock_risk)
 delivery_days_quantiles = _report(E.delivery_days_quantiles)
 review_sentiment_trend = _report(E.review_sentiment_trend)
+channel_mix_by_month = _report(I.channel_mix_by_month)
+customer_rfm_segments = _report(I.customer_rfm_segments)
+products_bought_together = _report(I.products_bought_together)
+
+
+def sales_with_customer_history(spark: SparkSession, input_dir: str, now: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Each order line with its customer as they were on the order date."""
+    b = _build(spark, input_dir, now)
+    return I.sales_with_customer_history(b.silver("orders"), b.gold("dim_customer"))
 
 
 def approx_daily_visitors(spark: SparkSession, input_dir: str, now: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:

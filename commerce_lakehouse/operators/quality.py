@@ -67,20 +67,38 @@ def check_primary_keys(tables: Tables, names: list[str]) -> DataFrame:
 
 
 def check_foreign_keys(tables: Tables, links=LINKS, names: dict[str, str] | None = None) -> DataFrame:
-    """Per link: child rows, NULL references and orphans (non-NULL keys missing from the parent)."""
+    """Per link: child rows, NULL references and orphans (non-NULL keys missing from the parent).
+
+    Each child is scanned once and reduced to a count per link and key; those
+    counts, not the rows, are joined with the parents' keys.
+    """
     names = names or {}
-    found = []
-    for child, column, parent, parent_column in links:
-        refs = tables(child).select(F.col(column).alias("_ref"))
-        parents = tables(parent).select(F.col(parent_column).alias("_ref")).distinct().withColumn("_hit", F.lit(True))
-        # One pass over the child: a left join marks references found in the parent.
-        counted = refs.join(parents, "_ref", "left").agg(
-            F.count(F.lit(1)).alias("child_rows"), F.count_if(F.col("_ref").isNull()).alias("null_refs"),
-            F.count_if(F.col("_ref").isNotNull() & F.col("_hit").isNull()).alias("orphans"))
-        found.append(counted.select(
-            F.lit(names.get(child, child)).alias("child_table"), F.lit(column).alias("child_column"),
-            F.lit(names.get(parent, parent)).alias("parent_table"), "child_rows", "null_refs", "orphans"))
-    return _union(found)
+    children: dict[str, list[int]] = {}
+    for i, link in enumerate(links):
+        children.setdefault(link[0], []).append(i)
+    refs = _union([
+        tables(child).select(F.explode(F.array(*[
+            F.struct(F.lit(i).alias("link"), F.col(links[i][1]).alias("ref")) for i in own])).alias("r"))
+        .groupBy("r").agg(F.count(F.lit(1)).alias("n")).select("r.link", "r.ref", "n")
+        for child, own in children.items()])
+    parents = {(parent, column) for _, _, parent, column in links}
+    keys = _union([
+        tables(parent).select(F.col(column).alias("ref")).distinct().select(
+            F.explode(F.array(*[F.lit(i) for i, link in enumerate(links) if link[2:] == (parent, column)])).alias("link"),
+            "ref", F.lit(True).alias("_hit"))
+        for parent, column in sorted(parents)])
+    counted = refs.join(keys, ["link", "ref"], "left").groupBy("link").agg(
+        F.sum("n").alias("child_rows"),
+        F.coalesce(F.sum(F.when(F.col("ref").isNull(), F.col("n"))), F.lit(0)).alias("null_refs"),
+        F.coalesce(F.sum(F.when(F.col("ref").isNotNull() & F.col("_hit").isNull(), F.col("n"))), F.lit(0)).alias("orphans"))
+    spark = counted.sparkSession
+    labels = spark.createDataFrame(
+        [(i, names.get(c, c), column, names.get(p, p)) for i, (c, column, p, _) in enumerate(links)],
+        "link int, child_table string, child_column string, parent_table string")
+    zero = F.lit(0).cast("bigint")
+    return labels.join(counted, "link", "left").select(  # an empty child has a row too
+        "child_table", "child_column", "parent_table",
+        *[F.coalesce(F.col(c).cast("bigint"), zero).alias(c) for c in ("child_rows", "null_refs", "orphans")])
 
 
 def check_not_null(tables: Tables, required: list[tuple[str, str]], names: dict[str, str] | None = None) -> DataFrame:

@@ -62,12 +62,14 @@ def customer_places(gold: Gold) -> DataFrame:
             .join(countries, "country_key", "left"))
 
 
-def sales_with_customers(gold: Gold) -> DataFrame:
-    """fact_sales lines with the attributes of their customer version."""
-    places = customer_places(gold).select(
-        "customer_key", "customer_id", "gender", "date_of_birth", "customer_status",
-        "country_code", "state_code", "city", "postal_code")
-    return gold("fact_sales").join(places, "customer_key", "left")
+def sales_with_customers(gold: Gold, places: bool = False) -> DataFrame:
+    """fact_sales lines with the attributes of their customer version, and its place codes if asked for."""
+    columns = ["customer_key", "customer_id", "gender", "date_of_birth", "customer_status"]
+    if places:
+        versions = customer_places(gold).select(*columns, "country_code", "state_code", "city", "postal_code")
+    else:
+        versions = gold("dim_customer").select(*columns)
+    return gold("fact_sales").join(versions, "customer_key", "left")
 
 
 def _current_places(gold: Gold) -> DataFrame:
@@ -89,17 +91,22 @@ def sales_kpis(gold: Gold) -> DataFrame:
 def sales_by_period(gold: Gold) -> DataFrame:
     """Totals per day, ISO week (Monday start), month, quarter and year of the order date.
 
-    Each line is expanded into its five periods and aggregated once, so the
-    fact is scanned and shuffled a single time.
+    Amounts are summed by day before they are summed by longer periods. An order
+    counts once in each period that any of its lines falls in.
     """
-    day = key_to_date("order_date_key")
-    periods = F.array(*[F.struct(F.lit(g).alias("grain"), period_start(day, g).alias("period_start"))
-                        for g in ("day", "week", "month", "quarter", "year")])
-    lines = gold("fact_sales").withColumn("_p", F.explode(periods)).where(F.col("_p.period_start").isNotNull())
-    return lines.groupBy(F.col("_p.grain").alias("grain"), F.col("_p.period_start").alias("period_start")).agg(
-        sum_money(F.col("gross_amount"), "gross_amount"), sum_money(F.col("net_amount"), "net_amount"),
-        sum_money(F.col("quantity"), "quantity"), sum_money(F.col("discount_amount"), "discount_amount"),
-        sum_money(F.col("tax_amount"), "tax_amount"), F.countDistinct("order_id").alias("orders"))
+    def periods(day: Column) -> Column:
+        return F.array(*[F.struct(F.lit(g).alias("grain"), period_start(day, g).alias("period_start"))
+                         for g in ("day", "week", "month", "quarter", "year")])
+
+    amounts = ["gross_amount", "net_amount", "quantity", "discount_amount", "tax_amount"]
+    lines = gold("fact_sales").where(F.col("order_date_key").isNotNull()).withColumn("day", key_to_date("order_date_key"))
+    daily = lines.groupBy("day").agg(*[F.sum(c).alias(c) for c in amounts])
+    totals = daily.withColumn("_p", F.explode(periods(F.col("day")))).groupBy("_p").agg(
+        *[sum_money(F.col(c), c) for c in amounts])
+    days = lines.groupBy("order_id").agg(F.collect_set("day").alias("days"))
+    within = F.array_distinct(F.flatten(F.transform("days", periods)))
+    orders = days.select(F.explode(within).alias("_p")).groupBy("_p").agg(F.count(F.lit(1)).alias("orders"))
+    return totals.join(orders, "_p").select("_p.grain", "_p.period_start", *amounts, "orders")
 
 
 # ------------------------------------------------------------------ customers and places
@@ -115,7 +122,7 @@ def _level(gid: Column, names: dict[int, str]) -> Column:
 
 def sales_by_geography(gold: Gold) -> DataFrame:
     """Revenue and quantity by country, state, city and postal code, with subtotals."""
-    lines = sales_with_customers(gold).withColumn("_rev", line_revenue())
+    lines = sales_with_customers(gold, places=True).withColumn("_rev", line_revenue())
     cube = lines.rollup("country_code", "state_code", "city", "postal_code").agg(
         F.grouping_id().alias("_gid"), sum_money(F.col("_rev"), "revenue"), sum_money(F.col("quantity"), "quantity"))
     return cube.select(_level(F.col("_gid"), GEO_LEVELS).alias("level"), "country_code", "state_code", "city",
@@ -304,23 +311,29 @@ def promotion_effectiveness(gold: Gold) -> DataFrame:
 def promotion_uplift(gold: Gold) -> DataFrame:
     """Revenue during each campaign against the same number of days just before it.
 
-    Sales are first reduced to one total per day (bounded by the calendar, not
-    by the data). Each campaign is expanded into its baseline and campaign
-    days and equi-joined to those totals: a range join without a cross product.
+    Sales are first reduced to one total per day. A campaign asks the running
+    total for three days only (its last, the one before its first, and the one
+    before its baseline), so a mistyped end year costs nothing.
     """
     daily = gold("fact_sales").groupBy(key_to_date("order_date_key").alias("day")).agg(
-        F.sum(line_revenue()).alias("_rev"))
+        F.sum(line_revenue()).alias("_rev")).where(F.col("day").isNotNull())
     promos = (gold("dim_promotion")
               .where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
                      & (F.col("end_date") >= F.col("start_date")))
               .withColumn("days", (F.datediff("end_date", "start_date") + 1).cast("bigint")))
-    window_days = promos.select(
-        "promo_code", "days", "start_date",
-        F.explode(F.sequence(F.date_sub("start_date", F.col("days").cast("int")), F.col("end_date"))).alias("day"))
-    joined = window_days.join(daily, "day", "left").withColumn("_in", F.col("day") >= F.col("start_date"))
-    grouped = joined.groupBy("promo_code", "days").agg(
-        F.coalesce(F.sum(F.when(F.col("_in"), F.col("_rev"))), F.lit(0)).cast(MONEY).alias("campaign_revenue"),
-        F.coalesce(F.sum(F.when(~F.col("_in"), F.col("_rev"))), F.lit(0)).cast(MONEY).alias("baseline_revenue"))
+    before = F.date_sub("start_date", 1)
+    asked = {"_end": F.col("end_date"), "_start": before, "_base": F.date_sub(before, F.col("days").cast("int"))}
+    points = promos.select("promo_code", "days", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("which"), day.alias("day")) for name, day in asked.items()])).alias("p"))
+    timeline = daily.select("day", "_rev", *[F.lit(None).cast(t).alias(c) for c, t in
+                                             (("promo_code", "string"), ("days", "bigint"), ("which", "string"))])
+    timeline = timeline.unionByName(points.select("promo_code", "days", "p.*"), allowMissingColumns=True)
+    # One row per day and three per campaign: few enough for one ordered window.
+    running = F.coalesce(F.sum("_rev").over(Window.orderBy("day").rangeBetween(Window.unboundedPreceding, 0)), F.lit(0))
+    ends = timeline.withColumn("_sum", running).where(F.col("which").isNotNull()).groupBy("promo_code", "days").agg(
+        *[F.max(F.when(F.col("which") == name, F.col("_sum"))).alias(name) for name in asked])
+    grouped = ends.select("promo_code", "days", (F.col("_end") - F.col("_start")).cast(MONEY).alias("campaign_revenue"),
+                          (F.col("_start") - F.col("_base")).cast(MONEY).alias("baseline_revenue"))
     uplift = (F.col("campaign_revenue") - F.col("baseline_revenue")).cast(MONEY)
     return grouped.select("promo_code", "days", "campaign_revenue", "baseline_revenue", uplift.alias("uplift"),
                           ratio(uplift, F.col("baseline_revenue")).alias("uplift_rate"))
