@@ -263,8 +263,8 @@ def enrich_reviews_with_model(df: DataFrame, model_factory: Callable[[], Callabl
             .withColumn("sentiment_label", sentiment_label("sentiment_score"))
             .withColumn("review_category", normalize_choice("_reply_category", [c for c, _ in CATEGORY_CUES]))
             .withColumn("review_emotion", normalize_choice("_reply_emotion", [e for e, _ in EMOTION_CUES]))
-            .withColumn("review_summary", F.col("_reply_summary"))
-            .withColumn("review_keywords", F.col("_reply_keywords"))
+            .withColumn("review_summary", F.trim("_reply_summary"))
+            .withColumn("review_keywords", F.trim("_reply_keywords"))
             .withColumn("escalation_required", escalation_required(rating, "sentiment_score"))
             .drop(*[f"_prompt_{t}" for t in PROMPTS], *[f"_reply_{t}" for t in PROMPTS]))
 
@@ -286,3 +286,17 @@ class FirstSentenceModel:
             if ch in ".!?" and (i + 1 == len(body) or body[i + 1].isspace()):
                 return body[: i + 1].strip()
         return body.strip()
+
+
+class KeywordModel:
+    """A stand-in text model that answers by the prompt's length: a category for an even one, an emotion for an odd one."""
+
+    def __call__(self, prompt: str) -> str:
+        return " ANGRY " if len(prompt) % 2 else " delivery "
+
+
+class LengthScorer:
+    """A stand-in sentiment model whose scores, from -1.5 to 1.5, follow the text's length."""
+
+    def __call__(self, text: str) -> float:
+        return (len(text) % 7 - 3) / 2

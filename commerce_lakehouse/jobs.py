@@ -23,10 +23,11 @@ from commerce_lakehouse.plans import reports as R
 from commerce_lakehouse.plans import silver as S
 from commerce_lakehouse.plans.sentiment_model import DEFAULT_CUTOFF, train_review_sentiment
 from commerce_lakehouse.plans.warehouse import GOLD_ORDER, JOB_NAMES, WarehouseBuild
-from commerce_lakehouse.schemas import FLAT_FEEDS, GOLD, SILVER
+from commerce_lakehouse.schemas import ALL_FEEDS, FLAT_FEEDS, GOLD, SILVER
 from commerce_lakehouse.session import DEFAULT_RUN_TIME
 from commerce_lakehouse.sources.feeds import read_feed
-from commerce_lakehouse.sources.landing import landing_summary
+from commerce_lakehouse.sources.landing import landed_values, landing_summary
+from commerce_lakehouse.sources.storage import Warehouse
 
 
 def _build(spark: SparkSession, input_dir: str, now: dt.datetime = DEFAULT_RUN_TIME) -> WarehouseBuild:
@@ -125,6 +126,30 @@ def build_warehouse(spark: SparkSession, input_dir: str, now: dt.datetime = DEFA
     return _build(spark, input_dir, now).build_all()
 
 
+def build_and_audit(spark: SparkSession, input_dir: str, now: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Build the warehouse, then report what was landed: one row per feed and column."""
+    b = _build(spark, input_dir, now)
+    b.build_all()
+    audit = None
+    for feed in ALL_FEEDS:
+        one = landed_values(feed, b.land(feed))
+        audit = one if audit is None else audit.unionByName(one)
+    return audit
+
+
+def load_reviews_with_models(spark: SparkSession, input_dir: str, now: dt.datetime = DEFAULT_RUN_TIME,
+                             model_factory=T.KeywordModel, scorer_factory=T.LengthScorer) -> DataFrame:
+    """Load the review fact with user-supplied models in place of the default rules.
+
+    The tables lie beside those that the rules made. Loaded reviews go to no model again.
+    """
+    root = Warehouse.for_inputs(spark, input_dir).root
+    b = WarehouseBuild(spark, input_dir, Warehouse(spark, f"{root}/with_models"), now, models=(model_factory, scorer_factory))
+    return b.gold("fact_customer_review").select(
+        "review_id", "rating", "sentiment_score", "sentiment_label", "sentiment_key", "review_category", "review_summary",
+        "review_emotion", "review_keywords", "escalation_required")
+
+
 def assign_surrogate_keys_incremental(spark: SparkSession, input_dir: str,
                                       cutoff: dt.datetime = dt.datetime(2023, 7, 1),
                                       now: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:

@@ -22,7 +22,7 @@ from commerce_lakehouse.plans import facts as FT
 from commerce_lakehouse.plans import silver as S
 from commerce_lakehouse.schemas import ALL_FEEDS, DOCUMENT_FEEDS, GOLD, SILVER
 from commerce_lakehouse.session import DEFAULT_RUN_TIME
-from commerce_lakehouse.sources.feeds import feed_path, read_feed
+from commerce_lakehouse.sources.feeds import feed_path, malformed_records, read_feed
 from commerce_lakehouse.sources import tables
 from commerce_lakehouse.sources.landing import land_documents, land_flat
 from commerce_lakehouse.sources.storage import Warehouse
@@ -61,8 +61,12 @@ class WarehouseBuild:
 
     def __init__(self, spark: SparkSession, input_dir: str, warehouse: Warehouse,
                  now: dt.datetime = DEFAULT_RUN_TIME,
-                 calendar: tuple[dt.date, dt.date] = (D.CALENDAR_START, D.CALENDAR_END)):
-        """``calendar`` holds the first and last day of the date dimension."""
+                 calendar: tuple[dt.date, dt.date] = (D.CALENDAR_START, D.CALENDAR_END), models=None):
+        """``calendar`` holds the first and last day of the date dimension.
+
+        ``models`` (factories of a text model and of a scorer) enrich reviews in place of the default rules.
+        """
+        self.models = models
         self.calendar = calendar
         self.spark = spark
         self.input_dir = input_dir
@@ -99,8 +103,11 @@ class WarehouseBuild:
     def land(self, feed: str) -> DataFrame:
         """Land one feed into its bronze table, each delivery once; return the bronze table."""
         def work():
-            delivery = self.wh.fs.fingerprint(feed_path(self.input_dir, feed))
+            delivery = self.wh.fs.fingerprint(feed_path(self.spark, self.input_dir, feed))
             source = read_feed(self.spark, self.input_dir, feed)
+            malformed = malformed_records(self.spark, self.input_dir, feed)
+            if malformed is not None:
+                self.wh.replace("rejects", f"malformed_{feed}", malformed, REJECTS_LAYOUT)
             if feed in DOCUMENT_FEEDS:
                 kept, rejected = land_documents(source, self.now)
                 self.wh.replace("rejects", f"bronze_{feed}", rejected, REJECTS_LAYOUT)
@@ -206,7 +213,7 @@ class WarehouseBuild:
                                                        ex(table)))
         elif table == "fact_customer_review":
             rows = FT.review_rows(self.silver("reviews"), self.gold("dim_customer"), self.gold("dim_sentiment"),
-                                  self.now, ex(table))
+                                  self.now, ex(table), models=self.models)
             self._append_fact(table, rows)
         elif table == "fact_web_events":
             rows = FT.web_event_rows(self.silver("web_events"), self.gold("dim_customer"),

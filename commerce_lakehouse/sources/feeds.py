@@ -1,18 +1,51 @@
-"""Readers for the landing feeds: one Parquet table per feed under an input folder."""
+"""Readers for the landing feeds of an input folder: Parquet tables, or CSV and JSON-lines files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from commerce_lakehouse.schemas import ALL_FEEDS, conform_to
+from commerce_lakehouse.schemas import ALL_FEEDS, DOCUMENT_FEEDS, conform_to, ddl
+from commerce_lakehouse.sources.storage import FileSystem
 
+#: How flat feeds are delivered as CSV. A quoted empty text differs from a missing value, and texts may span lines.
+#: Nothing between two commas reads as the null value, which therefore is a character that no text holds.
+CSV = {"header": True, "multiLine": True, "quote": '"', "escape": '"', "nullValue": "\x01", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+#: How document feeds are delivered: one record per line, its document as text.
+JSON_LINES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+MALFORMED = "_malformed"
 
-def feed_path(input_dir: str, feed: str) -> str:
-    return f"{input_dir.rstrip('/')}/{feed}.parquet"
+
+def feed_path(spark: SparkSession, input_dir: str, feed: str) -> str:
+    """Where the feed lies: ``feed.parquet``, or else a folder ``feed.csv`` or ``feed.jsonl``."""
+    base = f"{input_dir.rstrip('/')}/{feed}"
+    if FileSystem(spark).exists(f"{base}.parquet"):
+        return f"{base}.parquet"
+    return f"{base}.jsonl" if feed in DOCUMENT_FEEDS else f"{base}.csv"
+
+
+def _delivered(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """Every record of the feed's files; an unreadable one has its text in the malformed column."""
+    reader = spark.read.schema(f"{ddl(ALL_FEEDS[feed])}, {MALFORMED} string").option("columnNameOfCorruptRecord", MALFORMED)
+    return reader.options(**CSV).csv(path) if path.endswith(".csv") else reader.options(**JSON_LINES).json(path)
 
 
 def read_feed(spark: SparkSession, input_dir: str, feed: str) -> DataFrame:
-    """Read one feed with its declared columns and types (never inferred)."""
+    """Read one feed with its declared columns and types (never inferred), without malformed records."""
     if feed not in ALL_FEEDS:
         raise KeyError(f"unknown feed {feed!r}")
-    return conform_to(spark.read.parquet(feed_path(input_dir, feed)), ALL_FEEDS[feed])
+    path = feed_path(spark, input_dir, feed)
+    if path.endswith(".parquet"):
+        return conform_to(spark.read.parquet(path), ALL_FEEDS[feed])
+    return conform_to(_delivered(spark, path, feed).where(F.col(MALFORMED).isNull()), ALL_FEEDS[feed])
+
+
+def malformed_records(spark: SparkSession, input_dir: str, feed: str) -> DataFrame | None:
+    """Records of the feed's files that can't be read, with the file and reason; none for a Parquet table."""
+    path = feed_path(spark, input_dir, feed)
+    if path.endswith(".parquet"):
+        return None
+    records = _delivered(spark, path, feed).select("*", F.col("_metadata.file_name").alias("_file"))
+    return records.where(F.col(MALFORMED).isNotNull()).select(
+        F.lit(feed).alias("feed"), F.concat(F.lit("malformed record in "), F.col("_file")).alias("reason"),
+        F.col(MALFORMED).alias("record"), F.col(ALL_FEEDS[feed][-1][0]).alias("load_time"))

@@ -37,6 +37,19 @@ def land_documents(feed: DataFrame, now: dt.datetime) -> tuple[DataFrame, DataFr
     return kept, rejected
 
 
+def landed_values(feed_name: str, landed: DataFrame) -> DataFrame:
+    """One row per column of a landed feed: its rows, values, distinct values and characters of text."""
+    kinds = dict(landed.dtypes)
+    text = [c for c in landed.columns if kinds[c] == "string"]
+    counts = landed.agg(F.count(F.lit(1)).alias("n"), *[f(c).alias(f"{k}_{c}") for c in landed.columns
+                                                        for k, f in (("filled", F.count), ("distinct", F.countDistinct))],
+                        *[F.coalesce(F.sum(F.length(c)), F.lit(0)).alias(f"chars_{c}") for c in text])
+    rows = [F.struct(F.lit(c).alias("column_name"), F.col("n").alias("rows_landed"), F.col(f"filled_{c}").alias("filled"),
+                     F.col(f"distinct_{c}").alias("distinct_values"),
+                     (F.col(f"chars_{c}") if c in text else F.lit(None).cast("bigint")).alias("characters")) for c in landed.columns]
+    return counts.select(F.explode(F.array(*rows)).alias("r")).select(F.lit(feed_name).alias("feed"), "r.*")
+
+
 def landing_summary(feed_name: str, feed: DataFrame, now: dt.datetime) -> DataFrame:
     """One row: rows landed, rows stamped with ``now`` and the latest load time."""
     return feed.agg(

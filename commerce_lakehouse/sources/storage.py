@@ -23,7 +23,7 @@ from commerce_lakehouse.schemas import conform_to, ddl
 _VERSION = re.compile(r"^v(\d{6,})$")
 
 
-class _FileSystem:
+class FileSystem:
     """Thin access to the Hadoop file system behind a path (local, HDFS or object store)."""
 
     def __init__(self, spark: SparkSession):
@@ -83,7 +83,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.fs = _FileSystem(spark)
+        self.fs = FileSystem(spark)
 
     @classmethod
     def for_inputs(cls, spark: SparkSession, input_dir: str) -> Warehouse:
