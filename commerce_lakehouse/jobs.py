@@ -300,6 +300,46 @@ def sales_with_customer_history(spark: SparkSession, input_dir: str, now: dt.dat
     return I.sales_with_customer_history(b.silver("orders"), b.gold("dim_customer"))
 
 
+def load_order_status(spark: SparkSession, input_dir: str, now: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Every sales line with the status and return flag of its latest status message."""
+    return _build(spark, input_dir, now).updated("fact_sales").select(
+        "order_id", "order_line_nk", "order_status", "payment_status", "return_flag")
+
+
+def load_product_details(spark: SparkSession, input_dir: str, now: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Every product with its latest description, weight, colour and size."""
+    return _build(spark, input_dir, now).updated("dim_product").select("product_id", *S.PRODUCT_DETAILS)
+
+
+def returns_by_product(spark: SparkSession, input_dir: str, now: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Return rate and returned revenue per product and category."""
+    b = _build(spark, input_dir, now)
+    return I.returns_by_product(lambda name: b.updated(name) if name == "fact_sales" else b.gold(name))
+
+
+def regional_demand_forecast(spark: SparkSession, input_dir: str, now: dt.datetime = DEFAULT_RUN_TIME,
+                             cutoff: dt.date = dt.date(2024, 7, 1)) -> DataFrame:
+    """Monthly demand per state from ``cutoff`` (the first day of a month) on, forecast from the months before.
+
+    The total error and that of repeating the last month are kept in the ops table ``regional_demand_errors``.
+    """
+    b = _build(spark, input_dir, now)
+    demand = b.wh.replace("ops", "regional_demand", I.monthly_state_demand(b.silver("orders"), b.silver("customers"), cutoff))
+    forecast, errors = I.regional_demand_forecast(demand, cutoff)
+    b.wh.replace("ops", "regional_demand_errors", errors)
+    return forecast
+
+
+def web_session_paths(spark: SparkSession, input_dir: str, now: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Per web session: its path, the furthest stage reached and the time to purchase."""
+    return E.web_session_paths(_build(spark, input_dir, now).silver("web_events", with_extra=True))
+
+
+def repair_customer_keys(spark: SparkSession, input_dir: str, now: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Fill the customer keys of facts that were loaded before their customer arrived."""
+    return _build(spark, input_dir, now).repair_customer_keys()
+
+
 def approx_daily_visitors(spark: SparkSession, input_dir: str, now: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Approximate distinct customers and events per day of web activity."""
     return E.approx_daily_visitors(_build(spark, input_dir, now).silver("web_events"))

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commerce_lakehouse.functions.calendar import key_to_date
-from commerce_lakehouse.functions.cleaning import ratio
+from commerce_lakehouse.functions.cleaning import ratio, to_date_strict, to_decimal
 from commerce_lakehouse.operators.keys import number_rows
 from commerce_lakehouse.plans.reports import MONEY, Gold, line_revenue, sales_with_customers, sum_money
 
@@ -84,3 +84,71 @@ def products_bought_together(gold: Gold) -> DataFrame:
     chance = F.col("orders_a").cast("double") * F.col("orders_b")
     return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
                         (F.col("orders_together").cast("double") * F.lit(total) / chance).alias("lift"))
+
+
+def returns_by_product(gold: Gold) -> DataFrame:
+    """Return rate and returned revenue per product and per category, over sales lines with their order status."""
+    returned = F.coalesce("return_flag", F.lit(False))
+    measures = ["lines", "known_lines", "returned_lines", "returned_revenue"]
+    lines = gold("fact_sales").groupBy("product_key").agg(
+        F.count(F.lit(1)).alias("lines"), F.count("return_flag").alias("known_lines"), F.count_if(returned).alias("returned_lines"),
+        F.sum(F.when(returned, line_revenue()).otherwise(0)).alias("returned_revenue"))
+    products = gold("dim_product").select("product_key", "product_id", "category_key")
+    categories = gold("dim_category").select("category_key", "category_id")
+    placed = lines.join(products, "product_key", "left").join(categories, "category_key", "left")
+    # Both levels hold the groups of lines without a product, so the level is a column and not a rollup's NULL.
+    levels = F.array(F.struct(F.lit("product").alias("level"), "category_id", "product_id"),
+                     F.struct(F.lit("category").alias("level"), "category_id", F.lit(None).cast("string").alias("product_id")))
+    summed = placed.select(F.explode(levels).alias("g"), *measures).groupBy("g.level", "g.category_id", "g.product_id").agg(
+        *[F.sum(m).alias(m) for m in measures])
+    return summed.select("level", "category_id", "product_id", "lines", "known_lines", "returned_lines",
+                         ratio("returned_lines", "known_lines").alias("return_rate"), F.col("returned_revenue").cast(MONEY))
+
+
+FORECAST_MONTHS = 6
+# A forecast repeats the mean of so many months; one month repeats the last.
+MEAN_MONTHS = [1, 3, 6, 12, 18]
+
+
+def monthly_state_demand(orders: DataFrame, customers: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Per state: ``demand``, a map from months since ``cutoff`` to the quantity ordered, for the months a forecast needs.
+
+    States without an order line before ``cutoff`` are left out.
+    """
+    day = to_date_strict("order_date")
+    offset = (F.year(day) - cutoff.year) * 12 + F.month(day) - cutoff.month
+    quantity = F.coalesce(to_decimal("quantity", 18, 2), F.lit(0))
+    # By customer first, so one who buys a tenth of everything is a few rows in the join.
+    monthly = orders.groupBy("customer_id", offset.alias("_month")).agg(F.sum(quantity).alias("_quantity"))
+    states = monthly.join(customers.select("customer_id", "country_code", "state_code"), "customer_id", "left").groupBy(
+        "country_code", "state_code", "_month").agg(F.sum("_quantity").cast(MONEY).alias("_quantity"))
+    needed = F.col("_month").between(-FORECAST_MONTHS - max(MEAN_MONTHS), FORECAST_MONTHS - 1)
+    return states.groupBy("country_code", "state_code").agg(
+        F.map_from_entries(F.collect_list(F.when(needed, F.struct("_month", "_quantity")))).alias("demand"),
+        F.min("_month").alias("_first")).where("_first < 0").drop("_first")
+
+
+def regional_demand_forecast(demand: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Demand of each state in the six months from ``cutoff`` on, forecast and actual; and the total errors.
+
+    The forecast is the mean of the months before. How many of them is chosen by
+    what would have served best, over all states, in the six months before ``cutoff``;
+    among equals, the most.
+    """
+    def in_month(month: int) -> Column:
+        return F.coalesce(F.try_element_at("demand", F.lit(month)), F.lit(0).cast(MONEY))
+
+    def mean_before(month: int, months: int) -> Column:
+        return sum((in_month(month - i) for i in range(2, months + 1)), in_month(month - 1)).cast("double") / months
+
+    def error(start: int, months: int) -> Column:
+        parts = [F.abs(mean_before(start, months) - in_month(start + i).cast("double")) for i in range(FORECAST_MONTHS)]
+        return F.coalesce(F.sum(sum(parts[1:], parts[0])), F.lit(0.0))
+
+    trial = demand.agg(*[error(-FORECAST_MONTHS, n).alias(str(n)) for n in MEAN_MONTHS]).first()
+    chosen = min(MEAN_MONTHS, key=lambda n: (round(trial[str(n)], 6), -n))
+    months = F.array(*[F.struct(F.add_months(F.lit(cutoff), i).alias("month"), in_month(i).alias("actual")) for i in range(FORECAST_MONTHS)])
+    rows = demand.select("country_code", "state_code", F.greatest(mean_before(0, chosen), F.lit(0.0)).alias("forecast"), F.explode(months).alias("m"))
+    errors = demand.agg(F.lit(cutoff).alias("cutoff"), F.lit(chosen).alias("mean_months"), error(0, chosen).alias("total_error"),
+                        error(0, 1).alias("repeated_month_error"))
+    return rows.select("country_code", "state_code", "m.month", "forecast", F.col("m.actual").cast(MONEY).alias("actual")), errors

@@ -235,6 +235,41 @@ def conform_shipments(bronze: DataFrame, now: dt.datetime) -> Conformed:
     return Conformed("shipment_feed", conform_to(kept, SILVER["shipments"]), rejected, valid, bronze)
 
 
+# ------------------------------------------------------------------ updates
+def conform_order_status(bronze: DataFrame, now: dt.datetime) -> Conformed:
+    """Status messages: the latest per order line, also for lines that are not loaded yet."""
+    src = _with_raw(bronze)
+    cleaned = src.select(
+        clean_text("order_id").alias("order_id"), clean_text("order_line_id").alias("order_line_id"),
+        clean_code("order_status").alias("order_status"), to_flag("return_flag").alias("return_flag"),
+        clean_text("source_system").alias("source_system"), F.col("load_time"), F.col("_raw"))
+    valid, rejected = _split("order_status_feed", bronze, cleaned,
+                             [("missing order_id", F.col("order_id").isNull()),
+                              ("missing order_line_id", F.col("order_line_id").isNull())])
+    latest = latest_per_key(valid, ["order_id", "order_line_id"], ["load_time", "order_status", "return_flag"],
+                            ["source_system"])
+    kept = latest.withColumn("bronze_load_time", F.col("load_time")).withColumn("silver_load_time", _now(now))
+    return Conformed("order_status_feed", conform_to(kept, SILVER["order_status"]), rejected, valid, bronze)
+
+
+PRODUCT_DETAILS = ["product_description", "product_weight", "product_color", "product_size"]
+
+
+def conform_product_details(bronze: DataFrame, now: dt.datetime) -> Conformed:
+    """Product descriptions, weights, colours and sizes: the latest row per product, as a whole."""
+    src = _with_raw(bronze)
+    cleaned = src.select(
+        clean_text("product_id").alias("product_id"), clean_text("product_description").alias("product_description"),
+        to_decimal(clean_text("product_weight"), 10, 2).alias("product_weight"),
+        clean_text("product_color").alias("product_color"), clean_text("product_size").alias("product_size"),
+        clean_text("source_system").alias("source_system"), F.col("load_time"), F.col("_raw"))
+    valid, rejected = _split("product_detail_feed", bronze, cleaned,
+                             [("missing product_id", F.col("product_id").isNull())])
+    latest = latest_per_key(valid, ["product_id"], ["load_time", *PRODUCT_DETAILS], ["source_system"])
+    kept = latest.withColumn("bronze_load_time", F.col("load_time")).withColumn("silver_load_time", _now(now))
+    return Conformed("product_detail_feed", conform_to(kept, SILVER["product_details"]), rejected, valid, bronze)
+
+
 # ------------------------------------------------------------------ documents
 # A number that no document holds right after its object.
 _AFTER = 7203685477580703
@@ -310,6 +345,8 @@ def conform_reviews(docs: DataFrame, now: dt.datetime) -> tuple[Conformed, DataF
     return conformed, conform_to(stamped, SILVER["raw_reviews"])
 
 
+# Kept beside the silver events: the session that an event's copy came from.
+WEB_EVENT_EXTRA = [("session_id", "string")]
 WEB_VALUES = ["event_id", "event_ts", "customer_id", "city", "event_type", "product_id", "order_id", "source_system"]
 
 
@@ -327,6 +364,7 @@ def extract_web_events(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
     sessions = good.select(
         json_text(v, "$.customer.id").alias("customer_id"),
         json_text(v, "$.customer.location.city").alias("city"),
+        json_text(v, "$.session_id").alias("session_id"),
         F.try_variant_get(v, "$.events", "array<variant>").alias("_events"),
         clean_text("source_system").alias("source_system"), F.col("load_ts"))
     exploded = sessions.select("*", F.explode("_events").alias("e")).drop("_events")
@@ -338,7 +376,7 @@ def extract_web_events(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
         F.lower(json_text(e, "$.type")).alias("event_type"),
         json_text(e, "$.product_id").alias("product_id"),
         json_integer(e, "$.order_id").alias("order_id"),
-        "source_system", "load_ts",
+        "source_system", "load_ts", "session_id",
         F.to_json(e).alias("_record"))
     rejected_docs = bad.select(F.lit("web_event_docs").alias("feed"), F.lit("invalid json document").alias("reason"),
                                F.col("raw_data").alias("record"), F.col("load_ts").alias("load_time"))
@@ -368,9 +406,9 @@ def document_review_dates(docs: DataFrame) -> DataFrame:
 def flatten_web_events(docs: DataFrame, now: dt.datetime) -> Conformed:
     """One silver row per web event id: the copy with the latest landing time."""
     valid, rejected, read = extract_web_events(docs)
-    latest = latest_per_key(valid, ["event_id"], ["load_ts"], WEB_VALUES)
+    latest = latest_per_key(valid, ["event_id"], ["load_ts"], WEB_VALUES + ["session_id"])
     kept = latest.withColumn("created_ts", _now(now)).withColumn("updated_ts", _now(now))
-    return Conformed("web_event_docs", conform_to(kept, SILVER["web_events"]), rejected, valid, read)
+    return Conformed("web_event_docs", conform_to(kept, SILVER["web_events"] + WEB_EVENT_EXTRA), rejected, valid, read)
 
 
 CONFORMERS = {
@@ -382,4 +420,6 @@ CONFORMERS = {
     "order_feed": conform_orders,
     "inventory_feed": conform_inventory,
     "shipment_feed": conform_shipments,
+    "order_status_feed": conform_order_status,
+    "product_detail_feed": conform_product_details,
 }

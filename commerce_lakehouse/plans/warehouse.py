@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from commerce_lakehouse.plans import dimensions as D
 from commerce_lakehouse.plans import facts as FT
 from commerce_lakehouse.plans import silver as S
-from commerce_lakehouse.schemas import ALL_FEEDS, DOCUMENT_FEEDS, GOLD, SILVER
+from commerce_lakehouse.plans import updates as U
+from commerce_lakehouse.schemas import ALL_FEEDS, DOCUMENT_FEEDS, FEED_LAYOUTS, GOLD, SILVER
 from commerce_lakehouse.session import DEFAULT_RUN_TIME
 from commerce_lakehouse.sources.feeds import feed_path, malformed_records, read_feed
 from commerce_lakehouse.sources import tables
@@ -34,6 +35,11 @@ SILVER_SOURCES = {
     "inventory": "inventory_feed", "shipments": "shipment_feed", "reviews": "review_docs",
     "web_events": "web_event_docs",
 }
+# The same for feeds that add values to loaded rows; no build needs them.
+UPDATE_SOURCES = {"order_status": "order_status_feed", "product_details": "product_detail_feed"}
+
+# Silver tables with columns stored beside the declared ones.
+SILVER_EXTRAS = {"web_events": S.WEB_EVENT_EXTRA}
 
 # Gold tables with the business-key columns stored beside them.
 GOLD_EXTRAS = {
@@ -111,15 +117,14 @@ class WarehouseBuild:
             if feed in DOCUMENT_FEEDS:
                 kept, rejected = land_documents(source, self.now)
                 self.wh.replace("rejects", f"bronze_{feed}", rejected, REJECTS_LAYOUT)
-                self.wh.deliver("bronze", feed, delivery, kept, ALL_FEEDS[feed])
+                self.wh.deliver("bronze", feed, delivery, kept, FEED_LAYOUTS[feed])
             else:
-                self.wh.deliver("bronze", feed, delivery, land_flat(source, self.now), ALL_FEEDS[feed])
+                self.wh.deliver("bronze", feed, delivery, land_flat(source, self.now), FEED_LAYOUTS[feed])
         self._step(f"bronze.{feed}", work)
-        return self.wh.read("bronze", feed, ALL_FEEDS[feed])
+        return self.wh.read("bronze", feed, FEED_LAYOUTS[feed])
 
     # ------------------------------------------------------------ silver
-    def _conform(self, table: str) -> S.Conformed:
-        feed = SILVER_SOURCES[table]
+    def _conform(self, table: str, feed: str) -> S.Conformed:
         bronze = self.land(feed)
         if table == "reviews":
             return S.conform_reviews(bronze, self.now)[0]
@@ -127,18 +132,21 @@ class WarehouseBuild:
             return S.flatten_web_events(bronze, self.now)
         return S.CONFORMERS[feed](bronze, self.now)
 
-    def silver(self, table: str) -> DataFrame:
+    def silver(self, table: str, with_extra: bool = False) -> DataFrame:
+        """The silver table, conformed first if this run has not done it yet."""
+        feed = (SILVER_SOURCES | UPDATE_SOURCES)[table]
+        layout = SILVER[table] + SILVER_EXTRAS.get(table, [])
+
         def work():
-            feed = SILVER_SOURCES[table]
             if table == "reviews":
                 conformed, raw = S.conform_reviews(self.land(feed), self.now)
                 self.wh.replace("silver", "raw_reviews", raw, SILVER["raw_reviews"])
             else:
-                conformed = self._conform(table)
+                conformed = self._conform(table, feed)
             self.wh.replace("rejects", feed, conformed.rejected, REJECTS_LAYOUT)
-            self.wh.replace("silver", table, conformed.kept, SILVER[table])
+            self.wh.replace("silver", table, conformed.kept, layout)
         self._step(f"silver.{table}", work)
-        return self.wh.read("silver", table, SILVER[table])
+        return self.wh.read("silver", table, layout if with_extra else SILVER[table])
 
     def rejects(self, feed: str) -> DataFrame:
         return self.wh.read("rejects", feed, REJECTS_LAYOUT)
@@ -200,28 +208,73 @@ class WarehouseBuild:
             self._replace_dim(table, D.dim_promotion(self.silver("promotions"), ex(table)))
         elif table == "dim_shipping_method":
             self._replace_dim(table, D.dim_shipping_method(self.silver("shipping_methods"), ex(table)))
-        elif table == "fact_sales":
-            rows = FT.sales_rows(self.silver("orders"), self.gold("dim_customer"), self.gold("dim_product"),
-                                 self.gold("dim_channel"), self.gold("dim_promotion"), ex(table))
-            self._append_fact(table, rows)
-        elif table == "fact_shipment":
-            rows = FT.shipment_rows(self.silver("shipments"), self.gold("dim_customer"), self.gold("dim_product"),
-                                    self.gold("dim_shipping_method"), ex(table))
-            self._append_fact(table, rows)
         elif table == "fact_inventory":
             self._append_fact(table, FT.inventory_rows(self.silver("inventory"), self.gold("dim_product"),
                                                        ex(table)))
-        elif table == "fact_customer_review":
-            rows = FT.review_rows(self.silver("reviews"), self.gold("dim_customer"), self.gold("dim_sentiment"),
-                                  self.now, ex(table), models=self.models)
-            self._append_fact(table, rows)
-        elif table == "fact_web_events":
-            rows = FT.web_event_rows(self.silver("web_events"), self.gold("dim_customer"),
-                                     self.gold("dim_product"), ex(table))
-            self._append_fact(table, rows)
+        elif table in FACT_PARTITIONS:
+            self._append_fact(table, self.customer_fact_rows(table, self.gold("dim_customer"), ex(table)))
         else:
             raise KeyError(f"unknown gold table {table!r}")
 
+    def customer_fact_rows(self, table: str, customers: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+        """Rows that ``existing`` lacks of a fact that refers to customers, looked up in ``customers``."""
+        if table == "fact_sales":
+            return FT.sales_rows(self.silver("orders"), customers, self.gold("dim_product"), self.gold("dim_channel"),
+                                 self.gold("dim_promotion"), existing)
+        if table == "fact_shipment":
+            return FT.shipment_rows(self.silver("shipments"), customers, self.gold("dim_product"),
+                                    self.gold("dim_shipping_method"), existing)
+        if table == "fact_customer_review":
+            return FT.review_rows(self.silver("reviews"), customers, self.gold("dim_sentiment"), self.now, existing,
+                                  models=self.models)
+        if table == "fact_web_events":
+            return FT.web_event_rows(self.silver("web_events"), customers, self.gold("dim_product"), existing)
+        raise KeyError(f"{table!r} is no fact that refers to customers")
+
+    # ------------------------------------------------------------ updates
+    def updated(self, table: str) -> DataFrame:
+        """A gold table with the values that later feeds hold for its rows.
+
+        It lies beside the table as loaded, which stays as it is, and is written
+        anew from both, so neither repeated messages nor another run change it.
+        """
+        beside = Warehouse(self.spark, f"{self.wh.root}/updated")
+
+        def work():
+            rows = self.gold(table, with_keys=True)
+            if table == "fact_sales":
+                rows = U.with_order_status(rows, self.silver("order_status"))
+            elif table == "dim_product":
+                rows = U.with_product_details(rows, self.silver("product_details"))
+            else:
+                raise KeyError(f"no feed updates {table!r}")
+            months = FACT_PARTITIONS.get(table)
+            beside.replace("gold", table, rows, self._layout(table), [months] if months else None)
+        self._step(f"updated.{table}", work)
+        return beside.read("gold", table, GOLD[table])
+
+    def repair_customer_keys(self, warehouse: Warehouse | None = None, customers: DataFrame | None = None) -> DataFrame:
+        """Give fact rows that were loaded before their customer the key they lack; one row of counts per fact.
+
+        By default the facts of this build are repaired, with its customers.
+        """
+        wh = warehouse or self.wh
+        customers = self.gold("dim_customer") if customers is None else customers
+        counts = []
+        for table, (source, key) in U.CUSTOMER_FACTS.items():
+            if wh is self.wh:
+                self.gold(table)
+            fact = wh.read("gold", table, self._layout(table))
+            ids = self.silver(source).withColumnsRenamed({"order_line_id": "order_line_nk"}).select(*key, "customer_id")
+            found = U.missing_customer_keys(fact, ids, customers, key)
+            rows, missing = fact.agg(F.count(F.lit(1)), F.count_if(F.col("customer_key").isNull())).first()
+            repaired = found.count() if missing else 0
+            if repaired:
+                wh.replace("gold", table, U.fill_customer_keys(fact, found, key), self._layout(table), [FACT_PARTITIONS[table]])
+            counts.append((table, rows, missing, repaired, missing - repaired))
+        return self.spark.createDataFrame(
+            counts, "table_name string, fact_rows bigint, missing_before bigint, repaired bigint, still_missing bigint")
+
     # ------------------------------------------------------------ everything
     def build_all(self, register: bool = True) -> DataFrame:
         """Land, conform and model every feed; one row per gold table with its row count."""

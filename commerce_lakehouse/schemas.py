@@ -70,8 +70,24 @@ DOCUMENT_FEEDS: dict[str, list[tuple[str, str]]] = {
     "web_event_docs": [("raw_data", "string"), ("source_system", "string"), ("load_ts", TS)],
 }
 
+# What every build lands.
 ALL_FEEDS = {**FLAT_FEEDS, **DOCUMENT_FEEDS}
 
+# Flat feeds that add values to rows loaded before: read only by the jobs that need them.
+UPDATE_FEEDS: dict[str, list[tuple[str, str]]] = {
+    "product_detail_feed": [
+        ("product_id", "string"), ("product_description", "string"), ("product_weight", "string"),
+        ("product_color", "string"), ("product_size", "string"), ("source_system", "string"),
+        ("load_time", TS),
+    ],
+    "order_status_feed": [
+        ("order_id", "string"), ("order_line_id", "string"), ("order_status", "string"),
+        ("return_flag", "string"), ("source_system", "string"), ("load_time", TS),
+    ],
+}
+
+FEED_LAYOUTS = {**ALL_FEEDS, **UPDATE_FEEDS}
+
 # ---------------------------------------------------------------- silver
 SILVER: dict[str, list[tuple[str, str]]] = {
     "channels": [
@@ -137,6 +153,16 @@ SILVER: dict[str, list[tuple[str, str]]] = {
         ("event_type", "string"), ("product_id", "string"), ("order_id", "decimal(38,0)"),
         ("source_system", "string"), ("created_ts", TS), ("updated_ts", TS),
     ],
+    "order_status": [
+        ("order_id", "string"), ("order_line_id", "string"), ("order_status", "string"),
+        ("return_flag", "boolean"), ("source_system", "string"),
+        ("bronze_load_time", TS), ("silver_load_time", TS),
+    ],
+    "product_details": [
+        ("product_id", "string"), ("product_description", "string"), ("product_weight", "decimal(10,2)"),
+        ("product_color", "string"), ("product_size", "string"), ("source_system", "string"),
+        ("bronze_load_time", TS), ("silver_load_time", TS),
+    ],
 }
 SILVER["raw_reviews"] = SILVER["reviews"]
 

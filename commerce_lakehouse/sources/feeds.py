@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commerce_lakehouse.schemas import ALL_FEEDS, DOCUMENT_FEEDS, conform_to, ddl
+from commerce_lakehouse.schemas import DOCUMENT_FEEDS, FEED_LAYOUTS, conform_to, ddl
 from commerce_lakehouse.sources.storage import FileSystem
 
 #: How flat feeds are delivered as CSV. A quoted empty text differs from a missing value, and texts may span lines.
@@ -26,18 +26,18 @@ def feed_path(spark: SparkSession, input_dir: str, feed: str) -> str:
 
 def _delivered(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """Every record of the feed's files; an unreadable one has its text in the malformed column."""
-    reader = spark.read.schema(f"{ddl(ALL_FEEDS[feed])}, {MALFORMED} string").option("columnNameOfCorruptRecord", MALFORMED)
+    reader = spark.read.schema(f"{ddl(FEED_LAYOUTS[feed])}, {MALFORMED} string").option("columnNameOfCorruptRecord", MALFORMED)
     return reader.options(**CSV).csv(path) if path.endswith(".csv") else reader.options(**JSON_LINES).json(path)
 
 
 def read_feed(spark: SparkSession, input_dir: str, feed: str) -> DataFrame:
     """Read one feed with its declared columns and types (never inferred), without malformed records."""
-    if feed not in ALL_FEEDS:
+    if feed not in FEED_LAYOUTS:
         raise KeyError(f"unknown feed {feed!r}")
     path = feed_path(spark, input_dir, feed)
     if path.endswith(".parquet"):
-        return conform_to(spark.read.parquet(path), ALL_FEEDS[feed])
-    return conform_to(_delivered(spark, path, feed).where(F.col(MALFORMED).isNull()), ALL_FEEDS[feed])
+        return conform_to(spark.read.parquet(path), FEED_LAYOUTS[feed])
+    return conform_to(_delivered(spark, path, feed).where(F.col(MALFORMED).isNull()), FEED_LAYOUTS[feed])
 
 
 def malformed_records(spark: SparkSession, input_dir: str, feed: str) -> DataFrame | None:
@@ -48,4 +48,4 @@ def malformed_records(spark: SparkSession, input_dir: str, feed: str) -> DataFra
     records = _delivered(spark, path, feed).select("*", F.col("_metadata.file_name").alias("_file"))
     return records.where(F.col(MALFORMED).isNotNull()).select(
         F.lit(feed).alias("feed"), F.concat(F.lit("malformed record in "), F.col("_file")).alias("reason"),
-        F.col(MALFORMED).alias("record"), F.col(ALL_FEEDS[feed][-1][0]).alias("load_time"))
+        F.col(MALFORMED).alias("record"), F.col(FEED_LAYOUTS[feed][-1][0]).alias("load_time"))

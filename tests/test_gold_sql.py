@@ -10,7 +10,7 @@ import pytest
 from commerce_lakehouse import jobs
 from commerce_lakehouse.operators.quality import check_foreign_keys, check_primary_keys
 from commerce_lakehouse.plans.reference_sql import reference_queries
-from commerce_lakehouse.plans.warehouse import GOLD_ORDER, SILVER_SOURCES, WarehouseBuild
+from commerce_lakehouse.plans.warehouse import GOLD_ORDER, SILVER_SOURCES, UPDATE_SOURCES, WarehouseBuild
 
 CASES = sorted(reference_queries("commerce_lakehouse.plans.gold_sql").items())
 
@@ -20,7 +20,10 @@ def tables(spark, odd_dir):
     build = WarehouseBuild.for_inputs(spark, odd_dir)
     build.build_all(register=False)
     con = duckdb.connect()
-    for layer, names, prefix in (("gold", GOLD_ORDER, ""), ("silver", SILVER_SOURCES, "silver_")):
+    for name, feed in UPDATE_SOURCES.items():
+        build.silver(name)
+        con.execute(f"CREATE VIEW {feed} AS SELECT * FROM read_parquet('{odd_dir}/{feed}.parquet')")
+    for layer, names, prefix in (("gold", GOLD_ORDER, ""), ("silver", [*SILVER_SOURCES, *UPDATE_SOURCES], "silver_")):
         for name in names:
             path = build.wh.current_path(layer, name).removeprefix("file:")
             con.execute(f"CREATE VIEW {prefix}{name} AS SELECT * FROM read_parquet('{path}/**/*.parquet')")
