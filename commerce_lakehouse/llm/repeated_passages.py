@@ -2,12 +2,12 @@
 
 Sampled word sequences (seeds) that documents have in common are joined, the matches of
 two documents are chained where they run in the same order with small gaps, and each
-chain is aligned word by word to find where the passage begins and ends in both.
+chain is aligned word by word to find where its passages begin and end in both.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -58,20 +58,21 @@ def repeated_passages(documents: DataFrame, fewest: int = 50, alike: float = 0.8
     def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, "pair"):
             at, other = (group[c].to_numpy().astype(np.int64) for c in ("at", "other_at"))
-            chains = [c for c in collinear_chains(at, other) if c[1] - c[0] >= fewest // 3]
+            chains = {c: seeds for c, seeds in collinear_chains(at, other).items() if c[1] - c[0] >= fewest // 3}
             if chains:
                 one, two = group["doc_id"][0].as_py(), group["other_id"][0].as_py()
                 columns = np.array([(one, two, *c) for c in chains], np.int64).T
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns.copy())], names=["doc_id", "other_id", "a", "b", "c", "d"])
+                places = [pa.array([seeds[k] for seeds in chains.values()], pa.list_(pa.int64())) for k in (0, 1)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns.copy()), *places], names=["doc_id", "other_id", "a", "b", "c", "d", "at", "other_at"])
 
     chains = written(
         matches.repartition("pair").sortWithinPartitions("pair", "at", "other_at")
-        .mapInArrow(chained, "doc_id long, other_id long, a long, b long, c long, d long")
+        .mapInArrow(chained, "doc_id long, other_id long, a long, b long, c long, d long, at array<long>, other_at array<long>")
     )
     number = F.xxhash64("doc_id", "other_id", "a", "b", "c", "d").alias("chain")
     sides = chains.select(number, F.explode(F.array(
-        F.struct(F.lit(0).alias("side"), F.col("doc_id").alias("doc_id"), F.col("a").alias("start"), F.col("b").alias("stop")),
-        F.struct(F.lit(1).alias("side"), F.col("other_id").alias("doc_id"), F.col("c").alias("start"), F.col("d").alias("stop")),
+        F.struct(F.lit(0).alias("side"), F.col("doc_id").alias("doc_id"), F.col("a").alias("start"), F.col("b").alias("stop"), F.col("at").alias("seeds")),
+        F.struct(F.lit(1).alias("side"), F.col("other_id").alias("doc_id"), F.col("c").alias("start"), F.col("d").alias("stop"), F.col("other_at").alias("seeds")),
     )).alias("s")).select("chain", "s.*")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,8 +83,8 @@ def repeated_passages(documents: DataFrame, fewest: int = 50, alike: float = 0.8
             low, high = np.maximum(0, start - 2 * WINDOW - SEED_WORDS), np.minimum(sizes, stop + 2 * WINDOW + SEED_WORDS)
             parts = [words.hashes[f + a : f + b].astype("<u4").tobytes() for f, a, b in zip(first, low, high, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("chain", "side", "doc_id", "start", "stop")), pa.array(low), pa.array(parts, pa.binary())],
-                names=["chain", "side", "doc_id", "start", "stop", "low", "words"],
+                [*(batch.column(c) for c in ("chain", "side", "doc_id", "seeds")), pa.array(low), pa.array(parts, pa.binary())],
+                names=["chain", "side", "doc_id", "seeds", "low", "words"],
             )
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,9 +92,7 @@ def repeated_passages(documents: DataFrame, fewest: int = 50, alike: float = 0.8
         for group in sorted_groups(batches, "chain"):
             one, two = group.to_pylist()
             a, b = (np.frombuffer(x["words"], "<u4") for x in (one, two))
-            i, j = one["start"] - one["low"], two["start"] - two["low"]
-            k, m = one["stop"] - one["low"], two["stop"] - two["low"]
-            for passage in align(a, b, ((i, j), (k - SEED_WORDS, m - SEED_WORDS))):
+            for passage in align(a, b, [(i - one["low"], j - two["low"]) for i, j in zip(one["seeds"], two["seeds"], strict=True)]):
                 start, other, n, n_other, equal = passage
                 if min(n, n_other) >= fewest and equal >= alike * max(n, n_other):
                     spans = ((one["doc_id"], one["low"] + start, n), (two["doc_id"], two["low"] + other, n_other))
@@ -106,7 +105,7 @@ def repeated_passages(documents: DataFrame, fewest: int = 50, alike: float = 0.8
 
     return (  # the chains grow with the documents, so they are never broadcast
         docs.join(sides.hint("merge"), "doc_id")
-        .mapInArrow(cut, "chain long, side int, doc_id long, start long, stop long, low long, words binary")
+        .mapInArrow(cut, "chain long, side int, doc_id long, seeds array<long>, low long, words binary")
         .repartition("chain").sortWithinPartitions("chain", "side")
         .mapInArrow(aligned, ", ".join(f"{c} long" for c in _COLUMNS))
     )
@@ -142,9 +141,12 @@ def _seeds(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes[chosen], rows[chosen], at[chosen]
 
 
-def collinear_chains(at: np.ndarray, other: np.ndarray) -> list[tuple[int, int, int, int]]:
+def collinear_chains(at: np.ndarray, other: np.ndarray) -> dict[tuple[int, int, int, int], tuple[np.ndarray, np.ndarray]]:
     """Best chains of matches in order in both texts: word ranges ``a, b`` in one and ``c, d`` in the other.
 
+    Each comes with the places of all its matches in both texts, since a chain may lead
+    over several passages with the documents' own words between them.
+
     Matches on one diagonal without a wide gap are joined first. A chain's score is its
     matched words less the cost of its gaps; the best predecessor of a match comes
     from a Fenwick tree of prefix maxima over the other text's positions. ``at`` is ascending.
@@ -156,8 +158,9 @@ def collinear_chains(at: np.ndarray, other: np.ndarray) -> list[tuple[int, int,
     tails = np.r_[heads[1:], len(at)] - 1
     parts = np.c_[at[heads], at[tails] + SEED_WORDS, other[heads], other[tails] + SEED_WORDS]
     if len(parts) == 1:
-        return [tuple(parts[0].tolist())]
-    parts = parts[np.lexsort((parts[:, 2], parts[:, 0]))]
+        return {tuple(parts[0].tolist()): (at, other)}
+    order = np.lexsort((parts[:, 2], parts[:, 0]))
+    parts, heads, tails = parts[order], heads[order], tails[order]
     ends = np.unique(parts[:, 3])
     tree: list[tuple[float, int]] = [(-np.inf, -1)] * (len(ends) + 1)
     waiting = sorted(range(len(parts)), key=lambda i: parts[i, 1])
@@ -180,19 +183,23 @@ def collinear_chains(at: np.ndarray, other: np.ndarray) -> list[tuple[int, int,
         joined = best[0] - GAP_COST * (a + c)
         score[i] = b - a + max(0.0, joined)
         before[i] = best[1] if joined > 0 else -1
-    chains, used = [], np.zeros(len(parts), bool)
+    chains, used = {}, np.zeros(len(parts), bool)
     for i in np.argsort(-score).tolist():
         if used[i]:
             continue
-        last = first = i
+        joined = []
         while i >= 0 and not used[i]:
             used[i] = True
-            first, i = i, before[i]
-        chains.append((int(parts[first, 0]), int(parts[last, 1]), int(parts[first, 2]), int(parts[last, 3])))
+            joined.append(i)
+            i = before[i]
+        first, last = joined[-1], joined[0]
+        matches = np.concatenate([np.arange(heads[k], tails[k] + 1) for k in joined[::-1]])
+        span = (int(parts[first, 0]), int(parts[last, 1]), int(parts[first, 2]), int(parts[last, 3]))
+        chains[span] = at[matches], other[matches]
     return chains
 
 
-def align(a: np.ndarray, b: np.ndarray, anchors: tuple[tuple[int, int], ...]) -> Iterator[tuple[int, int, int, int, int]]:
+def align(a: np.ndarray, b: np.ndarray, anchors: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int, int, int, int]]:
     """Passages around the anchors, as starts, lengths and the number of equal words.
 
     An alignment follows equal words both ways and steps over small edits; an anchor

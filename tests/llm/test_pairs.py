@@ -119,6 +119,19 @@ def test_shared_passages_are_found_from_both_sides(spark):
     assert {(r.doc_id, r.other_id) for r in found} == {(r.other_id, r.doc_id) for r in found}
 
 
+def test_every_passage_of_a_chain_is_found(spark):
+    fresh = iter(range(10**6))
+
+    def text(n):
+        return [f"u{next(fresh)}" for _ in range(n)]
+
+    passages = [text(60) for _ in range(5)]
+    docs = [[w for p, gap in zip(passages, gaps, strict=True) for w in [*text(gap), *p]] for gaps in ([9, 100, 100, 15, 15], [0, 90, 110, 15, 15])]
+    found = repeated_passages(spark.createDataFrame([(i, " ".join(d), "x", None) for i, d in enumerate(docs)], DOCS)).collect()
+    expected = [(i, d.index(p[0]), 60, 60) for i, d in enumerate(docs) for p in passages]
+    assert sorted((r.doc_id, r.first_word, r.n_words, r.n_equal) for r in found) == expected
+
+
 def test_chains_keep_order_and_skip_far_matches():
     at = np.array([0, 10, 20, 30, 500])
     other = np.array([100, 110, 5000, 131, 20])
