@@ -9,6 +9,7 @@ far as their counts go; best fit places the rest. The plan is then dealt to the
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections import defaultdict
@@ -31,12 +32,17 @@ _PIECES_PER_BUCKET = 100_000
 
 @cache
 def encoding(ranks_file: str):
-    """The byte-level BPE of a rank file; strings of special tokens are ordinary text."""
+    """The byte-level BPE of a rank file, with the added tokens of the tokenizer file (``.json``) beside it, if there is one."""
     import tiktoken
 
+    tokenizer_file = f"{os.path.splitext(ranks_file)[0]}.json"
+    added = {}
+    if os.path.exists(tokenizer_file):
+        with open(tokenizer_file, encoding="utf-8") as tokenizer:
+            added = {token["content"]: token["id"] for token in json.load(tokenizer)["added_tokens"]}
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def token_pieces(documents: DataFrame, size: int, ranks_file: str) -> DataFrame:
@@ -51,7 +57,7 @@ def token_pieces(documents: DataFrame, size: int, ranks_file: str) -> DataFrame:
         for batch in small_batches(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = np.append(encode(text.as_py() or "", disallowed_special=()), END).astype("<u4")
+                ids = np.append(encode(text.as_py() or "", allowed_special="all"), END).astype("<u4")
                 stops = range((len(ids) - 1) % size + 1, len(ids) + 1, size)
                 start = 0
                 for piece, stop in enumerate(stops):

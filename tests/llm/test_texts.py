@@ -201,5 +201,15 @@ def test_empty_tables(spark):
         assert found.count() == 0
 
 
-def test_rank_file_splits_as_the_tokenizer_does():
-    assert packing.encoding(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).encode_ordinary("<|endoftext|>") != [50256]
+def test_rank_file_splits_as_the_tokenizer_does(spark):
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    encoding = packing.encoding(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    # Made up for the test: texts that quote the tokenizer's added token.
+    quoting = ["<|endoftext|>", "one  <|endoftext|>  two\n", "<|endoftext|><|endoftext|>.", "<|endoftext|", "a<|ENDOFTEXT|>", " \n<|endoftext|>\n é"]
+    ids = [tokenizer.encode(t, add_special_tokens=False).ids for t in quoting]
+    assert [encoding.encode(t, allowed_special="all") for t in quoting] == ids and ids[0] == [50256]
+    found = {r.doc_id: (r.length, r.ids_crc32) for r in pack(frame(spark, quoting)).collect()}
+    assert found == {i: (len(own) + 1, zlib.crc32(np.array([*own, 0], "<u4").tobytes())) for i, own in enumerate(ids)}
