@@ -94,7 +94,8 @@ def _codes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     codes = (((before * 257 + inner) * 263 + after) * 2654435761 >> 12) % FEATURES
     first = np.searchsorted(at, offsets - low)
     letters = np.diff(first)
-    for row in np.flatnonzero((letters > 0) & (letters < 200)).tolist():  # non-ASCII bytes may be symbols
+    ascii_letters = np.diff(np.searchsorted(np.flatnonzero((inner != 32) & (inner < 128)), offsets - low))
+    for row in np.flatnonzero((letters > 0) & (ascii_letters == 0)).tolist():  # non-ASCII bytes may be symbols
         if not any(c.isalpha() for c in column[row].as_py()):
             letters[row] = 0
     rows = np.flatnonzero(np.diff(first) > 0)
@@ -117,8 +118,9 @@ def fit_languages(labelled: DataFrame, per_language: int = 1000) -> LanguageMode
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             codes, letters, rows, starts = _codes(batch.column("text"))
-            stops = [*starts[1:], len(codes)]
-            found = [np.bincount(codes[a:b], minlength=FEATURES) / max(1, letters[r]) for r, a, b in zip(rows, starts, stops, strict=True)]
+            stops, some = np.r_[starts[1:], len(codes)], letters[rows] > 0
+            rows, starts, stops = rows[some], starts[some], stops[some]
+            found = [np.bincount(codes[a:b], minlength=FEATURES) / letters[r] for r, a, b in zip(rows, starts, stops, strict=True)]
             found = pa.array([x.astype(np.float32).tobytes() for x in found], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(rows)), found], names=["lang", "shares"])
 

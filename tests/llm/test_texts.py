@@ -179,6 +179,15 @@ def test_languages_of_odd_texts(spark):
     assert {r.lang_pred for r in identify_languages(frame(spark, ODD), nothing).collect()} == {"und"}
 
 
+def test_texts_without_a_letter_have_no_language_at_any_length(spark):
+    signs = ["★" * 70, "😀 " * 500, "┌──┐\n" * 300, "— 12 € " * 100]
+    learned = [(i, t, lang) for i, (t, lang) in enumerate([("the cat and the dog", "en"), ("кот и собака", "ru"), (signs[0], "ru")] * 4)]
+    model = fit_languages(spark.createDataFrame(learned, "doc_id long, text string, lang string"))
+    found = {r.doc_id: (r.lang_pred, r.score) for r in identify_languages(frame(spark, [*signs, "★" * 70 + " the dog", "★" * 70 + " собака", "кот и собака " * 50]), model).collect()}
+    assert [found.pop(i) for i in range(len(signs))] == [("und", 0)] * len(signs)
+    assert found[6][0] == "ru" and "und" not in {lang for lang, _ in found.values()}
+
+
 def test_grades_tell_planted_texts_apart(spark):
     draw = np.random.default_rng(4)
 
