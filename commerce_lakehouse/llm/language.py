@@ -155,13 +155,21 @@ def _machine(matrix: np.ndarray, side: np.ndarray, penalty: float = 0.01, rounds
 
 
 def in_a_language(text: Column, model: LanguageModel) -> Column:
-    """Whether the model finds a language in the text; a filter that moves no other column."""
+    """Whether the model finds a language in the text; a filter that moves no other column.
+
+    A model that has learned no language names none, so any text with a letter counts.
+    """
+
+    def names_one(column: pa.Array) -> list[bool]:
+        if not model.steps[""]:
+            return (_codes(column)[1] > 0).tolist()
+        return [name != UNKNOWN for name in model.predict(column)[0]]
 
     @F.arrow_udf("boolean")
     def known(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             parts = small_batches(iter([pa.RecordBatch.from_arrays([column], names=["text"])]))
-            yield pa.array([name != UNKNOWN for part in parts for name in model.predict(part.column("text"))[0]], pa.bool_())
+            yield pa.array([known for part in parts for known in names_one(part.column("text"))], pa.bool_())
 
     return known(text)
 

@@ -24,3 +24,9 @@ def test_each_stage_rejects_only_its_own_cases(spark, tmp_path):
     assert [i for i in range(6) if shared in kept[1][i].text] == [5] and kept[1][0].n_chars == len(text(0))
     assert set(kept[2]) == {*range(10), 24, None} and set(kept[3]) == {*range(10), None}
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(kept[3])
+
+
+def test_texts_without_language_labels_stay(spark, tmp_path):
+    rows = [(1, "some words", None), (2, "漢字", None), (3, "123 !!", None), (4, "★" * 70, None), (5, None, None), (6, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, str(tmp_path)).collect()} == {1, 2}
