@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,8 @@ def repeated_passages(documents: DataFrame, fewest: int = 50, alike: float = 0.8
 
     All holders of a seed are matched with the smallest ``doc_id`` among them, not
     with each other, so a passage in n documents gives n - 1 pairs however common it is.
+    The holders of each run of ``fewest`` words are matched in the same way, so that they
+    meet where parts of the run also stand in other documents.
     """
     docs = documents.filter("doc_id IS NOT NULL").select("doc_id", "text")
 
@@ -48,16 +51,29 @@ def repeated_passages(documents: DataFrame, fewest: int = 50, alike: float = 0.8
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), ids, pa.array(places.astype(np.int32))], names=["seed", "doc_id", "at"])
 
     found = written(docs.mapInArrow(seeds, "seed long, doc_id long, at int"))
-    shared = found.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")).filter("first.doc_id < last")
-    shared = written(shared.select("seed", "first"))  # apart from the join, which Spark can then split where a seed is common
-    matches = found.join(shared.hint("merge"), "seed").filter("doc_id > first.doc_id").select(
-        F.xxhash64("doc_id", "first.doc_id").alias("pair"), "doc_id", "at",
+    held = written(_with_first(found, "seed"))
+
+    def whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            hashes, rows, places = _shared_runs(Words(batch.column("text")), batch.column("places"), fewest)
+            ids = batch.column("doc_id").take(pa.array(rows))
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), ids, pa.array(places.astype(np.int32))], names=["run", "doc_id", "at"])
+
+    places = held.groupBy("doc_id").agg(F.collect_list("at").alias("places"))
+    long_runs = written(docs.join(places.hint("merge"), "doc_id").mapInArrow(whole_runs, "run long, doc_id long, at int"))
+    matches = held.withColumn("n", F.lit(SEED_WORDS)).drop("seed").unionByName(
+        _with_first(long_runs, "run").withColumn("n", F.lit(fewest)).drop("run")
+    ).filter("doc_id > first.doc_id").select(
+        F.xxhash64("doc_id", "first.doc_id").alias("pair"), "doc_id", "at", "n",
         F.col("first.doc_id").alias("other_id"), F.col("first.at").alias("other_at"),
     )
 
     def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, "pair"):
-            at, other = (group[c].to_numpy().astype(np.int64) for c in ("at", "other_at"))
+            at, other, n = (group[c].to_numpy().astype(np.int64) for c in ("at", "other_at", "n"))
+            # A long run counts as seeds from its beginning to its end.
+            steps = [(n >= k + SEED_WORDS, k) for k in (*range(0, fewest - SEED_WORDS, WINDOW), fewest - SEED_WORDS)]
+            at, other = (np.concatenate([x[some] + k for some, k in steps]) for x in (at, other))
             chains = {c: seeds for c, seeds in collinear_chains(at, other).items() if c[1] - c[0] >= fewest // 3}
             if chains:
                 one, two = group["doc_id"][0].as_py(), group["other_id"][0].as_py()
@@ -77,8 +93,10 @@ def repeated_passages(documents: DataFrame, fewest: int = 50, alike: float = 0.8
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            words = Words(batch.column("text"))
-            first, sizes = words.first[:-1], np.diff(words.first)
+            text = batch.column("text")  # a document's sides follow each other, so its words are found once
+            new = np.r_[True, pc.fill_null(pc.not_equal(text[1:], text[:-1]), True).to_numpy(zero_copy_only=False)]
+            words, row = Words(text.filter(pa.array(new))), np.cumsum(new) - 1
+            first, sizes = words.first[:-1][row], np.diff(words.first)[row]
             start, stop = batch.column("start").to_numpy(), batch.column("stop").to_numpy()
             low, high = np.maximum(0, start - 2 * WINDOW - SEED_WORDS), np.minimum(sizes, stop + 2 * WINDOW + SEED_WORDS)
             parts = [words.hashes[f + a : f + b].astype("<u4").tobytes() for f, a, b in zip(first, low, high, strict=True)]
@@ -111,6 +129,13 @@ def repeated_passages(documents: DataFrame, fewest: int = 50, alike: float = 0.8
     )
 
 
+def _with_first(found: DataFrame, key: str) -> DataFrame:
+    """The rows whose key more documents have, with the first place in the smallest ``doc_id`` that has it."""
+    shared = found.groupBy(key).agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")).filter("first.doc_id < last")
+    shared = written(shared.select(key, "first"))  # apart from the join, which Spark can then split where a key is common
+    return found.join(shared.hint("merge"), key)
+
+
 _COLUMNS = ("doc_id", "first_word", "n_words", "other_id", "other_first_word", "other_n_words", "n_equal")
 
 
@@ -141,24 +166,48 @@ def _seeds(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes[chosen], rows[chosen], at[chosen]
 
 
+def _shared_runs(words: Words, shared: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of ``length`` words that other documents may have too: hash, row and first word.
+
+    ``shared`` holds the places of each row's seeds that other documents have. Seeds
+    well inside a run are chosen by its own words, so where one of them is in no other
+    document, neither is the run.
+    """
+    rows = words.rows()
+    _, seed_rows, at = _seeds(words)
+    alone = np.zeros(len(words.hashes) + WINDOW, np.int64)
+    alone[words.first[:-1][seed_rows] + at] = 1
+    places = shared.flatten().to_numpy().astype(np.int64)
+    alone[np.repeat(words.first[:-1], shared.value_lengths().to_numpy()) + places] = 0
+    before = np.r_[0, np.cumsum(alone)]
+    hashes = runs(words.hashes, length)
+    start = np.flatnonzero(rows[: len(hashes)] == rows[length - 1 :]) if len(hashes) else np.zeros(0, np.int64)
+    low = start + WINDOW - 1
+    high = np.maximum(low, start + length - SEED_WORDS - WINDOW + 2)
+    start = start[before[high] == before[low]]
+    return hashes[start], rows[start], start - words.first[:-1][rows[start]]
+
+
 def collinear_chains(at: np.ndarray, other: np.ndarray) -> dict[tuple[int, int, int, int], tuple[np.ndarray, np.ndarray]]:
     """Best chains of matches in order in both texts: word ranges ``a, b`` in one and ``c, d`` in the other.
 
-    Each comes with the places of all its matches in both texts, since a chain may lead
-    over several passages with the documents' own words between them.
+    Each comes with the places of its matches in both texts, since a chain may lead over
+    several passages with the documents' own words between them. A match that overlaps or
+    touches the one before it on its diagonal is left out, as no word lies between them.
 
     Matches on one diagonal without a wide gap are joined first. A chain's score is its
     matched words less the cost of its gaps; the best predecessor of a match comes
-    from a Fenwick tree of prefix maxima over the other text's positions. ``at`` is ascending.
+    from a Fenwick tree of prefix maxima over the other text's positions.
     """
     order = np.lexsort((at, other - at))
     at, other = at[order], other[order]
     new = np.r_[True, (np.diff(other - at) != 0) | (np.diff(at) > 2 * WINDOW)]
     heads = np.flatnonzero(new)
+    apart = new | np.r_[True, np.diff(at) > SEED_WORDS]
     tails = np.r_[heads[1:], len(at)] - 1
     parts = np.c_[at[heads], at[tails] + SEED_WORDS, other[heads], other[tails] + SEED_WORDS]
     if len(parts) == 1:
-        return {tuple(parts[0].tolist()): (at, other)}
+        return {tuple(parts[0].tolist()): (at[apart], other[apart])}
     order = np.lexsort((parts[:, 2], parts[:, 0]))
     parts, heads, tails = parts[order], heads[order], tails[order]
     ends = np.unique(parts[:, 3])
@@ -194,6 +243,7 @@ def collinear_chains(at: np.ndarray, other: np.ndarray) -> dict[tuple[int, int,
             i = before[i]
         first, last = joined[-1], joined[0]
         matches = np.concatenate([np.arange(heads[k], tails[k] + 1) for k in joined[::-1]])
+        matches = matches[apart[matches]]
         span = (int(parts[first, 0]), int(parts[last, 1]), int(parts[first, 2]), int(parts[last, 3]))
         chains[span] = at[matches], other[matches]
     return chains

@@ -132,6 +132,21 @@ def test_every_passage_of_a_chain_is_found(spark):
     assert sorted((r.doc_id, r.first_word, r.n_words, r.n_equal) for r in found) == expected
 
 
+def test_holders_of_a_passage_meet_though_its_parts_are_common(spark):
+    fresh = iter(range(10**6))
+
+    def text(n):
+        return [f"u{next(fresh)}" for _ in range(n)]
+
+    passage, least = text(60), text(50)
+    docs = [text(20) + passage[:30] + text(20), text(9) + passage[30:] + text(9), text(9) + passage[10:50] + text(9)]
+    docs += [text(40) + least[k : k + 49] + text(40) for k in (0, 1)]
+    docs += [text(30) + passage + text(30), text(7) + passage, text(33) + least + text(21), least + text(70)]
+    found = repeated_passages(spark.createDataFrame([(i, " ".join(d), "x", None) for i, d in enumerate(docs)], DOCS)).collect()
+    spans = {(r.doc_id, r.first_word, r.n_words, r.other_id, r.n_equal) for r in found}
+    assert spans == {(5, 30, 60, 6, 60), (6, 7, 60, 5, 60), (7, 33, 50, 8, 50), (8, 0, 50, 7, 50)}
+
+
 def test_chains_keep_order_and_skip_far_matches():
     at = np.array([0, 10, 20, 30, 500])
     other = np.array([100, 110, 5000, 131, 20])
