@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from commerce_lakehouse.llm import language, quality
 from commerce_lakehouse.llm.decontamination import decontaminate
 from commerce_lakehouse.llm.embedding_duplicates import embedding_duplicates
+from commerce_lakehouse.llm.filter_audit import audit_filters
 from commerce_lakehouse.llm.likelihood import score_documents
 from commerce_lakehouse.llm.line_duplicates import line_digests
 from commerce_lakehouse.llm.near_duplicates import near_duplicates
 from commerce_lakehouse.llm.packing import pack
+from commerce_lakehouse.llm.personal_data import span_digests
 from commerce_lakehouse.llm.repeated_passages import repeated_passages
+from commerce_lakehouse.llm.vector_codes import compress_vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +73,18 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that documents share."""
     return repeated_passages(_table(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds e-mail and IP addresses, card and phone numbers."""
+    return span_digests(_table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    return audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding as four bytes, with the error that this makes."""
+    return compress_vectors(_table(spark, folder, "embeddings"))
