@@ -162,7 +162,7 @@ def _grouped(spans: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ judgement
 def _features() -> dict[str, Column]:
     """Format and context of a candidate; neither a plus sign, a check digit nor the size of an octet is among them."""
-    bare = F.ltrim(F.lit("+"), F.col("text"))
+    bare = F.ltrim(F.col("text"), F.lit("+"))
     def count(chars: str) -> Column:
         return F.length(F.regexp_replace(bare, f"[^{chars}]", "")).cast("double")
     out = {f"is_{k}": (F.col("kind") == k).cast("double") for k in KINDS}
