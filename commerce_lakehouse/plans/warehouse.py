@@ -3,7 +3,7 @@
 :class:`WarehouseBuild` knows which table each step writes and which steps it
 needs. Steps are recorded as finished under the run's name, so a build that
 stopped part way resumes where it was, and asking twice for the same table in
-one run reuses what is already written. A delivered feed lands once, however
+one run reuses what is already written. A delivered file lands once, however
 many runs see it. Facts are only ever appended after an
 anti-join on their business key, so a restarted or repeated run doubles
 nothing; dimensions keep their existing keys across runs.
@@ -12,6 +12,7 @@ nothing; dimensions keep their existing keys across runs.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from commerce_lakehouse.session import DEFAULT_RUN_TIME
 from commerce_lakehouse.sources.feeds import feed_path, malformed_records, read_feed
 from commerce_lakehouse.sources import tables
 from commerce_lakehouse.sources.landing import land_documents, land_flat
+from commerce_lakehouse.sources.ledger import arrivals
 from commerce_lakehouse.sources.storage import Warehouse
 
 # Silver table -> the feed it conforms.
@@ -78,12 +80,17 @@ class WarehouseBuild:
         self.input_dir = input_dir
         self.wh = warehouse
         self.now = now
-        self.run = "run-" + now.strftime("%Y%m%dT%H%M%S")
+        self.run = f"run-{now:%Y%m%dT%H%M%S}-{self._delivered()}"
 
     @classmethod
     def for_inputs(cls, spark: SparkSession, input_dir: str, now: dt.datetime = DEFAULT_RUN_TIME) -> WarehouseBuild:
         return cls(spark, input_dir, Warehouse.for_inputs(spark, input_dir), now)
 
+    def _delivered(self) -> str:
+        """Tells what lies in the feed folders, so that a run goes by the files it saw."""
+        files = [f for feed in FEED_LAYOUTS for f in self.wh.fs.delivered(feed_path(self.spark, self.input_dir, feed))]
+        return hashlib.sha1(repr(files).encode("utf-8")).hexdigest()[:12]
+
     def _step(self, name: str, work: Callable[[], None]) -> None:
         if not self.wh.step_done(self.run, name):
             work()
@@ -102,27 +109,32 @@ class WarehouseBuild:
         for layer, tables_in_layer in names.items():
             for name in tables_in_layer:
                 path = self.wh.current_path(layer, name)
-                if path is not None:
-                    tables.point_table(self.spark, layer, name, path, partitioned=layer == "bronze" or name in FACT_PARTITIONS)
+                if self.wh.parted(layer, name).exists():
+                    tables.point_parts(self.spark, layer, name, self.wh.parted(layer, name))
+                elif path is not None:
+                    tables.point_table(self.spark, layer, name, path, partitioned=layer == "bronze")
 
     # ------------------------------------------------------------ bronze
     def land(self, feed: str) -> DataFrame:
-        """Land one feed into its bronze table, each delivery once; return the bronze table."""
+        """Land one feed into its bronze table, each file once; return the bronze table."""
         def work():
-            delivery = self.wh.fs.fingerprint(feed_path(self.spark, self.input_dir, feed))
-            source = read_feed(self.spark, self.input_dir, feed)
-            malformed = malformed_records(self.spark, self.input_dir, feed)
-            if malformed is not None:
-                self.wh.replace("rejects", f"malformed_{feed}", malformed, REJECTS_LAYOUT)
-            if feed in DOCUMENT_FEEDS:
-                kept, rejected = land_documents(source, self.now)
-                self.wh.replace("rejects", f"bronze_{feed}", rejected, REJECTS_LAYOUT)
-                self.wh.deliver("bronze", feed, delivery, kept, FEED_LAYOUTS[feed])
-            else:
-                self.wh.deliver("bronze", feed, delivery, land_flat(source, self.now), FEED_LAYOUTS[feed])
+            for delivery, files in arrivals(self.wh, feed, feed_path(self.spark, self.input_dir, feed)):
+                self._land_files(feed, delivery, files)
         self._step(f"bronze.{feed}", work)
         return self.wh.read("bronze", feed, FEED_LAYOUTS[feed])
 
+    def _land_files(self, feed: str, delivery: str, files: list[str]) -> None:
+        rows = read_feed(self.spark, self.input_dir, feed, files)
+        malformed = malformed_records(self.spark, self.input_dir, feed, files)
+        if malformed is not None:
+            self.wh.deliver("rejects", f"malformed_{feed}", delivery, malformed, REJECTS_LAYOUT)
+        if feed in DOCUMENT_FEEDS:
+            rows, rejected = land_documents(rows, self.now)
+            self.wh.deliver("rejects", f"bronze_{feed}", delivery, rejected, REJECTS_LAYOUT)
+        else:
+            rows = land_flat(rows, self.now)
+        self.wh.deliver("bronze", feed, delivery, rows, FEED_LAYOUTS[feed])
+
     # ------------------------------------------------------------ silver
     def _conform(self, table: str, feed: str) -> S.Conformed:
         bronze = self.land(feed)
@@ -174,7 +186,7 @@ class WarehouseBuild:
         self.wh.replace("gold", table, df, self._layout(table))
 
     def _append_fact(self, table: str, rows: DataFrame) -> None:
-        self.wh.append("gold", table, rows, self._layout(table), partition_by=[FACT_PARTITIONS[table]])
+        self.wh.append("gold", table, rows, self._layout(table), part=FACT_PARTITIONS[table])
 
     def _build_gold(self, table: str) -> None:
         spark, ex = self.spark, self._existing
@@ -248,8 +260,7 @@ class WarehouseBuild:
                 rows = U.with_product_details(rows, self.silver("product_details"))
             else:
                 raise KeyError(f"no feed updates {table!r}")
-            months = FACT_PARTITIONS.get(table)
-            beside.replace("gold", table, rows, self._layout(table), [months] if months else None)
+            beside.replace("gold", table, rows, self._layout(table), FACT_PARTITIONS.get(table))
         self._step(f"updated.{table}", work)
         return beside.read("gold", table, GOLD[table])
 
@@ -270,7 +281,7 @@ class WarehouseBuild:
             rows, missing = fact.agg(F.count(F.lit(1)), F.count_if(F.col("customer_key").isNull())).first()
             repaired = found.count() if missing else 0
             if repaired:
-                wh.replace("gold", table, U.fill_customer_keys(fact, found, key), self._layout(table), [FACT_PARTITIONS[table]])
+                wh.replace("gold", table, U.fill_customer_keys(fact, found, key), self._layout(table), FACT_PARTITIONS[table])
             counts.append((table, rows, missing, repaired, missing - repaired))
         return self.spark.createDataFrame(
             counts, "table_name string, fact_rows bigint, missing_before bigint, repaired bigint, still_missing bigint")

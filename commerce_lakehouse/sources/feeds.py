@@ -24,28 +24,28 @@ def feed_path(spark: SparkSession, input_dir: str, feed: str) -> str:
     return f"{base}.jsonl" if feed in DOCUMENT_FEEDS else f"{base}.csv"
 
 
-def _delivered(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """Every record of the feed's files; an unreadable one has its text in the malformed column."""
+def _delivered(spark: SparkSession, path: str, feed: str, files: list[str] | None) -> DataFrame:
+    """Every record of the feed's files, or of some of them; an unreadable one has its text in the malformed column."""
     reader = spark.read.schema(f"{ddl(FEED_LAYOUTS[feed])}, {MALFORMED} string").option("columnNameOfCorruptRecord", MALFORMED)
-    return reader.options(**CSV).csv(path) if path.endswith(".csv") else reader.options(**JSON_LINES).json(path)
+    return reader.options(**CSV).csv(files or path) if path.endswith(".csv") else reader.options(**JSON_LINES).json(files or path)
 
 
-def read_feed(spark: SparkSession, input_dir: str, feed: str) -> DataFrame:
-    """Read one feed with its declared columns and types (never inferred), without malformed records."""
+def read_feed(spark: SparkSession, input_dir: str, feed: str, files: list[str] | None = None) -> DataFrame:
+    """Read one feed, or some of its files, with its declared columns and types (never inferred), without malformed records."""
     if feed not in FEED_LAYOUTS:
         raise KeyError(f"unknown feed {feed!r}")
     path = feed_path(spark, input_dir, feed)
     if path.endswith(".parquet"):
-        return conform_to(spark.read.parquet(path), FEED_LAYOUTS[feed])
-    return conform_to(_delivered(spark, path, feed).where(F.col(MALFORMED).isNull()), FEED_LAYOUTS[feed])
+        return conform_to(spark.read.parquet(*(files or [path])), FEED_LAYOUTS[feed])
+    return conform_to(_delivered(spark, path, feed, files).where(F.col(MALFORMED).isNull()), FEED_LAYOUTS[feed])
 
 
-def malformed_records(spark: SparkSession, input_dir: str, feed: str) -> DataFrame | None:
+def malformed_records(spark: SparkSession, input_dir: str, feed: str, files: list[str] | None = None) -> DataFrame | None:
     """Records of the feed's files that can't be read, with the file and reason; none for a Parquet table."""
     path = feed_path(spark, input_dir, feed)
     if path.endswith(".parquet"):
         return None
-    records = _delivered(spark, path, feed).select("*", F.col("_metadata.file_name").alias("_file"))
+    records = _delivered(spark, path, feed, files).select("*", F.col("_metadata.file_name").alias("_file"))
     return records.where(F.col(MALFORMED).isNotNull()).select(
         F.lit(feed).alias("feed"), F.concat(F.lit("malformed record in "), F.col("_file")).alias("reason"),
         F.col(MALFORMED).alias("record"), F.col(FEED_LAYOUTS[feed][-1][0]).alias("load_time"))

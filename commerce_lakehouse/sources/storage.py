@@ -7,18 +7,23 @@ reader can see. Replacing a table writes the next version and never touches
 the folder being read; appending adds files to the current version; truncating
 opens a new, empty version. A delivery has a folder of its own within the version,
 so landing it again adds nothing. Nothing is ever deleted.
+
+Partitioned tables are kept by :class:`PartedTable` instead, so that one part can be
+replaced without the others.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commerce_lakehouse.schemas import conform_to, ddl
+from commerce_lakehouse.sources.parts import PartedTable
 
 _VERSION = re.compile(r"^v(\d{6,})$")
 
@@ -44,14 +49,50 @@ class FileSystem:
             return []
         return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
-    def fingerprint(self, path: str) -> str:
-        """Tells what is delivered at a path: changes when a file is added, removed or rewritten."""
+    def list_files(self, path: str) -> list[str]:
+        """Names of the files right in a folder; none if it is missing."""
+        p, fs = self._fs(path)
+        return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()] if fs.exists(p) else []
+
+    def delivered(self, path: str) -> list[dict]:
+        """Path, name below ``path``, length and time of every data file at or under it."""
         p, fs = self._fs(path)
+        if not fs.exists(p):
+            return []
         files, found = fs.listFiles(p, True), []
+        root = fs.getFileStatus(p).getPath().toString()
         while files.hasNext():
             f = files.next()
-            found.append(f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}")
-        return hashlib.sha1("\n".join(sorted(found)).encode("utf-8")).hexdigest()[:16]
+            full = f.getPath().toString()
+            name = full.removeprefix(root).lstrip("/") or f.getPath().getName()
+            if not any(step.startswith(("_", ".")) for step in name.split("/")):
+                found.append({"path": full, "name": name, "length": f.getLen(), "time": f.getModificationTime()})
+        return sorted(found, key=lambda f: f["name"])
+
+    def checksum(self, path: str) -> str | None:
+        """The checksum that the store itself keeps of a file's content, if it keeps one."""
+        p, fs = self._fs(path)
+        known = fs.getFileChecksum(p)
+        return known and known.toString()
+
+    def read_text(self, path: str) -> str:
+        p, fs = self._fs(path)
+        stream = fs.open(p)
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def publish(self, path: str, text: str) -> None:
+        """Write a new file that readers see complete or not at all."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        folder, _, name = path.rpartition("/")
+        draft = f"{folder}/_{name}-{uuid.uuid4().hex[:8]}"
+        self.touch(draft, text)
+        p, fs = self._fs(draft)
+        if not fs.rename(p, self._fs(path)[0]):
+            raise FileExistsError(path)
 
     def touch(self, path: str, text: str = "") -> None:
         p, fs = self._fs(path)
@@ -66,11 +107,6 @@ class FileSystem:
         fs.mkdirs(p)
 
 
-def _by_partition(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
-    """Bring a partition's rows together, so it gets few files; Spark splits large partitions over several tasks."""
-    return df.hint("rebalance", *[F.col(c) for c in partition_by]) if partition_by else df
-
-
 class Warehouse:
     """Bronze, silver and gold tables under one root folder.
 
@@ -119,20 +155,22 @@ class Warehouse:
         nxt = (versions[-1] + 1) if versions else 1
         return f"{self.table_path(layer, name)}/v{nxt:06d}"
 
+    def parted(self, layer: str, name: str) -> PartedTable:
+        """The same table as one in parts."""
+        return PartedTable(self.spark, self.fs, self.table_path(layer, name))
+
     def exists(self, layer: str, name: str) -> bool:
-        return self.current_path(layer, name) is not None
+        return self.parted(layer, name).exists() or self.current_path(layer, name) is not None
 
     # ------------------------------------------------------------ writes
     def replace(self, layer: str, name: str, df: DataFrame, layout=None,
-                partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the table's next version and return it read back."""
-        if layout is not None:
-            extra = [c for c in (partition_by or []) if c not in {n for n, _ in layout}]
-            df = conform_to(df, layout + [(c, dict(df.dtypes)[c]) for c in extra])
-        writer = _by_partition(df, partition_by).write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        self._write_new_version(layer, name, writer)
+                part: str | None = None) -> DataFrame:
+        """Write ``df`` as the table's next version and return it read back; with ``part``, in parts by that column."""
+        df = df if layout is None else conform_to(df, layout)
+        if part:
+            self.parted(layer, name).commit(df, part, replaced=None)
+        else:
+            self._write_new_version(layer, name, df.write.mode("errorifexists"))
         return self.read(layer, name, layout)
 
     def _write_new_version(self, layer: str, name: str, writer, attempts: int = 5) -> None:
@@ -146,20 +184,16 @@ class Warehouse:
                 if "PATH_ALREADY_EXISTS" not in str(err) or attempt == attempts - 1:
                     raise
 
-    def append(self, layer: str, name: str, df: DataFrame, layout=None,
-               partition_by: list[str] | None = None) -> None:
+    def append(self, layer: str, name: str, df: DataFrame, layout=None, part: str | None = None) -> None:
         """Add rows to the current version (created on first use)."""
+        df = df if layout is None else conform_to(df, layout)
         path = self.current_path(layer, name)
-        if path is None:
-            self.replace(layer, name, df, layout, partition_by)
-            return
-        if layout is not None:
-            extra = [c for c in (partition_by or []) if c not in {n for n, _ in layout}]
-            df = conform_to(df, layout + [(c, dict(df.dtypes)[c]) for c in extra])
-        writer = _by_partition(df, partition_by).write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        if part:
+            self.parted(layer, name).commit(df, part)
+        elif path is None:
+            self.replace(layer, name, df)
+        else:
+            df.write.mode("append").parquet(path)
 
     def deliver(self, layer: str, name: str, delivery: str, df: DataFrame, layout) -> None:
         """Add a delivery's rows to the current version, once however often it is called.
@@ -181,25 +215,28 @@ class Warehouse:
         self._write_new_version(layer, name, empty.write.mode("errorifexists"))
 
     # ------------------------------------------------------------ reads
-    def read(self, layer: str, name: str, layout=None, keep: list[str] | None = None) -> DataFrame:
+    def deliveries(self, layer: str, name: str) -> list[str]:
+        """The complete deliveries in the current version of a table."""
         path = self.current_path(layer, name)
-        if path is None:
-            if layout is None:
-                raise FileNotFoundError(f"table {layer}.{name} has no committed version under {self.root}")
+        found = [d for d in self.fs.list_dirs(path) if d.startswith("delivery=")] if path else []
+        return sorted(d.removeprefix("delivery=") for d in found if self.fs.exists(f"{path}/{d}/_SUCCESS"))
+
+    def read(self, layer: str, name: str, layout=None, deliveries: list[str] | None = None) -> DataFrame:
+        """The table's rows, or only those of some of its deliveries."""
+        if self.parted(layer, name).exists():
+            df = self.parted(layer, name).read()
+            return df if layout is None else conform_to(df, layout)
+        path = self.current_path(layer, name)
+        if path is None and layout is None:
+            raise FileNotFoundError(f"table {layer}.{name} has no committed version under {self.root}")
+        if path is None or deliveries == []:
             return self.spark.createDataFrame([], ddl(layout))
-        deliveries = [f"{path}/{d}" for d in self.fs.list_dirs(path) if d.startswith("delivery=")]
-        if deliveries:
-            done = [d for d in deliveries if self.fs.exists(f"{d}/_SUCCESS")]
-            df = self.spark.read.parquet(f"{path}/*.parquet", *done)
-        else:
-            df = self.spark.read.parquet(path)
-        if layout is None:
-            return df
-        conformed = conform_to(df, layout)
-        if keep:
-            extra = [c for c in keep if c in df.columns]
-            conformed = conform_to(df, layout + [(c, dict(df.dtypes)[c]) for c in extra])
-        return conformed
+        known = self.deliveries(layer, name) if deliveries is None else deliveries
+        folders = [f"{path}/delivery={d}" for d in known]
+        if deliveries is None:
+            folders = [f"{path}/*.parquet", *folders] if folders else [path]
+        df = self.spark.read.parquet(*folders)
+        return df if layout is None else conform_to(df, layout)
 
     # ------------------------------------------------------------ step markers
     def step_done(self, run: str, step: str) -> bool:

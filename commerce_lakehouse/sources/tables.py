@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from commerce_lakehouse.schemas import ALL_FEEDS
 from commerce_lakehouse.sources.landing import land_flat
+from commerce_lakehouse.sources.parts import PartedTable
 from commerce_lakehouse.sources.storage import Warehouse
 
 
@@ -39,6 +40,28 @@ def point_table(spark: SparkSession, database: str, name: str, path: str, partit
         spark.sql(f"MSCK REPAIR TABLE {full}")
 
 
+def point_parts(spark: SparkSession, database: str, name: str, table: PartedTable) -> None:
+    """Create ``database.name`` over a table in parts, or let an existing one show the parts' current folders."""
+    state = table.state()
+    full = f"`{database}`.`{name}`"
+    if not spark.catalog.tableExists(f"{database}.{name}"):
+        columns = ", ".join(f"`{f['name']}` {spark_type}" for f, spark_type in zip(
+            state["schema"]["fields"], [f.dataType.simpleString() for f in table.read().schema], strict=True))
+        spark.sql(f"CREATE TABLE {full} ({columns}, commit string) USING parquet "
+                  f"PARTITIONED BY (commit, `{state['part']}`) LOCATION '{table.path}'")
+    shown = {r[0] for r in spark.sql(f"SHOW PARTITIONS {full}").collect()}
+    current = {f for folders in state["folders"].values() for f in folders}
+
+    def specs(folders: set[str]) -> list[str]:
+        pairs = [[step.split("=", 1) for step in f.split("/")] for f in sorted(folders)]
+        return ["PARTITION (" + ", ".join(f"`{c}`=" + ("null" if v == "__HIVE_DEFAULT_PARTITION__" else f"'{v}'") for c, v in p) + ")" for p in pairs]
+
+    if shown - current:
+        spark.sql(f"ALTER TABLE {full} DROP {', '.join(specs(shown - current))}")
+    if current - shown:
+        spark.sql(f"ALTER TABLE {full} ADD {' '.join(specs(current - shown))}")
+
+
 def add_columns(spark: SparkSession, table: str, columns: list[tuple[str, str]]) -> list[str]:
     """Append the nullable ``columns`` the table lacks; rows are not rewritten.
 

@@ -95,7 +95,7 @@ def stream_web_events_to_gold(spark: SparkSession, source_dir: str, warehouse: W
         stamped = first.withColumn("created_ts", F.lit(run_time)).withColumn("updated_ts", F.lit(run_time))
         existing = warehouse.read("gold", table, layout) if warehouse.exists("gold", table) else None
         rows = FT.web_event_rows(stamped, dim_customer, dim_product, existing, probe=True)
-        warehouse.append("gold", table, rows, layout, partition_by=["event_month"])
+        warehouse.append("gold", table, rows, layout, part="event_month")
 
     return (_arrivals(spark, source_dir, "web_event_docs", files_per_batch).writeStream
             .foreachBatch(load).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -124,7 +124,7 @@ def stream_review_enrichment(spark: SparkSession, source_dir: str, warehouse: Wa
         first = _first_arrival(stamped, "review_id", "load_ts", S.REVIEW_VALUES)
         existing = warehouse.read("gold", table, layout) if warehouse.exists("gold", table) else None
         rows = FT.review_rows(first, dim_customer, dim_sentiment, run_time, existing, probe=True)
-        warehouse.append("gold", table, rows, layout, partition_by=["review_month"])
+        warehouse.append("gold", table, rows, layout, part="review_month")
 
     return (_arrivals(spark, source_dir, "review_docs", files_per_batch).writeStream
             .foreachBatch(load).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
