@@ -67,20 +67,21 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str)
 
 def assign_surrogate_keys(df: DataFrame, business_key: list[str], key_col: str,
                           existing: DataFrame | None = None,
-                          order: list[str | Column] | None = None) -> DataFrame:
+                          order: list[str | Column] | None = None, after: int | None = None) -> DataFrame:
     """Give every business key a dense surrogate key, keeping existing ones.
 
     Keys already present in ``existing`` (a frame holding the business key and
     ``key_col``) are reused; keys not seen before are numbered after the current
     maximum, in ``order`` (default: the business key ascending, NULL first).
+    ``after`` is that maximum where ``existing`` holds only some of the rows.
     """
     order = order or list(business_key)
     if existing is None:
-        return number_rows(df, order, key_col, 0)
+        return number_rows(df, order, key_col, after or 0)
     mapping = existing.select(*business_key, key_col).dropDuplicates(business_key)
     joined = null_safe_join(df, mapping, business_key, "left")
     known = joined.where(F.col(key_col).isNotNull())
     fresh = joined.where(F.col(key_col).isNull()).drop(key_col)
-    start = existing.agg(F.max(key_col)).first()[0] or 0
+    start = (existing.agg(F.max(key_col)).first()[0] or 0) if after is None else after
     numbered = number_rows(fresh, order, key_col, int(start))
     return known.unionByName(numbered.select(*known.columns))

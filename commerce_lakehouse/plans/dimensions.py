@@ -154,12 +154,13 @@ def customer_versions(customers: DataFrame, tie_columns: list[str], partitions:
 
 
 def dim_customer(customers: DataFrame, geographies: DataFrame, tie_columns: list[str],
-                 existing: DataFrame | None = None) -> DataFrame:
+                 existing: DataFrame | None = None, after: int | None = None) -> DataFrame:
     """Versioned customers with validity interval, current flag and geography key.
 
     With ``existing``, versions keep their keys (matched on customer id,
     effective_from and the order of versions that share it) and new versions get keys after the current maximum; the
-    intervals of older versions are closed by recomputing ``effective_to``.
+    intervals of older versions are closed by recomputing ``effective_to``. Where both hold only some
+    customers, ``after`` is the largest key of all.
     """
     versions = customer_versions(customers, tie_columns)
     versions = versions.withColumn("full_name", F.concat_ws(" ", "first_name", "last_name")).withColumn(
@@ -169,7 +170,7 @@ def dim_customer(customers: DataFrame, geographies: DataFrame, tie_columns: list
     located = located.withColumn("_nth", F.row_number().over(same_time.orderBy("_seq")))
     if existing is not None:
         existing = existing.withColumn("_nth", F.row_number().over(same_time.orderBy("customer_key")))
-    keyed = assign_surrogate_keys(located, ["customer_id", "effective_from", "_nth"], "customer_key", existing)
+    keyed = assign_surrogate_keys(located, ["customer_id", "effective_from", "_nth"], "customer_key", existing, after=after)
     return conform_to(keyed, GOLD["dim_customer"])
 
 

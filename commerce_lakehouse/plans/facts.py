@@ -20,6 +20,7 @@ products) across tasks.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from commerce_lakehouse.functions.calendar import date_key, month_of_key
 from commerce_lakehouse.functions.cleaning import to_date_strict, to_decimal
 from commerce_lakehouse.functions.text import enrich_reviews, enrich_reviews_with_model
-from commerce_lakehouse.operators.keys import number_rows
+from commerce_lakehouse.operators.keys import assign_surrogate_keys, number_rows
 from commerce_lakehouse.schemas import GOLD, TS, conform_to
 
 SALES_EXTRA = [("order_month", "bigint")]
@@ -56,6 +57,21 @@ def _new_only(rows: DataFrame, existing: DataFrame | None, key: list[str], probe
     return rows.join(seen.distinct(), key, "left_anti")
 
 
+@dataclass
+class Loaded:
+    """What a fact holds of the rows at hand: ``keys`` has their business and surrogate keys, ``last`` is the fact's largest."""
+
+    keys: DataFrame
+    last: int
+
+
+def _numbered(rows: DataFrame, key: list[str], key_col: str, existing: DataFrame | Loaded | None, probe: bool = False) -> DataFrame:
+    """Rows with their surrogate key: those that ``existing`` lacks or, with :class:`Loaded`, all, of which known ones keep theirs."""
+    if isinstance(existing, Loaded):
+        return assign_surrogate_keys(rows, key, key_col, existing.keys, after=existing.last)
+    return number_rows(_new_only(rows, existing, key, probe), key, key_col, _key_after(existing, key_col))
+
+
 def _key_after(existing: DataFrame | None, key_col: str) -> int:
     if existing is None:
         return 0
@@ -63,7 +79,7 @@ def _key_after(existing: DataFrame | None, key_col: str) -> int:
 
 
 def sales_rows(orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, dim_channel: DataFrame,
-               dim_promotion: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+               dim_promotion: DataFrame, existing: DataFrame | Loaded | None = None) -> DataFrame:
     """New order lines as fact_sales rows (plus ``order_month`` for partitioning)."""
     lines = orders.select(
         "order_id", F.col("order_line_id").alias("order_line_nk"),
@@ -71,8 +87,7 @@ def sales_rows(orders: DataFrame, dim_customer: DataFrame, dim_product: DataFram
         "customer_id", "product_id", "channel_code", "promo_code", "payment_status",
         *[to_decimal(c, 18, 2).alias(c) for c in
           ("quantity", "unit_price", "gross_amount", "discount_amount", "tax_amount", "net_amount")])
-    lines = _new_only(lines, existing, ["order_id", "order_line_nk"])
-    keyed = number_rows(lines, ["order_id", "order_line_nk"], "sales_key", _key_after(existing, "sales_key"))
+    keyed = _numbered(lines, ["order_id", "order_line_nk"], "sales_key", existing)
     joined = (keyed
               .join(_current_customer_keys(dim_customer), "customer_id", "left")
               .join(dim_product.select("product_id", "product_key", "unit_cost"), "product_id", "left")
@@ -85,7 +100,7 @@ def sales_rows(orders: DataFrame, dim_customer: DataFrame, dim_product: DataFram
 
 
 def shipment_rows(shipments: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
-                  dim_shipping_method: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+                  dim_shipping_method: DataFrame, existing: DataFrame | Loaded | None = None) -> DataFrame:
     """New shipment lines as fact_shipment rows (plus product_id and month)."""
     lines = shipments.select(
         "shipment_id", "order_id", date_key("shipment_date").alias("shipment_date_key"), "customer_id",
@@ -93,8 +108,7 @@ def shipment_rows(shipments: DataFrame, dim_customer: DataFrame, dim_product: Da
         F.col("shipped_qty").cast("decimal(18,2)").alias("shipped_qty"),
         F.col("shipping_cost").cast("decimal(18,2)").alias("shipping_cost"),
         F.col("delivery_days").cast("bigint").alias("delivery_days"))
-    lines = _new_only(lines, existing, ["shipment_id", "product_id"])
-    keyed = number_rows(lines, ["shipment_id", "product_id"], "shipment_key", _key_after(existing, "shipment_key"))
+    keyed = _numbered(lines, ["shipment_id", "product_id"], "shipment_key", existing)
     joined = (keyed
               .join(_current_customer_keys(dim_customer), "customer_id", "left")
               .join(dim_product.select("product_id", "product_key"), "product_id", "left")
@@ -104,21 +118,20 @@ def shipment_rows(shipments: DataFrame, dim_customer: DataFrame, dim_product: Da
     return conform_to(joined, GOLD["fact_shipment"] + SHIPMENT_EXTRA)
 
 
-def inventory_rows(inventory: DataFrame, dim_product: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def inventory_rows(inventory: DataFrame, dim_product: DataFrame, existing: DataFrame | Loaded | None = None) -> DataFrame:
     """New stock snapshots as fact_inventory rows (plus product_id and month)."""
     snaps = inventory.select(
         date_key(to_date_strict("snapshot_date")).alias("snapshot_date_key"), "snapshot_date", "product_id",
         *[to_decimal(c, 18, 2).alias(c) for c in
           ("on_hand_qty", "reserved_qty", "available_qty", "unit_cost", "inventory_value")])
-    snaps = _new_only(snaps, existing, ["snapshot_date_key", "product_id"])
-    keyed = number_rows(snaps, ["snapshot_date", "product_id"], "inventory_key", _key_after(existing, "inventory_key"))
+    keyed = _numbered(snaps, ["snapshot_date_key", "product_id"], "inventory_key", existing)
     joined = (keyed.join(dim_product.select("product_id", "product_key"), "product_id", "left")
               .withColumn("snapshot_month", month_of_key("snapshot_date_key")))
     return conform_to(joined, GOLD["fact_inventory"] + INVENTORY_EXTRA)
 
 
 def review_rows(reviews: DataFrame, dim_customer: DataFrame, dim_sentiment: DataFrame, now: dt.datetime,
-                existing: DataFrame | None = None, probe: bool = False, models=None) -> DataFrame:
+                existing: DataFrame | Loaded | None = None, probe: bool = False, models=None) -> DataFrame:
     """New conformed reviews, enriched once, as fact_customer_review rows.
 
     Reviews already in the fact are dropped *before* enrichment, so a rerun
@@ -126,8 +139,7 @@ def review_rows(reviews: DataFrame, dim_customer: DataFrame, dim_sentiment: Data
     ``models`` (a text-model factory and a scorer factory) replaces the
     default rules.
     """
-    fresh = _new_only(reviews, existing, ["review_id"], probe)
-    keyed = number_rows(fresh, ["review_id"], "review_key", _key_after(existing, "review_key"))
+    keyed = _numbered(reviews, ["review_id"], "review_key", existing, probe)
     enriched = enrich_reviews(keyed) if models is None else enrich_reviews_with_model(keyed, *models)
     joined = (enriched
               .join(_current_customer_keys(dim_customer), "customer_id", "left")
@@ -139,13 +151,22 @@ def review_rows(reviews: DataFrame, dim_customer: DataFrame, dim_sentiment: Data
 
 
 def web_event_rows(events: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
-                   existing: DataFrame | None = None, probe: bool = False) -> DataFrame:
+                   existing: DataFrame | Loaded | None = None, probe: bool = False) -> DataFrame:
     """New web events as fact_web_events rows; late events keep their own date."""
-    fresh = _new_only(events, existing, ["event_id"], probe)
-    keyed = number_rows(fresh, ["event_id"], "web_event_key", _key_after(existing, "web_event_key"))
+    keyed = _numbered(events, ["event_id"], "web_event_key", existing, probe)
     joined = (keyed
               .join(_current_customer_keys(dim_customer), "customer_id", "left")
               .join(dim_product.select("product_id", "product_key"), "product_id", "left")
               .withColumn("event_date_key", date_key("event_ts"))
               .withColumn("event_month", month_of_key("event_date_key")))
     return conform_to(joined, GOLD["fact_web_events"] + WEB_EXTRA)
+
+
+# Per fact: its business key, its surrogate key and the column of its parts.
+FACT_KEYS = {
+    "fact_sales": (["order_id", "order_line_nk"], "sales_key", "order_month"),
+    "fact_shipment": (["shipment_id", "product_id"], "shipment_key", "shipment_month"),
+    "fact_inventory": (["snapshot_date_key", "product_id"], "inventory_key", "snapshot_month"),
+    "fact_customer_review": (["review_id"], "review_key", "review_month"),
+    "fact_web_events": (["event_id"], "web_event_key", "event_month"),
+}

@@ -78,8 +78,7 @@ def conform_channels(bronze: DataFrame, now: dt.datetime) -> Conformed:
         F.col("file_row_number").cast("bigint").alias("file_row_number"), F.col("load_time"), F.col("_raw"))
     valid, rejected = _split("channel_feed", bronze, cleaned,
                              [("missing channel_code", F.col("channel_code").isNull())])
-    ties = ["channel_code", "channel_name", "channel_type", "source_system", "file_row_number"]
-    latest = latest_per_key(valid, ["channel_code"], ["load_time", "file_row_number"], ties)
+    latest = latest_rows("channels", valid)
     kept = latest.withColumn("is_active", F.lit(True)).withColumn(
         "created_timestamp", _now(now)).withColumn("updated_timestamp", _now(now))
     return Conformed("channel_feed", conform_to(kept, SILVER["channels"]), rejected, valid, bronze)
@@ -95,8 +94,7 @@ def conform_shipping_methods(bronze: DataFrame, now: dt.datetime) -> Conformed:
         F.col("load_time"), F.col("_raw"))
     valid, rejected = _split("ship_method_feed", bronze, cleaned,
                              [("missing shipping_method_code", F.col("shipping_method_code").isNull())])
-    ties = ["shipping_method_code", "shipping_method_name", "shipping_type", "source_system"]
-    latest = latest_per_key(valid, ["shipping_method_code"], ["load_time"], ties)
+    latest = latest_rows("shipping_methods", valid)
     kept = latest.withColumn("bronze_load_time", F.col("load_time")).withColumn("silver_load_time", _now(now))
     return Conformed("ship_method_feed", conform_to(kept, SILVER["shipping_methods"]), rejected, valid, bronze)
 
@@ -113,9 +111,7 @@ def conform_promotions(bronze: DataFrame, now: dt.datetime) -> Conformed:
         to_flag("is_active").alias("is_active"), clean_text("source_system").alias("source_system"),
         F.col("load_time"), F.col("_raw"))
     valid, rejected = _split("promo_feed", bronze, cleaned, [("missing promo_code", F.col("promo_code").isNull())])
-    ties = ["promo_code", "promo_name", "discount_type", "discount_value", "start_date", "end_date",
-            "is_active", "source_system"]
-    latest = latest_per_key(valid, ["promo_code"], ["load_time"], ties)
+    latest = latest_rows("promotions", valid)
     kept = latest.withColumn("bronze_load_time", F.col("load_time")).withColumn("silver_load_time", _now(now))
     return Conformed("promo_feed", conform_to(kept, SILVER["promotions"]), rejected, valid, bronze)
 
@@ -134,8 +130,7 @@ def conform_products(bronze: DataFrame, now: dt.datetime) -> Conformed:
         to_flag("is_active").alias("is_active"), clean_text("source_system").alias("source_system"),
         F.col("load_time"), F.col("_raw"))
     valid, rejected = _split("product_feed", bronze, cleaned, [("missing product_id", F.col("product_id").isNull())])
-    ties = PRODUCT_TEXT + ["unit_cost", "unit_price", "is_active", "source_system"]
-    latest = latest_per_key(valid, ["product_id"], ["load_time"], ties)
+    latest = latest_rows("products", valid)
     kept = latest.withColumn("bronze_load_time", F.col("load_time")).withColumn("silver_load_time", _now(now))
     return Conformed("product_feed", conform_to(kept, SILVER["products"]), rejected, valid, bronze)
 
@@ -165,7 +160,7 @@ def clean_customers(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
 def conform_customers(bronze: DataFrame, now: dt.datetime) -> Conformed:
     """Customers: typed birth and signup dates, codes upper-cased, latest row per id."""
     valid, rejected = clean_customers(bronze)
-    latest = latest_per_key(valid, ["customer_id"], ["load_time"], CUSTOMER_VALUES)
+    latest = latest_rows("customers", valid)
     kept = latest.withColumn("created_timestamp", _now(now)).withColumn("updated_timestamp", _now(now))
     return Conformed("customer_feed", conform_to(kept, SILVER["customers"]), rejected, valid, bronze)
 
@@ -188,7 +183,7 @@ def conform_orders(bronze: DataFrame, now: dt.datetime) -> Conformed:
               ("invalid order_date", ~F.coalesce(is_valid_date("order_date"), F.lit(False)))]
     checks += _decimal_check(ORDER_AMOUNTS)
     valid, rejected = _split("order_feed", bronze, cleaned, checks)
-    latest = latest_per_key(valid, ["order_id", "order_line_id"], ["load_time"], ORDER_VALUES)
+    latest = latest_rows("orders", valid)
     kept = latest.withColumn("created_timestamp", _now(now)).withColumn("updated_timestamp", _now(now))
     return Conformed("order_feed", conform_to(kept, SILVER["orders"]), rejected, valid, bronze)
 
@@ -205,7 +200,7 @@ def conform_inventory(bronze: DataFrame, now: dt.datetime) -> Conformed:
               ("missing product_id", F.col("product_id").isNull())]
     checks += _decimal_check(INVENTORY_MEASURES)
     valid, rejected = _split("inventory_feed", bronze, cleaned, checks)
-    latest = latest_per_key(valid, ["snapshot_date", "product_id"], ["load_time"], INVENTORY_VALUES)
+    latest = latest_rows("inventory", valid)
     kept = latest.withColumn("created_timestamp", _now(now)).withColumn("updated_timestamp", _now(now))
     return Conformed("inventory_feed", conform_to(kept, SILVER["inventory"]), rejected, valid, bronze)
 
@@ -230,7 +225,7 @@ def conform_shipments(bronze: DataFrame, now: dt.datetime) -> Conformed:
              .withColumn("shipped_qty", to_decimal("shipped_qty", 10, 0))
              .withColumn("shipping_cost", to_decimal("shipping_cost", 10, 2))
              .withColumn("delivery_days", to_decimal("delivery_days", 10, 0)))
-    latest = latest_per_key(valid, ["shipment_id", "product_id"], ["load_time"], SHIPMENT_VALUES)
+    latest = latest_rows("shipments", valid)
     kept = latest.withColumn("bronze_load_time", F.col("load_time")).withColumn("silver_load_time", _now(now))
     return Conformed("shipment_feed", conform_to(kept, SILVER["shipments"]), rejected, valid, bronze)
 
@@ -340,7 +335,7 @@ def conform_reviews(docs: DataFrame, now: dt.datetime) -> tuple[Conformed, DataF
     """Reviews from raw documents: (latest per review id, every extracted row)."""
     extracted, rejected = extract_reviews(docs)
     stamped = extracted.withColumn("created_timestamp", _now(now)).withColumn("updated_timestamp", _now(now))
-    latest = latest_per_key(stamped, ["review_id"], ["load_ts"], REVIEW_VALUES)
+    latest = latest_rows("reviews", stamped)
     conformed = Conformed("review_docs", conform_to(latest, SILVER["reviews"]), rejected, extracted, docs)
     return conformed, conform_to(stamped, SILVER["raw_reviews"])
 
@@ -406,7 +401,7 @@ def document_review_dates(docs: DataFrame) -> DataFrame:
 def flatten_web_events(docs: DataFrame, now: dt.datetime) -> Conformed:
     """One silver row per web event id: the copy with the latest landing time."""
     valid, rejected, read = extract_web_events(docs)
-    latest = latest_per_key(valid, ["event_id"], ["load_ts"], WEB_VALUES + ["session_id"])
+    latest = latest_rows("web_events", valid)
     kept = latest.withColumn("created_ts", _now(now)).withColumn("updated_ts", _now(now))
     return Conformed("web_event_docs", conform_to(kept, SILVER["web_events"] + WEB_EVENT_EXTRA), rejected, valid, read)
 
@@ -423,3 +418,32 @@ CONFORMERS = {
     "order_status_feed": conform_order_status,
     "product_detail_feed": conform_product_details,
 }
+
+# Per silver table: its business key, what tells the latest row of a key, and the columns that settle ties as text.
+LATEST = {
+    "channels": (["channel_code"], ["load_time", "file_row_number"],
+                 ["channel_code", "channel_name", "channel_type", "source_system", "file_row_number"]),
+    "shipping_methods": (["shipping_method_code"], ["load_time"],
+                         ["shipping_method_code", "shipping_method_name", "shipping_type", "source_system"]),
+    "promotions": (["promo_code"], ["load_time"], ["promo_code", "promo_name", "discount_type", "discount_value",
+                                                   "start_date", "end_date", "is_active", "source_system"]),
+    "products": (["product_id"], ["load_time"], PRODUCT_TEXT + ["unit_cost", "unit_price", "is_active", "source_system"]),
+    "customers": (["customer_id"], ["load_time"], CUSTOMER_VALUES),
+    "orders": (["order_id", "order_line_id"], ["load_time"], ORDER_VALUES),
+    "inventory": (["snapshot_date", "product_id"], ["load_time"], INVENTORY_VALUES),
+    "shipments": (["shipment_id", "product_id"], ["load_time"], SHIPMENT_VALUES),
+    "reviews": (["review_id"], ["load_ts"], REVIEW_VALUES),
+    "web_events": (["event_id"], ["load_ts"], WEB_VALUES + ["session_id"]),
+}
+
+
+def latest_rows(table: str, valid: DataFrame) -> DataFrame:
+    """The latest valid row of each business key of a silver table."""
+    return latest_per_key(valid, *LATEST[table])
+
+
+def valid_rows(feed: str, bronze: DataFrame, now: dt.datetime) -> Conformed:
+    """A feed's landed rows, cleaned and checked; ``valid`` holds all that passed."""
+    if feed == "review_docs":
+        return conform_reviews(bronze, now)[0]
+    return flatten_web_events(bronze, now) if feed == "web_event_docs" else CONFORMERS[feed](bronze, now)

@@ -25,8 +25,10 @@ def tables(spark, odd_dir):
         con.execute(f"CREATE VIEW {feed} AS SELECT * FROM read_parquet('{odd_dir}/{feed}.parquet')")
     for layer, names, prefix in (("gold", GOLD_ORDER, ""), ("silver", [*SILVER_SOURCES, *UPDATE_SOURCES], "silver_")):
         for name in names:
-            path = build.wh.current_path(layer, name).removeprefix("file:")
-            con.execute(f"CREATE VIEW {prefix}{name} AS SELECT * FROM read_parquet('{path}/**/*.parquet')")
+            parts = build.wh.parted(layer, name)
+            folders = [f"{parts.path}/{f}" for some in parts.state()["folders"].values() for f in some] or [build.wh.current_path(layer, name)]
+            files = [f"{f.removeprefix('file:')}/**/*.parquet" for f in folders]
+            con.execute(f"CREATE VIEW {prefix}{name} AS SELECT * FROM read_parquet({files}, hive_partitioning = true)")
     return con
 
 
