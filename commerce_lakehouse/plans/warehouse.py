@@ -49,6 +49,10 @@ GOLD_EXTRAS = {
     "fact_sales": FT.SALES_EXTRA, "fact_shipment": FT.SHIPMENT_EXTRA, "fact_inventory": FT.INVENTORY_EXTRA,
     "fact_customer_review": FT.REVIEW_EXTRA, "fact_web_events": FT.WEB_EXTRA,
 }
+FACT_SOURCES = {
+    "fact_sales": "orders", "fact_shipment": "shipments", "fact_inventory": "inventory",
+    "fact_customer_review": "reviews", "fact_web_events": "web_events",
+}
 FACT_PARTITIONS = {
     "fact_sales": "order_month", "fact_shipment": "shipment_month", "fact_inventory": "snapshot_month",
     "fact_customer_review": "review_month", "fact_web_events": "event_month",
@@ -220,28 +224,28 @@ class WarehouseBuild:
             self._replace_dim(table, D.dim_promotion(self.silver("promotions"), ex(table)))
         elif table == "dim_shipping_method":
             self._replace_dim(table, D.dim_shipping_method(self.silver("shipping_methods"), ex(table)))
-        elif table == "fact_inventory":
-            self._append_fact(table, FT.inventory_rows(self.silver("inventory"), self.gold("dim_product"),
-                                                       ex(table)))
         elif table in FACT_PARTITIONS:
-            self._append_fact(table, self.customer_fact_rows(table, self.gold("dim_customer"), ex(table)))
+            self._append_fact(table, self.fact_rows(table, self.gold("dim_customer"), ex(table)))
         else:
             raise KeyError(f"unknown gold table {table!r}")
 
-    def customer_fact_rows(self, table: str, customers: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-        """Rows that ``existing`` lacks of a fact that refers to customers, looked up in ``customers``."""
+    def fact_rows(self, table: str, customers: DataFrame, existing: DataFrame | FT.Loaded | None = None,
+                  source: DataFrame | None = None) -> DataFrame:
+        """A fact's rows for the silver rows in ``source`` (all by default), with customers looked up in ``customers``.
+
+        Without more detail on what is :class:`~facts.Loaded`, rows that ``existing`` holds are left out.
+        """
+        rows = self.silver(FACT_SOURCES[table]) if source is None else source
         if table == "fact_sales":
-            return FT.sales_rows(self.silver("orders"), customers, self.gold("dim_product"), self.gold("dim_channel"),
+            return FT.sales_rows(rows, customers, self.gold("dim_product"), self.gold("dim_channel"),
                                  self.gold("dim_promotion"), existing)
         if table == "fact_shipment":
-            return FT.shipment_rows(self.silver("shipments"), customers, self.gold("dim_product"),
-                                    self.gold("dim_shipping_method"), existing)
+            return FT.shipment_rows(rows, customers, self.gold("dim_product"), self.gold("dim_shipping_method"), existing)
+        if table == "fact_inventory":
+            return FT.inventory_rows(rows, self.gold("dim_product"), existing)
         if table == "fact_customer_review":
-            return FT.review_rows(self.silver("reviews"), customers, self.gold("dim_sentiment"), self.now, existing,
-                                  models=self.models)
-        if table == "fact_web_events":
-            return FT.web_event_rows(self.silver("web_events"), customers, self.gold("dim_product"), existing)
-        raise KeyError(f"{table!r} is no fact that refers to customers")
+            return FT.review_rows(rows, customers, self.gold("dim_sentiment"), self.now, existing, models=self.models)
+        return FT.web_event_rows(rows, customers, self.gold("dim_product"), existing)
 
     # ------------------------------------------------------------ updates
     def updated(self, table: str) -> DataFrame:
