@@ -21,6 +21,7 @@ from commerce_lakehouse.plans import insights as I
 from commerce_lakehouse.plans import operations as O
 from commerce_lakehouse.plans import reports as R
 from commerce_lakehouse.plans import silver as S
+from commerce_lakehouse.plans.refresh import WarehouseRefresh
 from commerce_lakehouse.plans.sentiment_model import DEFAULT_CUTOFF, train_review_sentiment
 from commerce_lakehouse.plans.warehouse import GOLD_ORDER, JOB_NAMES, WarehouseBuild
 from commerce_lakehouse.schemas import ALL_FEEDS, FLAT_FEEDS, GOLD, SILVER
@@ -126,6 +127,11 @@ def build_warehouse(spark: SparkSession, input_dir: str, now: dt.datetime = DEFA
     return _build(spark, input_dir, now).build_all()
 
 
+def refresh_warehouse(spark: SparkSession, input_dir: str, warehouse: Warehouse, now: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Land files that are new in the feed folders and bring every table up to date; row counts per layer and table."""
+    return WarehouseRefresh(spark, input_dir, warehouse, now).refresh()
+
+
 def build_and_audit(spark: SparkSession, input_dir: str, now: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Build the warehouse, then report what was landed: one row per feed and column."""
     b = _build(spark, input_dir, now)

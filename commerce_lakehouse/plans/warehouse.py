@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,13 @@ GOLD_ORDER = ["dim_date", "dim_sentiment", "dim_country", "dim_state", "dim_geog
               "dim_department", "dim_category", "dim_supplier", "dim_product", "dim_channel", "dim_promotion",
               "dim_shipping_method", "fact_sales", "fact_shipment", "fact_inventory", "fact_customer_review",
               "fact_web_events"]
+# Tables of one stage need only those of earlier stages, so they are built side by side.
+GOLD_STAGES = [
+    ["dim_date", "dim_sentiment", "dim_country", "dim_department", "dim_supplier", "dim_channel", "dim_promotion", "dim_shipping_method"],
+    ["dim_state", "dim_category"], ["dim_geography", "dim_product"], ["dim_customer"],
+    ["fact_sales", "fact_shipment", "fact_inventory", "fact_customer_review", "fact_web_events"],
+]
+SIDE_BY_SIDE = 6
 JOB_NAMES = {"dim_customer": "dim_customer_history"}
 
 REJECTS_LAYOUT = S.REJECTS
@@ -291,15 +299,23 @@ class WarehouseBuild:
             counts, "table_name string, fact_rows bigint, missing_before bigint, repaired bigint, still_missing bigint")
 
     # ------------------------------------------------------------ everything
+    @staticmethod
+    def together(step: Callable, names: Iterable[str]) -> list:
+        """Run a step for each name, several at once: most are too small to keep a cluster busy."""
+        with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+            return list(pool.map(step, names))
+
+    def load_all(self) -> None:
+        """Conform and model what was landed."""
+        self.together(self.silver, SILVER_SOURCES)
+        for stage in GOLD_STAGES:
+            self.together(self.gold, stage)
+
     def build_all(self, register: bool = True) -> DataFrame:
         """Land, conform and model every feed; one row per gold table with its row count."""
         self.create_namespaces()
-        for feed in ALL_FEEDS:
-            self.land(feed)
-        for table in SILVER_SOURCES:
-            self.silver(table)
-        for table in GOLD_ORDER:
-            self.gold(table)
+        self.together(self.land, ALL_FEEDS)
+        self.load_all()
         if register:
             self.register_catalog()
         counts = None

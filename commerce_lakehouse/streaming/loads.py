@@ -2,25 +2,26 @@
 
 Each stream reads arriving feed files and hands every micro-batch to
 ``foreachBatch``. ``foreachBatch`` runs a batch at least once, so every
-handler is idempotent: merges compare values before changing anything, and
-fact loads anti-join on the business key before appending. Empty batches do
-no work. The only streaming state is the file offsets in the checkpoint; no
+handler is idempotent: merged tables note the last batch they hold, fact loads
+anti-join on the business key before appending, and a batch's rejects have a
+place of their own. Empty batches do no work. The only streaming state is the file offsets in the checkpoint; no
 watermark is set, so a late row is never dropped.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from commerce_lakehouse.operators.dedup import latest_per_key
-from commerce_lakehouse.operators.merge import upsert
+from commerce_lakehouse.operators.merge import merge_into_buckets
 from commerce_lakehouse.plans import facts as FT
 from commerce_lakehouse.plans import silver as S
-from commerce_lakehouse.schemas import ALL_FEEDS, GOLD, SILVER, ddl
+from commerce_lakehouse.schemas import ALL_FEEDS, GOLD, SILVER, conform_to, ddl
 from commerce_lakehouse.sources.landing import land_documents
 from commerce_lakehouse.sources.storage import Warehouse
 
@@ -40,6 +41,11 @@ def _run_time() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
+def _tag(checkpoint: str, batch_id: int) -> str:
+    """Names a stream's micro-batch, so that what it writes aside is written once however often it runs."""
+    return f"{hashlib.sha1(checkpoint.encode('utf-8')).hexdigest()[:10]}-{batch_id}"
+
+
 def _first_arrival(rows: DataFrame, key: str, time_col: str, tie_columns: list[str]) -> DataFrame:
     """Per key, the copy that landed first (ties: values sorting last)."""
     return latest_per_key(rows, [key], [-F.unix_micros(F.col(time_col).cast("timestamp"))], tie_columns)
@@ -50,23 +56,23 @@ def stream_silver_changes(spark: SparkSession, source_dir: str, warehouse: Wareh
                           table: str = "customers_stream", files_per_batch: int = 1) -> StreamingQuery:
     """Merge each micro-batch of arriving customer rows into a silver table.
 
-    A batch is conformed (cleaned, latest row per customer) and merged with
-    :func:`upsert` into a new table version. The load time of each customer's row
-    is kept beside it, so a row that arrives late never replaces a newer one.
+    A batch is conformed (cleaned, latest row per customer) and merged into the
+    hash buckets that its customers fall into; other buckets are neither read nor
+    written. A row that arrives late never replaces a newer one, and the table
+    notes the last batch it holds, so a repeated one does nothing.
     """
+    target = warehouse.parted("silver", table)
     layout = SILVER["customers"] + [("load_time", "timestamp_ntz")]
-    values = [c for c in S.CUSTOMER_VALUES if c != "customer_id"]
+    key, order, ties = S.LATEST["customers"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        if batch.isEmpty() or target.note("batches", {}).get(checkpoint, -1) >= batch_id:
             return
-        run_time = _run_time()
-        arrived = S.clean_customers(batch)[0].select(*S.CUSTOMER_VALUES, "load_time")
-        current = warehouse.read("silver", table, layout)
-        known = current.join(arrived.select("customer_id"), "customer_id", "left_semi").select(*arrived.columns)
-        changes = latest_per_key(arrived.unionByName(known), ["customer_id"], ["load_time"], S.CUSTOMER_VALUES)
-        merged = upsert(current, changes, ["customer_id"], values, run_time, carried=("load_time",))
-        warehouse.replace("silver", table, merged, layout)
+        now = F.lit(_run_time())
+        valid, rejected = S.clean_customers(batch)
+        warehouse.deliver("rejects", table, _tag(checkpoint, batch_id), rejected, S.REJECTS)
+        rows = S.latest_rows("customers", valid).withColumns({"created_timestamp": now, "updated_timestamp": now})
+        merge_into_buckets(target, conform_to(rows, layout), key, order, ties, {"batches": target.note("batches", {}) | {checkpoint: batch_id}})
 
     return (_arrivals(spark, source_dir, "customer_feed", files_per_batch).writeStream
             .foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -88,9 +94,9 @@ def stream_web_events_to_gold(spark: SparkSession, source_dir: str, warehouse: W
             return
         run_time = _run_time()
         docs, rejected = land_documents(batch, run_time)
-        warehouse.append("rejects", f"{table}_documents", rejected, S.REJECTS)
+        warehouse.deliver("rejects", f"{table}_documents", _tag(checkpoint, batch_id), rejected, S.REJECTS)
         events, bad_events, _ = S.extract_web_events(docs)
-        warehouse.append("rejects", f"{table}_events", bad_events, S.REJECTS)
+        warehouse.deliver("rejects", f"{table}_events", _tag(checkpoint, batch_id), bad_events, S.REJECTS)
         first = _first_arrival(events, "event_id", "load_ts", S.WEB_VALUES)
         stamped = first.withColumn("created_ts", F.lit(run_time)).withColumn("updated_ts", F.lit(run_time))
         existing = warehouse.read("gold", table, layout) if warehouse.exists("gold", table) else None
@@ -117,7 +123,7 @@ def stream_review_enrichment(spark: SparkSession, source_dir: str, warehouse: Wa
             return
         run_time = _run_time()
         docs, rejected = land_documents(batch, run_time)
-        warehouse.append("rejects", f"{table}_documents", rejected, S.REJECTS)
+        warehouse.deliver("rejects", f"{table}_documents", _tag(checkpoint, batch_id), rejected, S.REJECTS)
         extracted, _ = S.extract_reviews(docs)
         stamped = extracted.withColumn("created_timestamp", F.lit(run_time)).withColumn(
             "updated_timestamp", F.lit(run_time))
