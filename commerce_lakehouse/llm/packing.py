@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -45,6 +46,25 @@ def encoding(ranks_file: str):
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
+#: The split pattern can't backtrack through runs of blanks that are far longer than this.
+LONG_RUN = 100_000
+BLANK = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+
+
+def token_ids(text: str, ranks_file: str) -> np.ndarray:
+    """The text's ids. Very long runs of blanks are taken out of it first and encoded as the piece that the pattern makes of them.
+
+    That piece leaves out the run's last blank, which may belong to the next word, unless the text ends there or an added token follows.
+    """
+    encoder, found, start = encoding(ranks_file), [], 0
+    for run in re.finditer(f"{BLANK}{{{LONG_RUN},}}", text) if len(text) >= LONG_RUN else ():
+        alone = run.end() == len(text) or text.startswith(tuple(encoder.special_tokens_set), run.end())
+        stop = run.end() if alone else run.end() - 1
+        found += [encoder.encode_to_numpy(text[start : run.start()], allowed_special="all"), encoder._encode_single_piece(text[run.start() : stop])]
+        start = stop
+    return np.concatenate([*found, encoder.encode_to_numpy(text[start:], allowed_special="all")])
+
+
 def token_pieces(documents: DataFrame, size: int, ranks_file: str) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32``: each document's ids and an end id, cut where longer than ``size``.
 
@@ -53,11 +73,10 @@ def token_pieces(documents: DataFrame, size: int, ranks_file: str) -> DataFrame:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks_file).encode_to_numpy
         for batch in small_batches(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = np.append(encode(text.as_py() or "", allowed_special="all"), END).astype("<u4")
+                ids = np.append(token_ids(text.as_py() or "", ranks_file), END).astype("<u4")
                 stops = range((len(ids) - 1) % size + 1, len(ids) + 1, size)
                 start = 0
                 for piece, stop in enumerate(stops):

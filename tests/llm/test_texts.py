@@ -96,7 +96,6 @@ def test_pieces_hold_the_tokenizers_ids_and_fill_sequences(spark, texts):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = [t if t is None or len(t) < 10**6 else t[:5000] for t in texts]
     ids = [tokenizer.encode(t or "", add_special_tokens=False).ids + [0] for t in texts]
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in pack(frame(spark, texts)).collect():
@@ -117,6 +116,29 @@ def test_pieces_hold_the_tokenizers_ids_and_fill_sequences(spark, texts):
     assert len(sequences) <= 1.01 * sum(map(len, ids)) / 2048 + 1
 
 
+@pytest.mark.parametrize(("blanks", "ids"), [(" " * 3_000_000, [220] * 2_999_999), ("\n" * 3_000_000, [628] * 1_499_999 + [198]), (" \t" * 1_000_000, [220, 197] * 999_999 + [220])])
+def test_very_long_runs_of_blanks_are_encoded(spark, blanks, ids):
+    word = {" ": [1573], "\n": [198, 4775], "\t": [197, 4775]}[blanks[-1]]  # "word", with the blank where the vocabulary has both as one
+    end = {" ": [220], "\n": [628], "\t": [197]}[blanks[-1]]
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    assert packing.token_ids(f"word{blanks}word", ranks).tolist() == [4775, *ids, *word]
+    whole = [*ids[:-1], *end] if blanks[-1] == "\n" else [*ids, *end]
+    assert packing.token_ids(blanks, ranks).tolist() == whole
+    assert packing.token_ids(f"{blanks}<|endoftext|>", ranks).tolist() == [*whole, 50256]
+    expected = [*([4775, *ids, *word]), 0]
+    found = sorted(pack(frame(spark, [f"word{blanks}word"])).collect(), key=lambda r: r.start)
+    assert [r.ids_crc32 for r in found] == [zlib.crc32(np.array(expected[r.start : r.start + r.length], "<u4").tobytes()) for r in found]
+
+
+def test_short_runs_of_blanks_are_encoded_alike(monkeypatch):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    draw = np.random.default_rng(4)
+    texts = ["".join(draw.choice(["a", " ", "\n", "\t", "\u3000", "\x1c", "!", "<|endoftext|>", "漢"], 40, p=[0.1, 0.4, 0.2, 0.1, 0.05, 0.05, 0.04, 0.03, 0.03])) for _ in range(500)]
+    expected = [packing.encoding(ranks).encode(t, allowed_special="all") for t in texts]
+    monkeypatch.setattr(packing, "LONG_RUN", 3)
+    assert [packing.token_ids(t, ranks).tolist() for t in texts] == expected
+
+
 def test_plan_uses_every_piece_once():
     draw = np.random.default_rng(2)
     for n in (0, 1, 50, 20_000):
