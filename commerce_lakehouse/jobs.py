@@ -23,10 +23,11 @@ from commerce_lakehouse.plans import reports as R
 from commerce_lakehouse.plans import silver as S
 from commerce_lakehouse.plans.refresh import WarehouseRefresh
 from commerce_lakehouse.plans.sentiment_model import DEFAULT_CUTOFF, train_review_sentiment
+from commerce_lakehouse.plans.updates import sales_corrections
 from commerce_lakehouse.plans.warehouse import GOLD_ORDER, JOB_NAMES, WarehouseBuild
 from commerce_lakehouse.schemas import ALL_FEEDS, FLAT_FEEDS, GOLD, SILVER
 from commerce_lakehouse.session import DEFAULT_RUN_TIME
-from commerce_lakehouse.sources.feeds import read_feed
+from commerce_lakehouse.sources.feeds import delivered_records, read_feed
 from commerce_lakehouse.sources.landing import landed_values, landing_summary
 from commerce_lakehouse.sources.storage import Warehouse
 
@@ -132,6 +133,20 @@ def refresh_warehouse(spark: SparkSession, input_dir: str, warehouse: Warehouse,
     return WarehouseRefresh(spark, input_dir, warehouse, now).refresh()
 
 
+def restate_corrected_sales(spark: SparkSession, input_dir: str, now: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Load sales with their latest values and keep a log of every value that a later month's feed corrected."""
+    b = _build(spark, input_dir, now)
+    b.gold("fact_sales")
+    valid = S.valid_rows("order_feed", b.land("order_feed"), now).valid
+    return b.wh.replace("ops", "sales_corrections", sales_corrections(valid))
+
+
+def trace_rejected_orders(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every order record of the delivered files that fails validation, with its file, its number there and the columns at fault."""
+    records = delivered_records(spark, input_dir, "order_feed")
+    return S.failed_order_columns(records, ["file_name", "file_row_number", "order_id", "order_line_id"])
+
+
 def build_and_audit(spark: SparkSession, input_dir: str, now: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Build the warehouse, then report what was landed: one row per feed and column."""
     b = _build(spark, input_dir, now)

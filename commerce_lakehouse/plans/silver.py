@@ -172,16 +172,29 @@ ORDER_VALUES = ["order_id", "order_line_id", "order_date", "customer_id", "produ
                 "net_amount", "payment_status", "source_system"]
 
 
-def conform_orders(bronze: DataFrame, now: dt.datetime) -> Conformed:
-    """Order lines: validated and deduplicated, values kept as trimmed text."""
-    src = _with_raw(bronze)
+def _order_columns() -> list[Column]:
     upper = {"channel_code", "promo_code", "payment_status"}
-    cleaned = src.select(*[(clean_code(c) if c in upper else clean_text(c)).alias(c) for c in ORDER_VALUES],
-                         F.col("load_time"), F.col("_raw"))
+    return [(clean_code(c) if c in upper else clean_text(c)).alias(c) for c in ORDER_VALUES]
+
+
+def _order_checks() -> list[tuple[str, Column]]:
     checks = [("missing order_id", F.col("order_id").isNull()),
               ("missing order_line_id", F.col("order_line_id").isNull()),
               ("invalid order_date", ~F.coalesce(is_valid_date("order_date"), F.lit(False)))]
-    checks += _decimal_check(ORDER_AMOUNTS)
+    return checks + _decimal_check(ORDER_AMOUNTS)
+
+
+def failed_order_columns(records: DataFrame, names: list[str]) -> DataFrame:
+    """Order records that fail validation: the columns in ``names`` as given, and ``failed_columns``, in table order."""
+    cleaned = records.select(F.struct(*names).alias("_given"), *_order_columns())
+    failed = F.array_compact(F.array(*[F.when(bad, reason.split()[-1]) for reason, bad in _order_checks()]))
+    return cleaned.select("_given.*", F.array_join(failed, ", ").alias("failed_columns")).where("failed_columns != ''")
+
+
+def conform_orders(bronze: DataFrame, now: dt.datetime) -> Conformed:
+    """Order lines: validated and deduplicated, values kept as trimmed text."""
+    cleaned = _with_raw(bronze).select(*_order_columns(), F.col("load_time"), F.col("_raw"))
+    checks = _order_checks()
     valid, rejected = _split("order_feed", bronze, cleaned, checks)
     latest = latest_rows("orders", valid)
     kept = latest.withColumn("created_timestamp", _now(now)).withColumn("updated_timestamp", _now(now))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from commerce_lakehouse.plans.silver import PRODUCT_DETAILS
+from commerce_lakehouse.functions.cleaning import to_date_strict, to_decimal
+from commerce_lakehouse.operators.dedup import latest_per_key
+from commerce_lakehouse.plans.silver import LATEST, PRODUCT_DETAILS
 
 # Facts that refer to customers: the silver table that names a row's customer, and the key they share.
 CUSTOMER_FACTS = {
@@ -41,3 +43,28 @@ def fill_customer_keys(fact: DataFrame, found: DataFrame, key: list[str]) -> Dat
     """The fact with the keys of ``found``; rows that have a key keep it and take no part in the join."""
     lacking = fact.where(F.col("customer_key").isNull()).drop("customer_key").join(found, key, "left")
     return fact.where(F.col("customer_key").isNotNull()).unionByName(lacking)
+
+
+#: Values of a sales line that may be corrected, each as the fact has it, and as text.
+_DATE, _AMOUNTS = "order_date", ["quantity", "unit_price", "gross_amount", "discount_amount", "tax_amount", "net_amount"]
+CORRECTED = [_DATE, "customer_id", "product_id", "channel_code", "promo_code", *_AMOUNTS, "payment_status"]
+
+
+def sales_corrections(valid: DataFrame) -> DataFrame:
+    """Every value that a later monthly batch changed on an order line loaded before.
+
+    ``valid`` holds all valid order rows with their load time. A batch is a month of load
+    times, and its latest row of a line takes effect. So instead of one load per month,
+    each line's batches are compared with the one before, all at once; repeats of a row
+    within a month are collapsed before the shuffle.
+    """
+    key, order, ties = LATEST["orders"]
+    monthly = latest_per_key(valid.withColumn("batch_month", F.trunc("load_time", "month")), [*key, "batch_month"], order, ties)
+    typed = {_DATE: to_date_strict(_DATE).cast("string")} | {c: to_decimal(c, 18, 2).cast("string") for c in _AMOUNTS}
+    batches = Window.partitionBy(*key).orderBy("batch_month")
+    changes = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.lag(typed.get(c, F.col(c))).over(batches).alias("old_value"), typed.get(c, F.col(c)).alias("new_value"))
+        for c in CORRECTED])
+    rows = monthly.select("batch_month", "order_id", F.col("order_line_id").alias("order_line_nk"), F.row_number().over(batches).alias("_nth"), changes.alias("_all"))
+    rows = rows.withColumn("c", F.explode("_all"))
+    return rows.where((F.col("_nth") > 1) & ~F.col("c.old_value").eqNullSafe(F.col("c.new_value"))).select("batch_month", "order_id", "order_line_nk", "c.*")

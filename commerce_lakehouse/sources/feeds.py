@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commerce_lakehouse.schemas import DOCUMENT_FEEDS, FEED_LAYOUTS, conform_to, ddl
+from commerce_lakehouse.sources.files import with_file_row_number
 from commerce_lakehouse.sources.storage import FileSystem
 
 #: How flat feeds are delivered as CSV. A quoted empty text differs from a missing value, and texts may span lines.
@@ -30,6 +31,12 @@ def _delivered(spark: SparkSession, path: str, feed: str, files: list[str] | Non
     return reader.options(**CSV).csv(files or path) if path.endswith(".csv") else reader.options(**JSON_LINES).json(files or path)
 
 
+def delivered_records(spark: SparkSession, input_dir: str, feed: str) -> DataFrame:
+    """Every record of a feed's CSV or JSON-lines files with ``file_name`` and ``file_row_number``, malformed ones too."""
+    records = _delivered(spark, feed_path(spark, input_dir, feed), feed, None)
+    return with_file_row_number(records).drop(MALFORMED)
+
+
 def read_feed(spark: SparkSession, input_dir: str, feed: str, files: list[str] | None = None) -> DataFrame:
     """Read one feed, or some of its files, with its declared columns and types (never inferred), without malformed records."""
     if feed not in FEED_LAYOUTS:

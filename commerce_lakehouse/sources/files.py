@@ -14,22 +14,28 @@ from pyspark.sql import functions as F
 
 from commerce_lakehouse.plans.silver import parse_documents
 from commerce_lakehouse.schemas import DOCUMENT_FEEDS, FLAT_FEEDS, TS, conform_to
+from commerce_lakehouse.session import ensure_checkpoint_dir
 
 CORRUPT = "_corrupt_record"
 
 
-def with_file_row_number(df: DataFrame, column: str = "file_row_number") -> DataFrame:
-    """Number each record from 1 within its source file, in file order.
+def with_file_row_number(df: DataFrame) -> DataFrame:
+    """Add ``file_name`` and ``file_row_number``: each record's number within its source file, from 1, in file order.
 
-    The order is the split's start offset in the file, then the scan position
-    inside the split, so the numbering holds when one file is read as several
-    splits. Each file is numbered in its own window partition.
+    Apply it to the files as read, before any filter. Each record's place in its
+    split is stored with it; the sizes of the splits before then give its number,
+    so a large file is numbered by as many tasks as read it.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     scanned = df.select("*", F.col("_metadata.file_path").alias("_file"),
                         F.col("_metadata.file_block_start").alias("_block"),
-                        F.monotonically_increasing_id().alias("_scan"))
-    w = Window.partitionBy("_file").orderBy("_block", "_scan")
-    return scanned.withColumn(column, F.row_number().over(w).cast("bigint")).drop("_file", "_block", "_scan")
+                        F.monotonically_increasing_id().alias("_scan")).checkpoint()
+    splits = scanned.groupBy("_file", "_block").agg(F.min("_scan").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("_file", "_block", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_start"))
+    numbered = scanned.join(starts, ["_file", "_block"]).withColumns({
+        "file_name": F.element_at(F.split("_file", "/"), -1), "file_row_number": F.col("_scan") + F.col("_start")})
+    return numbered.drop("_file", "_block", "_scan", "_start")
 
 
 def ingest_flat(spark: SparkSession, path: str, feed: str, source_system: str,
