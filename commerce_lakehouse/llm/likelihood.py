@@ -55,12 +55,15 @@ class SliceText:
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Whole numbers below 2^32, all their lowest bytes first, which compresses well."""
-    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Whole numbers in four bytes each, or eight where one needs them; all lowest bytes come first, which compresses well."""
+    width = 4 if numbers.max(initial=0) < 1 << 32 else 8
+    return bytes([width]) + numbers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
 
 
 def _unpacked(content: pa.Scalar) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(content.as_buffer(), np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    data = np.frombuffer(content.as_buffer(), np.uint8)
+    width = int(data[0])
+    return np.ascontiguousarray(data[1:].reshape(width, -1).T).view(f"<u{width}").ravel()
 
 
 def score_documents(documents: DataFrame) -> DataFrame:

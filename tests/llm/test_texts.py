@@ -10,9 +10,10 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from commerce_lakehouse.llm import decontamination, jobs, packing
+from commerce_lakehouse.llm import decontamination, jobs, likelihood, packing
 from commerce_lakehouse.llm.chat import ChatTemplate, conversation_digests, format_conversations
 from commerce_lakehouse.llm.decontamination import decontaminate
 from commerce_lakehouse.llm.language import fit_languages, identify_languages
@@ -244,3 +245,9 @@ def test_rank_file_splits_as_the_tokenizer_does(spark):
     assert [encoding.encode(t, allowed_special="all") for t in quoting] == ids and ids[0] == [50256]
     found = {r.doc_id: (r.length, r.ids_crc32) for r in pack(frame(spark, quoting)).collect()}
     assert found == {i: (len(own) + 1, zlib.crc32(np.array([*own, 0], "<u4").tobytes())) for i, own in enumerate(ids)}
+
+
+def test_counts_of_any_size_are_kept():
+    for numbers in ([], [0, 5, 2**32 - 1], [7, 2**32, 2**52 + 1]):
+        packed = pa.scalar(likelihood._packed(np.array(numbers, np.float64)), pa.binary())
+        assert likelihood._unpacked(packed).tolist() == numbers
