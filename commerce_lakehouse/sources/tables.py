@@ -49,17 +49,20 @@ def point_parts(spark: SparkSession, database: str, name: str, table: PartedTabl
             state["schema"]["fields"], [f.dataType.simpleString() for f in table.read().schema], strict=True))
         spark.sql(f"CREATE TABLE {full} ({columns}, commit string) USING parquet "
                   f"PARTITIONED BY (commit, `{state['part']}`) LOCATION '{table.path}'")
+    else:
+        spark.sql(f"ALTER TABLE {full} SET LOCATION '{table.path}'")
     shown = {r[0] for r in spark.sql(f"SHOW PARTITIONS {full}").collect()}
     current = {f for folders in state["folders"].values() for f in folders}
 
-    def specs(folders: set[str]) -> list[str]:
-        pairs = [[step.split("=", 1) for step in f.split("/")] for f in sorted(folders)]
-        return ["PARTITION (" + ", ".join(f"`{c}`=" + ("null" if v == "__HIVE_DEFAULT_PARTITION__" else f"'{v}'") for c, v in p) + ")" for p in pairs]
+    def spec(folder: str) -> str:
+        steps = [step.split("=", 1) for step in folder.split("/")]
+        return "PARTITION (" + ", ".join(f"`{c}`=" + ("null" if v == "__HIVE_DEFAULT_PARTITION__" else f"'{v}'") for c, v in steps) + ")"
 
     if shown - current:
-        spark.sql(f"ALTER TABLE {full} DROP {', '.join(specs(shown - current))}")
+        spark.sql(f"ALTER TABLE {full} DROP {', '.join(map(spec, sorted(shown - current)))}")
     if current - shown:
-        spark.sql(f"ALTER TABLE {full} ADD {' '.join(specs(current - shown))}")
+        spark.sql(f"ALTER TABLE {full} ADD {' '.join(f"{spec(f)} LOCATION '{table.path}/{f}'" for f in sorted(current - shown))}")
+    spark.catalog.refreshTable(f"{database}.{name}")
 
 
 def add_columns(spark: SparkSession, table: str, columns: list[tuple[str, str]]) -> list[str]:

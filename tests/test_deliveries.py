@@ -10,6 +10,7 @@ import pytest
 from commerce_lakehouse.plans.warehouse import WarehouseBuild
 from commerce_lakehouse.schemas import FEED_LAYOUTS, ddl
 from commerce_lakehouse.sources.storage import Warehouse
+from commerce_lakehouse.sources.tables import create_namespace, point_parts
 
 NOW = dt.datetime(2026, 6, 1)
 
@@ -81,3 +82,15 @@ def test_one_part_is_replaced_without_the_others(spark, tmp_path):
 def test_feeds_missing_altogether_are_empty(spark, tmp_path):
     (tmp_path / "in" / "promo_feed.csv").mkdir(parents=True)
     assert landed(spark, tmp_path, "promo_feed").columns == spark.createDataFrame([], ddl(FEED_LAYOUTS["promo_feed"])).columns
+
+
+def test_a_table_in_parts_is_read_by_name_at_its_newest_state(spark, tmp_path):
+    create_namespace(spark, "parts_by_name")
+    rows = spark.createDataFrame([(1, 202301), (2, 202302), (3, None)], "n long, month long")
+    for place, new in (("one", 9), ("two", 8)):  # the second warehouse takes over the name
+        wh = Warehouse(spark, f"{tmp_path}/{place}")
+        wh.replace("gold", "t", rows, part="month")
+        point_parts(spark, "parts_by_name", "t", wh.parted("gold", "t"))
+        wh.parted("gold", "t").commit(spark.createDataFrame([(new, 202301)], rows.schema), "month", replaced=[202301])
+        point_parts(spark, "parts_by_name", "t", wh.parted("gold", "t"))
+        assert sorted(r.n for r in spark.table("parts_by_name.t").collect()) == [2, 3, new]
