@@ -293,7 +293,9 @@ class WarehouseBuild:
             rows, missing = fact.agg(F.count(F.lit(1)), F.count_if(F.col("customer_key").isNull())).first()
             repaired = found.count() if missing else 0
             if repaired:
-                wh.replace("gold", table, U.fill_customer_keys(fact, found, key), self._layout(table), FACT_PARTITIONS[table])
+                month, parts = FACT_PARTITIONS[table], wh.parted("gold", table)
+                months = [r[0] for r in fact.join(found, key, "left_semi").select(month).distinct().collect()]
+                parts.commit(U.fill_customer_keys(parts.read(months), found, key).select(*fact.columns), month, months)
             counts.append((table, rows, missing, repaired, missing - repaired))
         return self.spark.createDataFrame(
             counts, "table_name string, fact_rows bigint, missing_before bigint, repaired bigint, still_missing bigint")
