@@ -18,13 +18,18 @@ from pyspark.sql import functions as F
 from commerce_lakehouse.llm.tables import sorted_groups, written
 from commerce_lakehouse.llm.words import Words, mix, runs, small_batches
 
-#: Words in a seed, and consecutive seeds of which one is chosen: any 17 equal words share a seed.
+#: Words in a seed, and consecutive seeds of which one is chosen: any 13 equal words share a seed.
 SEED_WORDS = 6
-WINDOW = 12
+WINDOW = 8
 #: Cost of a gap for each skipped word, against one for each matched word.
 GAP_COST = 0.1
 #: Words that an alignment may skip on each side before it finds equal words again.
 EDIT = 12
+#: A seed that stood up to so many words before is left out.
+REPEAT = 50
+#: Chains of one document that are cut from its text at once, and words in a batch of cut texts.
+CHAINS_AT_ONCE = 500
+_CUT_WORDS = 2_000_000
 _NEVER = np.uint64(2**64 - 1)
 
 
@@ -38,48 +43,56 @@ def repeated_passages(documents: DataFrame, fewest: int = 50, alike: float = 0.8
 
     All holders of a seed are matched with the smallest ``doc_id`` among them, not
     with each other, so a passage in n documents gives n - 1 pairs however common it is.
-    The holders of each run of ``fewest`` words are matched in the same way, so that they
-    meet where parts of the run also stand in other documents.
+    Where that document holds less of a passage than others share, the holders of each
+    run of ``fewest`` words are matched in the same way, so every passage that is equal word
+    for word is found. One with edits needs a seed, six equal words in a row: with every
+    tenth word changed, over nine in ten are found; with every sixth, hardly any.
+    A phrase repeated without a break is matched from its beginning only.
     """
     docs = documents.filter("doc_id IS NOT NULL").select("doc_id", "text")
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            words = Words(batch.column("text"))
-            hashes, rows, places = _seeds(words)
-            ids = batch.column("doc_id").take(pa.array(rows))
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), ids, pa.array(places.astype(np.int32))], names=["seed", "doc_id", "at"])
-
-    found = written(docs.mapInArrow(seeds, "seed long, doc_id long, at int"))
-    held = written(_with_first(found, "seed"))
+            yield _keys(batch, "seed", *_seeds(Words(batch.column("text"))))
 
     def whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            hashes, rows, places = _shared_runs(Words(batch.column("text")), batch.column("places"), fewest)
-            ids = batch.column("doc_id").take(pa.array(rows))
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), ids, pa.array(places.astype(np.int32))], names=["run", "doc_id", "at"])
-
-    places = held.groupBy("doc_id").agg(F.collect_list("at").alias("places"))
-    long_runs = written(docs.join(places.hint("merge"), "doc_id").mapInArrow(whole_runs, "run long, doc_id long, at int"))
-    matches = held.withColumn("n", F.lit(SEED_WORDS)).drop("seed").unionByName(
-        _with_first(long_runs, "run").withColumn("n", F.lit(fewest)).drop("run")
-    ).filter("doc_id > first.doc_id").select(
-        F.xxhash64("doc_id", "first.doc_id").alias("pair"), "doc_id", "at", "n",
+            yield _keys(batch, "run", *_open_runs(Words(batch.column("text")), batch.column("places"), batch.column("known"), fewest))
+
+    held = written(_with_first(written(docs.mapInArrow(seeds, "seed long, doc_id long, at int")), "seed"))
+    near = written(_passages_of(docs, held, SEED_WORDS, fewest, alike))
+    # A document matched by its own seeds keeps every equal part. One that others are matched with may have
+    # very many, so of those that begin within the same few words it keeps the one that reaches furthest.
+    own = F.col("doc_id") > F.col("other_id")
+    known = (
+        near.select("doc_id", own.alias("own"), F.explode("equal_parts").alias("part"))
+        .groupBy("doc_id", "own", F.when(F.col("own"), F.col("part.start")).otherwise(F.expr(f"part.start div {fewest}")).alias("place"))
+        .agg(F.max(F.struct("part.stop", "part.start")).alias("part"))
+        .groupBy("doc_id").agg(F.collect_list("part").alias("known"))
+    )
+    places = held.groupBy("doc_id").agg(F.collect_list("at").alias("places")).join(known.hint("merge"), "doc_id", "left")
+    runs_left = written(docs.join(places.hint("merge"), "doc_id").mapInArrow(whole_runs, "run long, doc_id long, at int"))
+    more = _passages_of(docs, _with_first(runs_left, "run"), fewest, fewest, alike)
+    return near.unionByName(more).select(*_COLUMNS)
+
+
+def _passages_of(docs: DataFrame, matches: DataFrame, length: int, fewest: int, alike: float) -> DataFrame:
+    """The passages around matches of ``length`` words, from both sides, with their ``equal_parts`` of ``fewest`` words or more."""
+    matches = matches.filter("doc_id > first.doc_id").select(
+        F.xxhash64("doc_id", "first.doc_id").alias("pair"), "doc_id", "at",
         F.col("first.doc_id").alias("other_id"), F.col("first.at").alias("other_at"),
     )
+    # A long match counts as seeds from its beginning to its end.
+    steps = np.array([*range(0, length - SEED_WORDS, WINDOW), length - SEED_WORDS])
 
     def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, "pair"):
-            at, other, n = (group[c].to_numpy().astype(np.int64) for c in ("at", "other_at", "n"))
-            # A long run counts as seeds from its beginning to its end.
-            steps = [(n >= k + SEED_WORDS, k) for k in (*range(0, fewest - SEED_WORDS, WINDOW), fewest - SEED_WORDS)]
-            at, other = (np.concatenate([x[some] + k for some, k in steps]) for x in (at, other))
-            chains = {c: seeds for c, seeds in collinear_chains(at, other).items() if c[1] - c[0] >= fewest // 3}
-            if chains:
-                one, two = group["doc_id"][0].as_py(), group["other_id"][0].as_py()
-                columns = np.array([(one, two, *c) for c in chains], np.int64).T
-                places = [pa.array([seeds[k] for seeds in chains.values()], pa.list_(pa.int64())) for k in (0, 1)]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns.copy()), *places], names=["doc_id", "other_id", "a", "b", "c", "d", "at", "other_at"])
+            at, other = ((group[c].to_numpy().astype(np.int64)[:, None] + steps).ravel() for c in ("at", "other_at"))
+            chains = collinear_chains(at, other)
+            one, two = group["doc_id"][0].as_py(), group["other_id"][0].as_py()
+            columns = np.array([(one, two, *c) for c in chains], np.int64).T
+            places = [pa.array([seeds[k] for seeds in chains.values()], pa.list_(pa.int64())) for k in (0, 1)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns.copy()), *places], names=["doc_id", "other_id", "a", "b", "c", "d", "at", "other_at"])
 
     chains = written(
         matches.repartition("pair").sortWithinPartitions("pair", "at", "other_at")
@@ -90,31 +103,44 @@ def repeated_passages(documents: DataFrame, fewest: int = 50, alike: float = 0.8
         F.struct(F.lit(0).alias("side"), F.col("doc_id").alias("doc_id"), F.col("a").alias("start"), F.col("b").alias("stop"), F.col("at").alias("seeds")),
         F.struct(F.lit(1).alias("side"), F.col("other_id").alias("doc_id"), F.col("c").alias("start"), F.col("d").alias("stop"), F.col("other_at").alias("seeds")),
     )).alias("s")).select("chain", "s.*")
+    # A text is sent once for up to about 500 chains, so that neither many chains nor a long text fill a task.
+    crowded = sides.groupBy("doc_id").agg(F.ceil(F.count("*") / CHAINS_AT_ONCE).alias("shares")).filter("shares > 1")
+    share = F.pmod("chain", F.coalesce("shares", F.lit(1))).alias("share")
+    sides = sides.join(crowded, "doc_id", "left").groupBy("doc_id", share).agg(
+        F.collect_list(F.struct("chain", "side", "start", "stop", "seeds")).alias("sides")
+    )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            text = batch.column("text")  # a document's sides follow each other, so its words are found once
-            new = np.r_[True, pc.fill_null(pc.not_equal(text[1:], text[:-1]), True).to_numpy(zero_copy_only=False)]
-            words, row = Words(text.filter(pa.array(new))), np.cumsum(new) - 1
-            first, sizes = words.first[:-1][row], np.diff(words.first)[row]
-            start, stop = batch.column("start").to_numpy(), batch.column("stop").to_numpy()
-            low, high = np.maximum(0, start - 2 * WINDOW - SEED_WORDS), np.minimum(sizes, stop + 2 * WINDOW + SEED_WORDS)
-            parts = [words.hashes[f + a : f + b].astype("<u4").tobytes() for f, a, b in zip(first, low, high, strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("chain", "side", "doc_id", "seeds")), pa.array(low), pa.array(parts, pa.binary())],
-                names=["chain", "side", "doc_id", "seeds", "low", "words"],
-            )
+            words = Words(batch.column("text"))
+            row, parts = batch.column("sides").value_parent_indices(), batch.column("sides").flatten()
+            ids = batch.column("doc_id").take(row)
+            chain, side, start, stop, seeds = parts.flatten()
+            first, sizes = words.first[:-1][row.to_numpy()], np.diff(words.first)[row.to_numpy()]
+            low = np.maximum(0, start.to_numpy() - fewest)
+            high = np.minimum(sizes, stop.to_numpy() + fewest)
+            ends = np.flatnonzero(np.diff(np.cumsum(high - low) // _CUT_WORDS)) + 1
+            for i, j in zip([0, *ends], [*ends, len(row)], strict=True):
+                cuts = [words.hashes[f + a : f + b].astype("<u4").tobytes() for f, a, b in zip(first[i:j], low[i:j], high[i:j], strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [*(c.slice(i, j - i) for c in (chain, side, ids, seeds)), pa.array(low[i:j]), pa.array(cuts, pa.binary())],
+                    names=["chain", "side", "doc_id", "seeds", "low", "words"],
+                )
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for group in sorted_groups(batches, "chain"):
             one, two = group.to_pylist()
             a, b = (np.frombuffer(x["words"], "<u4") for x in (one, two))
-            for passage in align(a, b, [(i - one["low"], j - two["low"]) for i, j in zip(one["seeds"], two["seeds"], strict=True)]):
-                start, other, n, n_other, equal = passage
-                if min(n, n_other) >= fewest and equal >= alike * max(n, n_other):
-                    spans = ((one["doc_id"], one["low"] + start, n), (two["doc_id"], two["low"] + other, n_other))
-                    rows += [(*x, *y, equal) for x, y in (spans, spans[::-1])]
+            for parts in align(a, b, [(i - one["low"], j - two["low"]) for i, j in zip(one["seeds"], two["seeds"], strict=True)]):
+                for passage in alike_parts(parts, alike):
+                    (i, j, _), (k, m, n) = passage[0], passage[-1]
+                    if min(k - i, m - j) + n >= fewest:
+                        equal = sum(p[2] for p in passage)
+                        spans = ((one["doc_id"], one["low"] + i, k + n - i), (two["doc_id"], two["low"] + j, m + n - j))
+                        whole = [[{"start": x["low"] + p[s], "stop": x["low"] + p[s] + p[2]} for p in passage if p[2] >= fewest]
+                                 for s, x in enumerate((one, two))]
+                        rows += [(*spans[0], *spans[1], equal, whole[0]), (*spans[1], *spans[0], equal, whole[1])]
             if len(rows) > 10_000:
                 yield _passages(rows)
                 rows = []
@@ -125,10 +151,15 @@ def repeated_passages(documents: DataFrame, fewest: int = 50, alike: float = 0.8
         docs.join(sides.hint("merge"), "doc_id")
         .mapInArrow(cut, "chain long, side int, doc_id long, seeds array<long>, low long, words binary")
         .repartition("chain").sortWithinPartitions("chain", "side")
-        .mapInArrow(aligned, ", ".join(f"{c} long" for c in _COLUMNS))
+        .mapInArrow(aligned, ", ".join(f"{c} long" for c in _COLUMNS) + ", equal_parts array<struct<start: long, stop: long>>")
     )
 
 
+def _keys(batch: pa.RecordBatch, name: str, hashes: np.ndarray, rows: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    ids = batch.column("doc_id").take(pa.array(rows))
+    return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), ids, pa.array(places.astype(np.int32))], names=[name, "doc_id", "at"])
+
+
 def _with_first(found: DataFrame, key: str) -> DataFrame:
     """The rows whose key more documents have, with the first place in the smallest ``doc_id`` that has it."""
     shared = found.groupBy(key).agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")).filter("first.doc_id < last")
@@ -140,7 +171,9 @@ _COLUMNS = ("doc_id", "first_word", "n_words", "other_id", "other_first_word", "
 
 
 def _passages(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([*map(pa.array, np.array(rows, np.int64).T.copy())], names=list(_COLUMNS))
+    numbers = np.array([r[:-1] for r in rows], np.int64).T.copy()
+    parts = pa.array([r[-1] for r in rows], pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))
+    return pa.RecordBatch.from_arrays([*map(pa.array, numbers), parts], names=[*_COLUMNS, "equal_parts"])
 
 
 def _seeds(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -162,16 +195,27 @@ def _seeds(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     full[place[at <= np.maximum(0, sizes[rows] - WINDOW)]] = True
     least = np.r_[np.zeros(WINDOW - 1, np.uint64), np.where(full, least, 0)]
     most = np.lib.stride_tricks.sliding_window_view(np.r_[least, np.zeros(WINDOW, np.uint64)], WINDOW).max(1)
-    chosen = most[place] == keys
+    chosen = np.flatnonzero(most[place] == keys)
+    chosen = chosen[_new(hashes[chosen], rows[chosen], at[chosen])]
     return hashes[chosen], rows[chosen], at[chosen]
 
 
-def _shared_runs(words: Words, shared: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of ``length`` words that other documents may have too: hash, row and first word.
+def _new(hashes: np.ndarray, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Which places don't repeat a hash from up to ``REPEAT`` words before in their row, as all but the first in a repeated phrase do."""
+    order = np.lexsort((at, rows, hashes))
+    again = (np.diff(hashes[order]) == 0) & (np.diff(rows[order]) == 0) & (np.diff(at[order]) <= REPEAT)
+    new = np.ones(len(hashes), bool)
+    new[order[1:][again]] = False
+    return new
+
+
+def _open_runs(words: Words, shared: pa.Array, known: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of ``length`` words that other documents may have too, and that no passage found so far holds: hash, row and first word.
 
     ``shared`` holds the places of each row's seeds that other documents have. Seeds
     well inside a run are chosen by its own words, so where one of them is in no other
-    document, neither is the run.
+    document, neither is the run. ``known`` holds the parts that are equal to another
+    document's. All holders of a run there have its seeds, so each is matched with that document.
     """
     rows = words.rows()
     _, seed_rows, at = _seeds(words)
@@ -180,11 +224,17 @@ def _shared_runs(words: Words, shared: pa.Array, length: int) -> tuple[np.ndarra
     places = shared.flatten().to_numpy().astype(np.int64)
     alone[np.repeat(words.first[:-1], shared.value_lengths().to_numpy()) + places] = 0
     before = np.r_[0, np.cumsum(alone)]
+    stops, starts = (x.to_numpy() + words.first[:-1][known.value_parent_indices().to_numpy()] for x in known.flatten().flatten())
+    covers = np.zeros(len(words.hashes) + 2, np.int64)
+    np.add.at(covers, starts, 1)
+    np.add.at(covers, stops - length + 1, -1)
     hashes = runs(words.hashes, length)
-    start = np.flatnonzero(rows[: len(hashes)] == rows[length - 1 :]) if len(hashes) else np.zeros(0, np.int64)
+    inside = rows[: len(hashes)] == rows[length - 1 :] if len(hashes) else np.zeros(0, bool)
+    start = np.flatnonzero(inside & (np.cumsum(covers)[: len(hashes)] == 0))
     low = start + WINDOW - 1
     high = np.maximum(low, start + length - SEED_WORDS - WINDOW + 2)
     start = start[before[high] == before[low]]
+    start = start[_new(hashes[start], rows[start], start)]
     return hashes[start], rows[start], start - words.first[:-1][rows[start]]
 
 
@@ -249,25 +299,43 @@ def collinear_chains(at: np.ndarray, other: np.ndarray) -> dict[tuple[int, int,
     return chains
 
 
-def align(a: np.ndarray, b: np.ndarray, anchors: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int, int, int, int]]:
-    """Passages around the anchors, as starts, lengths and the number of equal words.
+def align(a: np.ndarray, b: np.ndarray, anchors: Iterable[tuple[int, int]]) -> Iterator[list[tuple[int, int, int]]]:
+    """Alignments around the anchors, each as its equal parts in order: start in both texts, and length.
 
     An alignment follows equal words both ways and steps over small edits; an anchor
-    that an earlier passage covers begins none.
+    that an earlier one covers begins none.
     """
     done = -1
     for i, j in anchors:
         if i < done:
             continue
-        right, other_right, equal = _follow(a[i:], b[j:])
-        left, other_left, more = _follow(a[:i][::-1], b[:j][::-1])
-        done = i + right
-        yield i - left, j - other_left, left + right, other_left + other_right, equal + more
+        (_, _, n), *right = _follow(a[i:], b[j:])
+        (_, _, m), *left = _follow(a[:i][::-1], b[:j][::-1])
+        parts = [(i - x - k, j - y - k, k) for x, y, k in left[::-1]]
+        parts += [(i - m, j - m, m + n), *((i + x, j + y, k) for x, y, k in right)]
+        done = parts[-1][0] + parts[-1][2]
+        yield parts
+
+
+def alike_parts(parts: list[tuple[int, int, int]], alike: float) -> Iterator[list[tuple[int, int, int]]]:
+    """The alignment, split at its widest gaps until the share ``alike`` of each piece's words is equal."""
+    waiting = [parts]
+    while waiting:
+        parts = waiting.pop()
+        (i, j, _), (k, m, n) = parts[0], parts[-1]
+        if sum(p[2] for p in parts) >= alike * (max(k - i, m - j) + n):
+            yield parts
+            continue
+        gaps = [max(y[0] - x[0], y[1] - x[1]) - x[2] for x, y in zip(parts[:-1], parts[1:], strict=True)]
+        middle = len(gaps) / 2
+        widest = max(range(len(gaps)), key=lambda g: (gaps[g], -abs(g - middle))) + 1
+        waiting += [parts[widest:], parts[:widest]]
 
 
-def _follow(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
-    """How far two texts agree from their beginnings, but for edits of a few words; and the equal words."""
-    i = j = equal = 0
+def _follow(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
+    """The equal parts of two texts from their beginnings, as far as only edits of a few words lie between them."""
+    i = j = 0
+    parts = []
     while True:
         n, step = min(len(a) - i, len(b) - j), 64
         run = 0
@@ -278,10 +346,11 @@ def _follow(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
                 break
             run = min(n, run + step)
             step *= 4
-        i, j, equal = i + run, j + run, equal + run
+        parts.append((i, j, run))
+        i, j = i + run, j + run
         edit = _edit(a[i : i + EDIT + 3].tolist(), b[j : j + EDIT + 3].tolist())
         if edit is None:
-            return i, j, equal
+            return parts
         i, j = i + edit[0], j + edit[1]
 
 

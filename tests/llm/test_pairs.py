@@ -11,7 +11,7 @@ import pytest
 from commerce_lakehouse.llm import links, near_duplicates as nd
 from commerce_lakehouse.llm.embedding_duplicates import embedding_duplicates
 from commerce_lakehouse.llm.near_duplicates import near_duplicates
-from commerce_lakehouse.llm.repeated_passages import align, collinear_chains, repeated_passages
+from commerce_lakehouse.llm.repeated_passages import align, alike_parts, collinear_chains, repeated_passages
 
 DOCS = "doc_id long, text string, class_id string, size int"
 
@@ -152,4 +152,25 @@ def test_chains_keep_order_and_skip_far_matches():
     other = np.array([100, 110, 5000, 131, 20])
     assert (0, 36, 100, 137) in collinear_chains(at, other)
     a = np.arange(100)
-    assert list(align(a, a, ((50, 50),))) == [(0, 0, 100, 100, 100)]
+    assert list(align(a, a, ((50, 50),))) == [[(0, 0, 100)]]
+    assert list(align(a, np.delete(a, [30, 70]), ((50, 49),))) == [[(0, 0, 30), (31, 30, 39), (71, 69, 29)]]
+
+
+def test_an_alignment_is_split_where_too_little_is_equal():
+    parts = [(0, 0, 60), (70, 70, 4), (84, 86, 3), (97, 99, 60), (158, 160, 40)]
+    assert sorted(alike_parts(parts, 0.95)) == [parts[:1], parts[1:2], parts[2:3], parts[3:]]
+    assert list(alike_parts(parts, 0.5)) == [parts]
+
+
+def test_passages_with_evenly_spread_edits_are_found(spark):
+    draw = random.Random(3)
+    rows = []
+    for i in range(150):
+        passage = [f"p{i}w{k}" for k in range(60)]
+        edited = [f"new{i}w{k}" if k % 10 == i % 10 else w for k, w in enumerate(passage)]
+        for side, words in enumerate((passage, edited)):
+            around = [[f"own{i}s{side}w{k}" for k in range(n, n + draw.randrange(5, 90))] for n in (0, 100)]
+            rows.append((2 * i + side, " ".join([*around[0], *words, *around[1]]), "x", None))
+    found = repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    assert all(r.doc_id // 2 == r.other_id // 2 for r in found)
+    assert len({r.doc_id for r in found}) >= 0.9 * len(rows)
