@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commerce_lakehouse.llm.tables import sorted_groups, written
+from commerce_lakehouse.llm.tables import written
 from commerce_lakehouse.llm.words import Words, mix, runs, small_batches
 
 #: Words in a seed, and consecutive seeds of which one is chosen: any 13 equal words share a seed.
@@ -86,13 +86,18 @@ def _passages_of(docs: DataFrame, matches: DataFrame, length: int, fewest: int,
     steps = np.array([*range(0, length - SEED_WORDS, WINDOW), length - SEED_WORDS])
 
     def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in sorted_groups(batches, "pair"):
-            at, other = ((group[c].to_numpy().astype(np.int64)[:, None] + steps).ravel() for c in ("at", "other_at"))
-            chains = collinear_chains(at, other)
-            one, two = group["doc_id"][0].as_py(), group["other_id"][0].as_py()
-            columns = np.array([(one, two, *c) for c in chains], np.int64).T
-            places = [pa.array([seeds[k] for seeds in chains.values()], pa.list_(pa.int64())) for k in (0, 1)]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns.copy()), *places], names=["doc_id", "other_id", "a", "b", "c", "d", "at", "other_at"])
+        found, size = [], 0
+        for group in _sorted_pairs(batches):
+            one, two = group[0, 1:3].tolist()
+            at, other = ((group[:, c, None] + steps).ravel() for c in (3, 4))
+            for span, seeds in collinear_chains(at, other).items():
+                found.append((one, two, *span, *seeds))
+                size += len(seeds[0])
+            if size > 100_000:
+                yield _chains(found)
+                found, size = [], 0
+        if found:
+            yield _chains(found)
 
     chains = written(
         matches.repartition("pair").sortWithinPartitions("pair", "at", "other_at")
@@ -128,9 +133,11 @@ def _passages_of(docs: DataFrame, matches: DataFrame, length: int, fewest: int,
                 )
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
-        for group in sorted_groups(batches, "chain"):
-            one, two = group.to_pylist()
+        rows, one = [], None
+        for two in (row for batch in batches for row in batch.to_pylist()):
+            if two["side"] == 0:  # the chain's other side comes next
+                one = two
+                continue
             a, b = (np.frombuffer(x["words"], "<u4") for x in (one, two))
             for parts in align(a, b, [(i - one["low"], j - two["low"]) for i, j in zip(one["seeds"], two["seeds"], strict=True)]):
                 for passage in alike_parts(parts, alike):
@@ -170,6 +177,32 @@ def _with_first(found: DataFrame, key: str) -> DataFrame:
 _COLUMNS = ("doc_id", "first_word", "n_words", "other_id", "other_first_word", "other_n_words", "n_equal")
 
 
+def _sorted_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The matches of each pair of documents, as rows of ``pair, doc_id, other_id, at, other_at``."""
+    held: list[np.ndarray] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in ("pair", "doc_id", "other_id", "at", "other_at")], 1)
+        first, *others = np.split(rows, np.flatnonzero(np.diff(rows[:, 0])) + 1)
+        if held and held[0][0, 0] != first[0, 0]:
+            yield np.concatenate(held)
+            held = []
+        held.append(first)
+        if others:
+            yield np.concatenate(held)
+            yield from others[:-1]
+            held = [others[-1]]
+    if held:
+        yield np.concatenate(held)
+
+
+def _chains(rows: list[tuple]) -> pa.RecordBatch:
+    *numbers, at, other = zip(*rows, strict=True)
+    arrays = [*(pa.array(n, pa.int64()) for n in numbers), *(pa.array(p, pa.list_(pa.int64())) for p in (at, other))]
+    return pa.RecordBatch.from_arrays(arrays, names=["doc_id", "other_id", "a", "b", "c", "d", "at", "other_at"])
+
+
 def _passages(rows: list[tuple]) -> pa.RecordBatch:
     numbers = np.array([r[:-1] for r in rows], np.int64).T.copy()
     parts = pa.array([r[-1] for r in rows], pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))
@@ -249,6 +282,9 @@ def collinear_chains(at: np.ndarray, other: np.ndarray) -> dict[tuple[int, int,
     matched words less the cost of its gaps; the best predecessor of a match comes
     from a Fenwick tree of prefix maxima over the other text's positions.
     """
+    if len(at) == 1:
+        i, j = int(at[0]), int(other[0])
+        return {(i, i + SEED_WORDS, j, j + SEED_WORDS): (at, other)}
     order = np.lexsort((at, other - at))
     at, other = at[order], other[order]
     new = np.r_[True, (np.diff(other - at) != 0) | (np.diff(at) > 2 * WINDOW)]
