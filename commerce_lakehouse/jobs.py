@@ -24,7 +24,7 @@ from commerce_lakehouse.plans import silver as S
 from commerce_lakehouse.plans.refresh import WarehouseRefresh
 from commerce_lakehouse.plans.sentiment_model import DEFAULT_CUTOFF, train_review_sentiment
 from commerce_lakehouse.plans.updates import sales_corrections
-from commerce_lakehouse.plans.warehouse import GOLD_ORDER, JOB_NAMES, WarehouseBuild
+from commerce_lakehouse.plans.warehouse import GOLD_ORDER, JOB_NAMES, SILVER_SOURCES, WarehouseBuild
 from commerce_lakehouse.schemas import ALL_FEEDS, FLAT_FEEDS, GOLD, SILVER
 from commerce_lakehouse.session import DEFAULT_RUN_TIME
 from commerce_lakehouse.sources.feeds import delivered_records, read_feed
@@ -207,9 +207,9 @@ def check_not_null(spark: SparkSession, input_dir: str, now: dt.datetime = DEFAU
 
 def reconcile_rejects(spark: SparkSession, input_dir: str, now: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Rows read = kept + rejected + superseded, per feed."""
-    feeds = {feed: read_feed(spark, input_dir, feed) for feed in
-             list(FLAT_FEEDS) + ["review_docs", "web_event_docs"]}
-    return O.reconcile_rejects(feeds, now)
+    build = _build(spark, input_dir, now)
+    build.together(build.silver, SILVER_SOURCES)
+    return O.reconcile_rejects({feed: build.account(table) for table, feed in SILVER_SOURCES.items()})
 
 
 # ------------------------------------------------------------------ review enrichment

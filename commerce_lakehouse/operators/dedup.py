@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, key: list[str], order: list[str | Column],
-                   tie_columns: list[str] | None = None) -> DataFrame:
+                   tie_columns: list[str] | None = None, copies: str | None = None) -> DataFrame:
     """One row per ``key``: the greatest by ``order``, then by ``tie_columns`` as text.
 
     ``order`` lists columns compared descending (newest first), such as the
     load time and then the file row number. Rows that still tie go to the one
     whose ``tie_columns`` values, read as text in that order, sort last (NULL
-    sorts first), so the choice never depends on partitioning.
+    sorts first), so the choice never depends on partitioning. ``copies`` names a
+    column to add, with the number of rows that the key had.
 
     Written as ``groupBy(key).agg(max(struct))`` instead of a ranking window:
     the aggregate combines map-side, so a key holding a third of all rows (exact
@@ -26,5 +27,7 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[str | Column],
     tie_fields = [F.col(c).cast("string").alias(f"_t{i}") for i, c in enumerate(tie_columns)]
     payload = [c for c in df.columns if c not in key]
     winner = F.max(F.struct(*rank_fields, *tie_fields, F.struct(*payload).alias("_row"))).alias("_w")
-    out = df.groupBy(*key).agg(winner)
-    return out.select(*key, *[F.col(f"_w._row.{c}").alias(c) for c in payload]).select(*df.columns)
+    out = df.groupBy(*key).agg(winner, F.count(F.lit(1)).alias("_n"))
+    counted = [F.col("_n").alias(copies)] if copies else []
+    rows = out.select(*key, *[F.col(f"_w._row.{c}").alias(c) for c in payload], *counted)
+    return rows.select(*df.columns, *([copies] if copies else []))

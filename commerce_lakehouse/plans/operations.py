@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,35 +44,17 @@ def feed_freshness(orders: DataFrame, shipments: DataFrame, inventory: DataFrame
         F.max("lag_days").alias("max_lag_days"))
 
 
-def _web_events_for_reconcile(docs: DataFrame, now: dt.datetime) -> S.Conformed:
-    """Web events counted as extracted events plus invalid documents; NULL-id events are rejects."""
-    valid, rejected, read = S.extract_web_events(docs)
-    kept = S.latest_per_key(valid, ["event_id"], ["load_ts"], S.WEB_VALUES)
-    return S.Conformed("web_event_docs", kept, rejected, valid, read)
-
-
-def reconcile_rejects(feeds: dict[str, DataFrame], now: dt.datetime) -> DataFrame:
-    """Per feed: rows read = rows kept + rows rejected + rows superseded.
+def reconcile_rejects(accounts: dict[str, dict[str, DataFrame]]) -> DataFrame:
+    """Per feed, the rows read, kept, rejected and superseded.
 
-    All counts come from one job: each feed's read, kept and rejected rows are
-    tagged, unioned and counted together.
+    ``accounts`` holds, per feed, a frame of numbers ``n`` for each of these parts. Each part is
+    counted where it was stored, so a row that got lost or doubled on the way shows as a difference.
     """
-    tagged = []
-    for feed, df in feeds.items():
-        if feed == "review_docs":
-            conformed = S.conform_reviews(df, now)[0]
-        elif feed == "web_event_docs":
-            conformed = _web_events_for_reconcile(df, now)
-        else:
-            conformed = S.CONFORMERS[feed](df, now)
-        for part, frame in (("read", conformed.read), ("kept", conformed.kept), ("rejected", conformed.rejected)):
-            tagged.append(frame.select(F.lit(feed).alias("feed"), F.lit(part).alias("_part")))
-    rows = tagged[0]
-    for t in tagged[1:]:
-        rows = rows.unionByName(t)
-    counts = rows.groupBy("feed").agg(
-        F.count_if(F.col("_part") == "read").alias("rows_read"),
-        F.count_if(F.col("_part") == "kept").alias("rows_kept"),
-        F.count_if(F.col("_part") == "rejected").alias("rows_rejected"))
-    return counts.withColumn("rows_superseded",
-                             F.col("rows_read") - F.col("rows_kept") - F.col("rows_rejected"))
+    rows = None
+    for feed, parts in accounts.items():
+        for part, numbers in parts.items():
+            one = numbers.select(F.lit(feed).alias("feed"), F.lit(part).alias("_part"), F.col("n").cast("bigint").alias("n"))
+            rows = one if rows is None else rows.unionByName(one)
+    return rows.groupBy("feed").agg(*[
+        F.coalesce(F.sum(F.when(F.col("_part") == part, F.col("n"))), F.lit(0)).alias(f"rows_{part}")
+        for part in ("read", "kept", "rejected", "superseded")])

@@ -26,6 +26,8 @@ from commerce_lakehouse.functions.cleaning import (
 from commerce_lakehouse.operators.dedup import latest_per_key
 from commerce_lakehouse.schemas import SILVER, TS, conform_to
 
+# Stored beside each silver row: how many valid rows its business key had.
+COPIES = [("copies", "bigint")]
 REJECTS = [("feed", "string"), ("reason", "string"), ("record", "string"), ("load_time", TS)]
 
 
@@ -34,7 +36,7 @@ class Conformed:
     """Outcome of conforming one feed."""
 
     feed: str
-    kept: DataFrame       # one row per business key, silver layout
+    kept: DataFrame       # one row per business key, silver layout and copies
     rejected: DataFrame   # feed, reason, record, load_time
     valid: DataFrame      # cleaned rows that passed validation, before deduplication
     read: DataFrame       # the rows counted as read (for reconciliation)
@@ -81,7 +83,7 @@ def conform_channels(bronze: DataFrame, now: dt.datetime) -> Conformed:
     latest = latest_rows("channels", valid)
     kept = latest.withColumn("is_active", F.lit(True)).withColumn(
         "created_timestamp", _now(now)).withColumn("updated_timestamp", _now(now))
-    return Conformed("channel_feed", conform_to(kept, SILVER["channels"]), rejected, valid, bronze)
+    return Conformed("channel_feed", conform_to(kept, SILVER["channels"] + COPIES), rejected, valid, bronze)
 
 
 def conform_shipping_methods(bronze: DataFrame, now: dt.datetime) -> Conformed:
@@ -96,7 +98,7 @@ def conform_shipping_methods(bronze: DataFrame, now: dt.datetime) -> Conformed:
                              [("missing shipping_method_code", F.col("shipping_method_code").isNull())])
     latest = latest_rows("shipping_methods", valid)
     kept = latest.withColumn("bronze_load_time", F.col("load_time")).withColumn("silver_load_time", _now(now))
-    return Conformed("ship_method_feed", conform_to(kept, SILVER["shipping_methods"]), rejected, valid, bronze)
+    return Conformed("ship_method_feed", conform_to(kept, SILVER["shipping_methods"] + COPIES), rejected, valid, bronze)
 
 
 def conform_promotions(bronze: DataFrame, now: dt.datetime) -> Conformed:
@@ -113,7 +115,7 @@ def conform_promotions(bronze: DataFrame, now: dt.datetime) -> Conformed:
     valid, rejected = _split("promo_feed", bronze, cleaned, [("missing promo_code", F.col("promo_code").isNull())])
     latest = latest_rows("promotions", valid)
     kept = latest.withColumn("bronze_load_time", F.col("load_time")).withColumn("silver_load_time", _now(now))
-    return Conformed("promo_feed", conform_to(kept, SILVER["promotions"]), rejected, valid, bronze)
+    return Conformed("promo_feed", conform_to(kept, SILVER["promotions"] + COPIES), rejected, valid, bronze)
 
 
 PRODUCT_TEXT = ["product_id", "sku", "product_name", "brand", "department_id", "department_name",
@@ -132,7 +134,7 @@ def conform_products(bronze: DataFrame, now: dt.datetime) -> Conformed:
     valid, rejected = _split("product_feed", bronze, cleaned, [("missing product_id", F.col("product_id").isNull())])
     latest = latest_rows("products", valid)
     kept = latest.withColumn("bronze_load_time", F.col("load_time")).withColumn("silver_load_time", _now(now))
-    return Conformed("product_feed", conform_to(kept, SILVER["products"]), rejected, valid, bronze)
+    return Conformed("product_feed", conform_to(kept, SILVER["products"] + COPIES), rejected, valid, bronze)
 
 
 # ------------------------------------------------------------------ customers
@@ -162,7 +164,7 @@ def conform_customers(bronze: DataFrame, now: dt.datetime) -> Conformed:
     valid, rejected = clean_customers(bronze)
     latest = latest_rows("customers", valid)
     kept = latest.withColumn("created_timestamp", _now(now)).withColumn("updated_timestamp", _now(now))
-    return Conformed("customer_feed", conform_to(kept, SILVER["customers"]), rejected, valid, bronze)
+    return Conformed("customer_feed", conform_to(kept, SILVER["customers"] + COPIES), rejected, valid, bronze)
 
 
 # ------------------------------------------------------------------ transactions
@@ -198,7 +200,7 @@ def conform_orders(bronze: DataFrame, now: dt.datetime) -> Conformed:
     valid, rejected = _split("order_feed", bronze, cleaned, checks)
     latest = latest_rows("orders", valid)
     kept = latest.withColumn("created_timestamp", _now(now)).withColumn("updated_timestamp", _now(now))
-    return Conformed("order_feed", conform_to(kept, SILVER["orders"]), rejected, valid, bronze)
+    return Conformed("order_feed", conform_to(kept, SILVER["orders"] + COPIES), rejected, valid, bronze)
 
 
 INVENTORY_MEASURES = ["on_hand_qty", "reserved_qty", "available_qty", "unit_cost", "inventory_value"]
@@ -215,7 +217,7 @@ def conform_inventory(bronze: DataFrame, now: dt.datetime) -> Conformed:
     valid, rejected = _split("inventory_feed", bronze, cleaned, checks)
     latest = latest_rows("inventory", valid)
     kept = latest.withColumn("created_timestamp", _now(now)).withColumn("updated_timestamp", _now(now))
-    return Conformed("inventory_feed", conform_to(kept, SILVER["inventory"]), rejected, valid, bronze)
+    return Conformed("inventory_feed", conform_to(kept, SILVER["inventory"] + COPIES), rejected, valid, bronze)
 
 
 SHIPMENT_VALUES = ["shipment_id", "order_id", "shipment_date", "customer_id", "product_id",
@@ -240,7 +242,7 @@ def conform_shipments(bronze: DataFrame, now: dt.datetime) -> Conformed:
              .withColumn("delivery_days", to_decimal("delivery_days", 10, 0)))
     latest = latest_rows("shipments", valid)
     kept = latest.withColumn("bronze_load_time", F.col("load_time")).withColumn("silver_load_time", _now(now))
-    return Conformed("shipment_feed", conform_to(kept, SILVER["shipments"]), rejected, valid, bronze)
+    return Conformed("shipment_feed", conform_to(kept, SILVER["shipments"] + COPIES), rejected, valid, bronze)
 
 
 # ------------------------------------------------------------------ updates
@@ -255,9 +257,9 @@ def conform_order_status(bronze: DataFrame, now: dt.datetime) -> Conformed:
                              [("missing order_id", F.col("order_id").isNull()),
                               ("missing order_line_id", F.col("order_line_id").isNull())])
     latest = latest_per_key(valid, ["order_id", "order_line_id"], ["load_time", "order_status", "return_flag"],
-                            ["source_system"])
+                            ["source_system"], copies="copies")
     kept = latest.withColumn("bronze_load_time", F.col("load_time")).withColumn("silver_load_time", _now(now))
-    return Conformed("order_status_feed", conform_to(kept, SILVER["order_status"]), rejected, valid, bronze)
+    return Conformed("order_status_feed", conform_to(kept, SILVER["order_status"] + COPIES), rejected, valid, bronze)
 
 
 PRODUCT_DETAILS = ["product_description", "product_weight", "product_color", "product_size"]
@@ -273,9 +275,9 @@ def conform_product_details(bronze: DataFrame, now: dt.datetime) -> Conformed:
         clean_text("source_system").alias("source_system"), F.col("load_time"), F.col("_raw"))
     valid, rejected = _split("product_detail_feed", bronze, cleaned,
                              [("missing product_id", F.col("product_id").isNull())])
-    latest = latest_per_key(valid, ["product_id"], ["load_time", *PRODUCT_DETAILS], ["source_system"])
+    latest = latest_per_key(valid, ["product_id"], ["load_time", *PRODUCT_DETAILS], ["source_system"], copies="copies")
     kept = latest.withColumn("bronze_load_time", F.col("load_time")).withColumn("silver_load_time", _now(now))
-    return Conformed("product_detail_feed", conform_to(kept, SILVER["product_details"]), rejected, valid, bronze)
+    return Conformed("product_detail_feed", conform_to(kept, SILVER["product_details"] + COPIES), rejected, valid, bronze)
 
 
 # ------------------------------------------------------------------ documents
@@ -349,7 +351,7 @@ def conform_reviews(docs: DataFrame, now: dt.datetime) -> tuple[Conformed, DataF
     extracted, rejected = extract_reviews(docs)
     stamped = extracted.withColumn("created_timestamp", _now(now)).withColumn("updated_timestamp", _now(now))
     latest = latest_rows("reviews", stamped)
-    conformed = Conformed("review_docs", conform_to(latest, SILVER["reviews"]), rejected, extracted, docs)
+    conformed = Conformed("review_docs", conform_to(latest, SILVER["reviews"] + COPIES), rejected, extracted, docs)
     return conformed, conform_to(stamped, SILVER["raw_reviews"])
 
 
@@ -405,6 +407,12 @@ def document_events(docs: DataFrame) -> DataFrame:
                          "load_ts")
 
 
+def document_event_counts(docs: DataFrame) -> DataFrame:
+    """``n``: how many event elements each valid session document holds."""
+    events = F.try_variant_get(F.col("doc"), "$.events", "array<variant>")
+    return parse_documents(docs).where(F.col("doc_ok")).select(F.coalesce(F.array_size(events), F.lit(0)).cast("bigint").alias("n"))
+
+
 def document_review_dates(docs: DataFrame) -> DataFrame:
     """The review date of every valid review document, with its landing time."""
     parsed = parse_documents(docs).where(F.col("doc_ok"))
@@ -416,7 +424,7 @@ def flatten_web_events(docs: DataFrame, now: dt.datetime) -> Conformed:
     valid, rejected, read = extract_web_events(docs)
     latest = latest_rows("web_events", valid)
     kept = latest.withColumn("created_ts", _now(now)).withColumn("updated_ts", _now(now))
-    return Conformed("web_event_docs", conform_to(kept, SILVER["web_events"] + WEB_EVENT_EXTRA), rejected, valid, read)
+    return Conformed("web_event_docs", conform_to(kept, SILVER["web_events"] + WEB_EVENT_EXTRA + COPIES), rejected, valid, read)
 
 
 CONFORMERS = {
@@ -452,7 +460,7 @@ LATEST = {
 
 def latest_rows(table: str, valid: DataFrame) -> DataFrame:
     """The latest valid row of each business key of a silver table."""
-    return latest_per_key(valid, *LATEST[table])
+    return latest_per_key(valid, *LATEST[table], copies="copies")
 
 
 def valid_rows(feed: str, bronze: DataFrame, now: dt.datetime) -> Conformed:

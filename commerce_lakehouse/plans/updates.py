@@ -24,6 +24,13 @@ def with_order_status(sales: DataFrame, statuses: DataFrame) -> DataFrame:
     return sales.drop("order_status", "return_flag").join(latest, ["order_id", "order_line_nk"], "left")
 
 
+def months_of_messages(sales: DataFrame, messages: DataFrame, month: str) -> list:
+    """The months of the sales lines that the status messages are about."""
+    lines = messages.select("order_id", F.col("order_line_id").alias("order_line_nk"))
+    found = sales.select("order_id", "order_line_nk", month).join(lines, ["order_id", "order_line_nk"], "left_semi")
+    return [r[0] for r in found.select(month).distinct().collect()]
+
+
 def with_product_details(products: DataFrame, details: DataFrame) -> DataFrame:
     """Products with their description, weight, colour and size, all NULL without a details row."""
     return products.drop(*PRODUCT_DETAILS).join(details.select("product_id", *PRODUCT_DETAILS), "product_id", "left")

@@ -23,12 +23,13 @@ from commerce_lakehouse.plans import dimensions as D
 from commerce_lakehouse.plans import facts as FT
 from commerce_lakehouse.plans import silver as S
 from commerce_lakehouse.plans import updates as U
-from commerce_lakehouse.schemas import ALL_FEEDS, DOCUMENT_FEEDS, FEED_LAYOUTS, GOLD, SILVER
+from commerce_lakehouse.schemas import ALL_FEEDS, DOCUMENT_FEEDS, FEED_LAYOUTS, GOLD, SILVER, conform_to
 from commerce_lakehouse.session import DEFAULT_RUN_TIME
 from commerce_lakehouse.sources.feeds import feed_path, malformed_records, read_feed
 from commerce_lakehouse.sources import tables
 from commerce_lakehouse.sources.landing import land_documents, land_flat
 from commerce_lakehouse.sources.ledger import arrivals
+from commerce_lakehouse.sources.parts import PartedTable, part_name
 from commerce_lakehouse.sources.storage import Warehouse
 
 # Silver table -> the feed it conforms.
@@ -120,11 +121,14 @@ class WarehouseBuild:
         names = {"bronze": list(ALL_FEEDS), "silver": list(SILVER_SOURCES) + ["raw_reviews"], "gold": GOLD_ORDER}
         for layer, tables_in_layer in names.items():
             for name in tables_in_layer:
-                path = self.wh.current_path(layer, name)
-                if self.wh.parted(layer, name).exists():
-                    tables.point_parts(self.spark, layer, name, self.wh.parted(layer, name))
-                elif path is not None:
-                    tables.point_table(self.spark, layer, name, path, partitioned=layer == "bronze")
+                self._register(self.wh, layer, name, name)
+
+    def _register(self, warehouse: Warehouse, layer: str, table: str, name: str) -> None:
+        path = warehouse.current_path(layer, table)
+        if warehouse.parted(layer, table).exists():
+            tables.point_parts(self.spark, layer, name, warehouse.parted(layer, table))
+        elif path is not None:
+            tables.point_table(self.spark, layer, name, path, partitioned=layer == "bronze")
 
     # ------------------------------------------------------------ bronze
     def land(self, feed: str) -> DataFrame:
@@ -168,13 +172,24 @@ class WarehouseBuild:
             else:
                 conformed = self._conform(table, feed)
             self.wh.replace("rejects", feed, conformed.rejected, REJECTS_LAYOUT)
-            self.wh.replace("silver", table, conformed.kept, layout)
+            self.wh.replace("silver", table, conformed.kept, layout + S.COPIES)
         self._step(f"silver.{table}", work)
         return self.wh.read("silver", table, layout if with_extra else SILVER[table])
 
     def rejects(self, feed: str) -> DataFrame:
         return self.wh.read("rejects", feed, REJECTS_LAYOUT)
 
+    def account(self, table: str) -> dict[str, DataFrame]:
+        """What became of the rows of a silver table's feed: numbers ``n`` of rows read, kept, rejected and superseded."""
+        feed, one = SILVER_SOURCES[table], F.lit(1).alias("n")
+        self.silver(table)
+        landed = self.land(feed)
+        landed = S.document_event_counts(landed) if table == "web_events" else landed.select(one)
+        unlanded = self.rejects(f"malformed_{feed}").select(one).unionByName(self.rejects(f"bronze_{feed}").select(one))
+        copies = self.wh.read("silver", table, S.COPIES)
+        return {"read": landed.unionByName(unlanded), "kept": copies.select(one),
+                "rejected": self.rejects(feed).select(one).unionByName(unlanded), "superseded": copies.select((F.col("copies") - 1).alias("n"))}
+
     def valid_customers(self) -> DataFrame:
         """Every valid, cleaned customer row (before keeping the latest)."""
         return S.clean_customers(self.land("customer_feed"))[0]
@@ -259,23 +274,41 @@ class WarehouseBuild:
     def updated(self, table: str) -> DataFrame:
         """A gold table with the values that later feeds hold for its rows.
 
-        It lies beside the table as loaded, which stays as it is, and is written
-        anew from both, so neither repeated messages nor another run change it.
+        It lies beside the table as loaded, which stays as it is, and is known by name as
+        ``gold.{table}_updated``. Neither repeated messages nor another run change it.
         """
         beside = Warehouse(self.spark, f"{self.wh.root}/updated")
 
         def work():
-            rows = self.gold(table, with_keys=True)
             if table == "fact_sales":
-                rows = U.with_order_status(rows, self.silver("order_status"))
+                self._update_sales(beside.parted("gold", table))
             elif table == "dim_product":
-                rows = U.with_product_details(rows, self.silver("product_details"))
+                rows = U.with_product_details(self.gold(table, with_keys=True), self.silver("product_details"))
+                beside.replace("gold", table, rows, self._layout(table))
             else:
                 raise KeyError(f"no feed updates {table!r}")
-            beside.replace("gold", table, rows, self._layout(table), FACT_PARTITIONS.get(table))
         self._step(f"updated.{table}", work)
+        tables.create_namespace(self.spark, "gold")
+        self._register(beside, "gold", table, f"{table}_updated")
         return beside.read("gold", table, GOLD[table])
 
+    def _update_sales(self, copy: PartedTable) -> None:
+        """Give sales lines their statuses. Months are written that changed since or whose lines have new messages."""
+        month, feed = FACT_PARTITIONS["fact_sales"], UPDATE_SOURCES["order_status"]
+        statuses = self.silver("order_status")
+        self.gold("fact_sales")
+        fact = self.wh.parted("gold", "fact_sales")
+        folders, landed = fact.state()["folders"], self.wh.deliveries("bronze", feed)
+        stale = None
+        if copy.exists():
+            known = copy.note("folders", {})
+            stale = {m for m in folders.keys() | known.keys() if folders.get(m) != known.get(m)}
+            fresh = sorted(set(landed) - set(copy.note("deliveries", [])))
+            messages = S.conform_order_status(self.wh.read("bronze", feed, FEED_LAYOUTS[feed], fresh), self.now).valid
+            stale |= {part_name(m) for m in U.months_of_messages(fact.read(folders.keys() - stale), messages, month)} if fresh else set()
+        rows = None if stale == set() else conform_to(U.with_order_status(fact.read(stale), statuses), self._layout("fact_sales"))
+        copy.commit(rows, month, stale, {"folders": folders, "deliveries": landed})
+
     def repair_customer_keys(self, warehouse: Warehouse | None = None, customers: DataFrame | None = None) -> DataFrame:
         """Give fact rows that were loaded before their customer the key they lack; one row of counts per fact.
 

@@ -24,7 +24,7 @@ _NULL = "__HIVE_DEFAULT_PARTITION__"
 _NOTHING = {"version": 0, "part": None, "schema": None, "folders": {}, "notes": {}}
 
 
-def _named(value) -> str:
+def part_name(value) -> str:
     """A part as its folder names it."""
     return _NULL if value is None else str(value)
 
@@ -53,7 +53,7 @@ class PartedTable:
         """All rows, or those of some parts only; no other part's files are opened."""
         state = self.state()
         schema = StructType.fromJson(state["schema"])
-        wanted = state["folders"] if parts is None else {_named(p) for p in parts} & state["folders"].keys()
+        wanted = state["folders"] if parts is None else {part_name(p) for p in parts} & state["folders"].keys()
         folders = [f"{self.path}/{f}" for p in sorted(wanted) for f in state["folders"][p]]
         if not folders:
             return self.spark.createDataFrame([], schema)
@@ -62,7 +62,7 @@ class PartedTable:
     def commit(self, rows: DataFrame | None, part: str, replaced: Iterable | None = (), notes: dict | None = None) -> int:
         """Add ``rows`` to their parts; the ``replaced`` parts (None: all) lose what they held. Returns the commit's number."""
         state = self.state()
-        gone = state["folders"].keys() if replaced is None else {_named(p) for p in replaced}
+        gone = state["folders"].keys() if replaced is None else {part_name(p) for p in replaced}
         folders = {p: f for p, f in state["folders"].items() if p not in gone}
         schema = state["schema"]
         if rows is not None:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from commerce_lakehouse import jobs
 from commerce_lakehouse.plans.silver import CUSTOMER_VALUES
+from commerce_lakehouse.plans.warehouse import SILVER_SOURCES
 
 
 def test_daily_merge_keeps_conformed_values(spark, mid_dir):
@@ -33,7 +34,12 @@ def test_report_totals_reconcile_with_kpis(spark, mid_dir):
 
 
 def test_rejects_reconcile(spark, mid_dir):
-    for row in jobs.reconcile_rejects(spark, mid_dir).collect():
+    found = jobs.reconcile_rejects(spark, mid_dir).collect()
+    for feed in SILVER_SOURCES.values():
+        delivered = spark.read.parquet(f"{mid_dir}/{feed}.parquet").count()
+        read = next(r["rows_read"] for r in found if r["feed"] == feed)
+        assert read > delivered if feed == "web_event_docs" else read == delivered  # a session holds several events
+    for row in found:
         assert row["rows_read"] == row["rows_kept"] + row["rows_rejected"] + row["rows_superseded"]
         assert row["rows_superseded"] >= 0
 
