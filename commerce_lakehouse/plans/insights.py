@@ -15,6 +15,7 @@ from commerce_lakehouse.functions.calendar import key_to_date
 from commerce_lakehouse.functions.cleaning import ratio, to_date_strict, to_decimal
 from commerce_lakehouse.operators.keys import number_rows
 from commerce_lakehouse.plans.reports import MONEY, Gold, line_revenue, sales_with_customers, sum_money
+from commerce_lakehouse.session import ensure_checkpoint_dir
 
 
 def channel_mix_by_month(gold: Gold) -> DataFrame:
@@ -36,6 +37,8 @@ def customer_rfm_segments(gold: Gold, as_of: dt.date = dt.date(2025, 1, 1)) -> D
     lines = sales_with_customers(gold).where(F.col("customer_id").isNotNull()).withColumn("_day", key_to_date("order_date_key"))
     buyers = lines.where(F.col("_day") <= F.lit(as_of)).groupBy("customer_id").agg(
         F.max("_day").alias("last"), F.countDistinct("order_id").alias("frequency"), sum_money(line_revenue(), "monetary"))
+    ensure_checkpoint_dir(buyers.sparkSession)
+    buyers = buyers.checkpoint()  # each score reads the buyers, and none should aggregate the sales again
     total = buyers.count()
     for measure, score in (("last", "recency_score"), ("frequency", "frequency_score"), ("monetary", "monetary_score")):
         placed = number_rows(buyers.select(measure, "customer_id"), [measure, "customer_id"], "_place")

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from commerce_lakehouse.functions.calendar import key_to_date, period_start
 from commerce_lakehouse.functions.cleaning import ratio
 from commerce_lakehouse.operators.keys import number_rows
+from commerce_lakehouse.session import ensure_checkpoint_dir
 
 Gold = Callable[..., DataFrame]
 
@@ -246,6 +247,8 @@ def product_profitability(gold: Gold) -> DataFrame:
     cube = lines.rollup("brand", "product_id").agg(
         F.grouping_id().alias("_gid"), sum_money(F.col("quantity"), "quantity"), sum_money(F.col("_rev"), "revenue"),
         F.sum("_cost").alias("_cost")).where("_gid < 3")
+    ensure_checkpoint_dir(lines.sparkSession)
+    cube = cube.checkpoint()  # a row per brand and product, read several times below
     margin = (F.col("revenue") - F.col("_cost")).cast(COST).alias("margin")
     products = cube.where("_gid = 0")
     order = [F.col("brand").asc_nulls_first(), F.col("revenue").desc(), F.col("product_id").asc_nulls_first()]
