@@ -10,15 +10,17 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from commerce_lakehouse.llm.tables import written
 from commerce_lakehouse.llm.words import Words, small_batches
 
-#: Windows searched for in one pass over the documents; this bounds what tasks receive.
+#: Windows searched for in one pass over the documents; this bounds what the driver and the tasks hold.
 WINDOWS_PER_PASS = 200_000
 _SHIFTS = 1 << 20
 
@@ -82,15 +84,17 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, length: int = 10)
     of fewer than ``length`` words is one window. Null texts and items have no words
     and match nothing. ``items_sha256`` is over the occurring items' ids, sorted as
     text and joined by commas. A benchmark of more windows than one pass takes is
-    searched for in several passes over the documents.
+    searched for in several passes over the documents, each written before the next
+    one runs, so the driver never holds the windows of more than two.
     """
     docs = documents.select("doc_id", "text")
-    passes = [docs.mapInArrow(_searching(part), "doc_id long, n_words long, hits array<int>, items array<string>")
-              for part in item_windows(benchmark, length)]
-    found = passes[0]
+    passes: list[DataFrame] = []
+    for part in item_windows(benchmark, length):
+        if passes:
+            passes[-1] = written(passes[-1])
+        passes.append(docs.mapInArrow(_searching(part), "doc_id long, n_words long, hits array<int>, items array<string>"))
+    found = reduce(DataFrame.unionAll, passes)
     if len(passes) > 1:
-        for more in passes[1:]:
-            found = found.unionAll(more)
         found = found.groupBy("doc_id").agg(
             F.max("n_words").alias("n_words"),
             F.array_distinct(F.flatten(F.collect_list("hits"))).alias("hits"),
@@ -103,9 +107,12 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, length: int = 10)
 
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
-    """The documents that hold no window of any item, found by a filter that moves only the texts."""
-    for windows in item_windows(benchmark, length):
-        documents = documents.filter(~_holds_any(windows)(F.col("text")))
+    """The documents that hold no window of any item, found by a filter that moves only the texts.
+
+    Those still in after a pass are written before the next one, as in :func:`decontaminate`.
+    """
+    for number, windows in enumerate(item_windows(benchmark, length)):
+        documents = (written(documents) if number else documents).filter(~_holds_any(windows)(F.col("text")))
     return documents
 
 
