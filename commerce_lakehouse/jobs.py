@@ -313,6 +313,14 @@ review_sentiment_trend = _report(E.review_sentiment_trend)
 channel_mix_by_month = _report(I.channel_mix_by_month)
 customer_rfm_segments = _report(I.customer_rfm_segments)
 products_bought_together = _report(I.products_bought_together)
+cohort_retention = _report(I.cohort_retention)
+reviews_by_product = _report(I.reviews_by_product)
+
+
+def open_order_backlog(spark: SparkSession, input_dir: str, now: dt.datetime = DEFAULT_RUN_TIME, as_of: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    """What customers are still waiting for at the end of ``as_of``."""
+    b = _build(spark, input_dir, now)
+    return I.open_order_backlog(b.silver("orders"), b.silver("order_status"), b.silver("shipments"), as_of)
 
 
 def sales_with_customer_history(spark: SparkSession, input_dir: str, now: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:

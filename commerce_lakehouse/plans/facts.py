@@ -99,6 +99,14 @@ def sales_rows(orders: DataFrame, dim_customer: DataFrame, dim_product: DataFram
     return conform_to(joined, GOLD["fact_sales"] + SALES_EXTRA)
 
 
+def daily_channel_totals(orders: DataFrame, *groups: str) -> DataFrame:
+    """Lines, distinct orders, quantity and revenue of conformed order lines per order date and channel (and ``groups``)."""
+    quantity, gross, discount = (F.coalesce(to_decimal(c, 18, 2), F.lit(0)) for c in ("quantity", "gross_amount", "discount_amount"))
+    return orders.groupBy(*groups, to_date_strict("order_date").alias("order_date"), "channel_code").agg(
+        F.count(F.lit(1)).alias("lines"), F.countDistinct("order_id").alias("orders"),
+        F.sum(quantity).cast("decimal(38,2)").alias("quantity"), F.sum(gross - discount).cast("decimal(38,2)").alias("revenue"))
+
+
 def shipment_rows(shipments: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
                   dim_shipping_method: DataFrame, existing: DataFrame | Loaded | None = None) -> DataFrame:
     """New shipment lines as fact_shipment rows (plus product_id and month)."""

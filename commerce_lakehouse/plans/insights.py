@@ -108,6 +108,61 @@ def returns_by_product(gold: Gold) -> DataFrame:
                          ratio("returned_lines", "known_lines").alias("return_rate"), F.col("returned_revenue").cast(MONEY))
 
 
+def cohort_retention(gold: Gold) -> DataFrame:
+    """Per month of first purchase, the customers that bought again in each later month.
+
+    A customer's purchases are first reduced to their months, so one who buys a tenth of everything is a single row.
+    """
+    month = F.trunc(key_to_date("order_date_key"), "month")
+    buyers = sales_with_customers(gold).where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.collect_set(month).alias("_months"))
+    bought = buyers.select(F.array_min("_months").alias("cohort_month"), F.explode("_months").alias("_month"))
+    later = (F.year("_month") - F.year("cohort_month")) * 12 + F.month("_month") - F.month("cohort_month")
+    counts = bought.groupBy("cohort_month", later.cast("bigint").alias("months_later")).agg(F.count(F.lit(1)).alias("customers"))
+    sizes = counts.where("months_later = 0").select("cohort_month", F.col("customers").alias("cohort_size"))
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month", "months_later", "customers", "cohort_size", ratio("customers", "cohort_size").alias("retention"))
+
+
+def reviews_by_product(gold: Gold) -> DataFrame:
+    """Each product's rating by the reviews of the orders that held it.
+
+    A review names an order by its digits; legacy orders carry a prefix before them. Reviews are
+    summed per order before they meet its products.
+    """
+    products = gold("dim_product").select("product_key", "product_id")
+    order = F.regexp_replace("order_id", "^LEG-", "").alias("_order")
+    held = gold("fact_sales").join(products, "product_key").groupBy(order).agg(F.collect_set("product_id").alias("_products"))
+    sums = {
+        "reviews": F.count(F.lit(1)), "_ratings": F.count("rating"), "_rating": F.sum("rating"), "_scores": F.count("sentiment_score"),
+        "_score": F.sum("sentiment_score"), "_negative": F.count_if(F.col("sentiment_label") == "NEGATIVE"), "escalations": F.count_if("escalation_required")}
+    reviewed = gold("fact_customer_review").where(F.col("order_id").isNotNull()).groupBy(F.col("order_id").cast("string").alias("_order")).agg(
+        *[total.alias(name) for name, total in sums.items()])
+    single = F.when(F.size("_products") == 1, F.col("reviews")).otherwise(0).alias("single_product_reviews")
+    rows = reviewed.join(held, "_order").select(F.explode("_products").alias("product_id"), *sums, single)
+    rated = rows.groupBy("product_id").agg(*[F.sum(c).alias(c) for c in (*sums, "single_product_reviews")])
+    return rated.select("product_id", "reviews", "single_product_reviews", ratio("_rating", "_ratings").alias("avg_rating"),
+                        ratio("_score", "_scores").alias("avg_score"), ratio("_negative", "reviews").alias("negative_share"), "escalations")
+
+
+def open_order_backlog(orders: DataFrame, statuses: DataFrame, shipments: DataFrame, as_of: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    """Ordered products that are not fully shipped by ``as_of``, with the open quantity and the days waited.
+
+    Both sides are summed per order and product first, as an order can hold a product on several
+    lines and ship it in several parcels. Cancelled lines are left out; undated shipments count.
+    """
+    key, day = ["order_id", "product_id"], F.lit(as_of)
+    cancelled = statuses.where("order_status = 'CANCELLED'").select("order_id", "order_line_id")
+    lines = orders.withColumn("_day", to_date_strict("order_date")).where((F.col("_day") <= day) & F.col("product_id").isNotNull())
+    quantity = F.coalesce(to_decimal("quantity", 18, 2), F.lit(0))
+    ordered = lines.join(cancelled, ["order_id", "order_line_id"], "left_anti").groupBy(*key).agg(
+        sum_money(quantity, "ordered_qty"), F.min("_day").alias("waiting_since"))
+    shipped = shipments.where(F.coalesce(F.col("shipment_date") <= day, F.lit(True))).groupBy(*key).agg(sum_money(F.col("shipped_qty"), "shipped_qty"))
+    both = ordered.join(shipped, key, "left").withColumn("shipped_qty", F.coalesce("shipped_qty", F.lit(0)).cast(MONEY))
+    both = both.withColumn("open_qty", (F.col("ordered_qty") - F.col("shipped_qty")).cast(MONEY))
+    return both.where("open_qty > 0").select(*key, "ordered_qty", "shipped_qty", "open_qty", "waiting_since",
+                                             F.datediff(day, "waiting_since").cast("bigint").alias("days_waiting"))
+
+
 FORECAST_MONTHS = 6
 # A forecast repeats the mean of so many months; one month repeats the last.
 MEAN_MONTHS = [1, 3, 6, 12, 18]

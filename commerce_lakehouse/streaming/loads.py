@@ -23,6 +23,7 @@ from commerce_lakehouse.plans import facts as FT
 from commerce_lakehouse.plans import silver as S
 from commerce_lakehouse.schemas import ALL_FEEDS, GOLD, SILVER, conform_to, ddl
 from commerce_lakehouse.sources.landing import land_documents
+from commerce_lakehouse.sources.parts import BUCKET
 from commerce_lakehouse.sources.storage import Warehouse
 
 STREAM_REVIEW_COLUMNS = ["review_key", "review_id", "review_date_key", "customer_key", "rating", "sentiment_score",
@@ -78,6 +79,46 @@ def stream_silver_changes(spark: SparkSession, source_dir: str, warehouse: Wareh
             .foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+# ------------------------------------------------------------------ gold sales totals
+def stream_sales_totals(spark: SparkSession, source_dir: str, warehouse: Warehouse, checkpoint: str,
+                        table: str = "sales_totals_stream", files_per_batch: int = 1) -> StreamingQuery:
+    """Keep totals per order date and channel current while order lines arrive; :func:`sales_totals` reads them.
+
+    A batch is merged into the latest rows of all lines. They lie in hash buckets of the
+    order, so a bucket's distinct orders add up with those of others, and only the totals
+    of changed buckets are counted again. A correction so leaves its earlier day and channel.
+    """
+    lines, totals = warehouse.parted("silver", f"{table}_lines"), warehouse.parted("gold", table)
+    layout = SILVER["orders"] + [("load_time", "timestamp_ntz")]
+    key, order, ties = S.LATEST["orders"]
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        batches = lines.note("batches", {})
+        if batches.get(checkpoint, -1) < batch_id:
+            checked = S.conform_orders(batch, _run_time())
+            warehouse.deliver("rejects", table, _tag(checkpoint, batch_id), checked.rejected, S.REJECTS)
+            rows = conform_to(S.latest_rows("orders", checked.valid), layout)
+            merge_into_buckets(lines, rows, key, order, ties, {"batches": batches | {checkpoint: batch_id}}, spread=["order_id"])
+        # By the files they were counted from, so totals that a stopped batch left behind are caught up too.
+        folders, counted = lines.state()["folders"], totals.note("folders", {})
+        stale = [b for b in folders if folders[b] != counted.get(b)]
+        if stale:
+            totals.commit(FT.daily_channel_totals(lines.read(stale), BUCKET), BUCKET, stale, {"folders": folders})
+
+    return (_arrivals(spark, source_dir, "order_feed", files_per_batch).writeStream
+            .foreachBatch(load).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def sales_totals(warehouse: Warehouse, table: str = "sales_totals_stream") -> DataFrame:
+    """The streamed totals: one row per order date and channel."""
+    parts = warehouse.parted("gold", table).read().where("lines > 0")
+    return parts.groupBy("order_date", "channel_code").agg(
+        F.sum("lines").alias("lines"), F.sum("orders").alias("orders"),
+        *[F.sum(c).cast("decimal(38,2)").alias(c) for c in ("quantity", "revenue")])
+
+
 # ------------------------------------------------------------------ gold web events
 def stream_web_events_to_gold(spark: SparkSession, source_dir: str, warehouse: Warehouse, checkpoint: str,
                               dim_customer: DataFrame, dim_product: DataFrame,

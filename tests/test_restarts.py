@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from commerce_lakehouse import jobs
 from commerce_lakehouse.plans.engagement import approx_daily_visitors
-from commerce_lakehouse.plans.silver import CUSTOMER_VALUES, conform_customers, parse_documents
+from commerce_lakehouse.plans.facts import daily_channel_totals
+from commerce_lakehouse.plans.silver import CUSTOMER_VALUES, conform_customers, conform_orders, parse_documents
 from commerce_lakehouse.functions.calendar import date_key, key_to_date
 from commerce_lakehouse.plans.warehouse import WarehouseBuild
 from commerce_lakehouse.schemas import ALL_FEEDS, ddl
 from commerce_lakehouse.sources.storage import Warehouse
-from commerce_lakehouse.streaming.loads import stream_silver_changes
+from commerce_lakehouse.streaming.loads import sales_totals, stream_sales_totals, stream_silver_changes
 
 LATER = dt.datetime(2026, 7, 1)
 
@@ -93,6 +94,28 @@ def test_customer_changes_in_any_order_end_alike(spark, odd_dir, tmp_path):
     assert found.exceptAll(expected).count() == expected.exceptAll(found).count() == 0 < found.count()
 
 
+def test_streamed_totals_equal_those_of_all_lines(spark, odd_dir, tmp_path, monkeypatch):
+    layout = ALL_FEEDS["order_feed"]
+    feed = spark.read.parquet(f"{odd_dir}/order_feed.parquet").select(*[n for n, _ in layout])
+    some = feed.orderBy("load_time").collect()
+    for part in itertools.batched(some, len(some) // 3 + 1):
+        spark.createDataFrame(part, ddl(layout)).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+    wh = Warehouse(spark, f"{tmp_path}/wh")
+
+    def drain():
+        stream_sales_totals(spark, f"{tmp_path}/in", wh, f"{tmp_path}/offsets").awaitTermination()
+
+    with monkeypatch.context() as stopped:  # the first batch stops after its lines are merged
+        stopped.setattr("commerce_lakehouse.plans.facts.daily_channel_totals", lambda *_: 1 / 0)
+        with pytest.raises(Exception, match="ZeroDivisionError"):
+            drain()
+    drain()
+    drain()
+    expected = daily_channel_totals(conform_orders(spark.createDataFrame(some, ddl(layout)), LATER).kept)
+    found = sales_totals(wh).select(*expected.columns)
+    assert found.exceptAll(expected).count() == expected.exceptAll(found).count() == 0 < found.count()
+
+
 def test_daily_visitors_are_within_five_percent(spark, odd_dir):
     events = jobs.flatten_web_events(spark, odd_dir)
     exact = events.filter("event_ts IS NOT NULL").groupBy(F.to_date("event_ts").alias("event_date")).agg(
