@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from commerce_lakehouse.llm.filter_audit import audit_filters, text_features
+from commerce_lakehouse.llm import personal_data
 from commerce_lakehouse.llm.personal_data import find_personal_data, redacted, span_digests
 from commerce_lakehouse.llm.vector_codes import compress_vectors
 
@@ -181,3 +182,19 @@ def test_spans_are_masked_once(spark):
 
 def test_no_documents_with_personal_data(spark):
     assert find_personal_data(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_personal_data_is_learned_from_every_candidate(spark, monkeypatch):
+    # Made-up numbers; those with a plus sign are complete.
+    numbers = ", ".join(f"+1 212 555 {n:04d}, 555 {n:04d}" for n in range(100))
+    rows = spark.createDataFrame([(i, f"{numbers}, call {i}") for i in range(150)], "doc_id long, text string")
+    learned = []
+
+    class Counted(personal_data.GBTClassifier):
+        def _fit(self, dataset):
+            learned.append(dataset.count())
+            return super()._fit(dataset)
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Counted)
+    assert find_personal_data(rows).count() == 150
+    assert learned[0] > 0.7 * 150 * 200
