@@ -45,6 +45,16 @@ def test_latest_per_key_breaks_ties_by_text(spark):
     assert got == {"A": "new", "B": "y", "C": "z"}
 
 
+def test_latest_per_key_holds_each_value_once(spark, capsys):
+    df = spark.createDataFrame([("A", "x", 7, dt.datetime(2024, 1, 1))], "k string, note string, n int, load_time timestamp_ntz")
+    latest = latest_per_key(df, ["k"], ["load_time"], ["k", "note", "n"], copies="copies")
+    assert [tuple(r) for r in latest.collect()] == [("A", "x", 7, dt.datetime(2024, 1, 1), 1)]
+    latest.explain("extended")
+    ranked = next(line for line in capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].splitlines() if "max(" in line)
+    values = ranked[ranked.index("max("):]
+    assert values.count("note#") == 1 and values.count("load_time#") == 1
+
+
 SCHEMA = "id string, v string, created_timestamp timestamp_ntz, updated_timestamp timestamp_ntz"
 
 
