@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from commerce_lakehouse.functions import text as T
@@ -131,3 +133,14 @@ def test_model_path_normalizes_and_clamps(spark):
     assert out["c"]["escalation_required"] is True and out["c"]["review_summary"] == "reply"
     assert out["d"]["sentiment_score"] is None and out["d"]["review_category"] is None
     assert out["d"]["escalation_required"] is True
+
+
+def test_keywords_of_a_very_long_text_take_one_sort(spark):
+    letters = "abcdefghijklmnopqrst"
+    words = ["word" + "".join(letters[int(d)] for d in f"{n:05d}") for n in range(6000)]
+    text = " ".join(words + words[-3:] + words[-1:])
+    df = spark.createDataFrame([(text,)], "text string").repartition(1)
+    started = time.monotonic()
+    top = df.select(T.top_keywords(T.tokens("text")).alias("top")).first()["top"]
+    assert top == [words[-1], words[-3], words[-2], words[0], words[1]]
+    assert time.monotonic() - started < 15  # a sort per distinct word takes far longer
