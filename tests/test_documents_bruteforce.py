@@ -10,8 +10,10 @@ import re
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from commerce_lakehouse import jobs
+from commerce_lakehouse.plans.silver import json_text, parse_documents
 
 ISO_TS = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?")
 
@@ -122,3 +124,13 @@ def test_web_events_match_python_json(spark, folder):
            for r in jobs.flatten_web_events(spark, data_dir).collect()}
     assert got == expected
     assert not any(isinstance(v, float) and math.isnan(v) for row in got.values() for v in row)
+
+
+def test_filtered_documents_are_parsed_once(spark):
+    # Texts made up for the test: only the first two are one complete object.
+    texts = ['{"events": []}', ' \n\t{"a": {"b": [1]}} ', '[{"a": 1}]', '"{"', "7", "{}, {}", '{"a": 1', "", None, "null", "{} x"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, raw_data string")
+    good = parse_documents(docs).where("doc_ok")
+    assert [r["n"] for r in good.select("n").orderBy("n").collect()] == [0, 1]
+    plan = good.select(json_text(F.col("doc"), "$.a"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
