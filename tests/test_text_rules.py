@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from commerce_lakehouse.functions import text as T
 
@@ -144,3 +145,11 @@ def test_keywords_of_a_very_long_text_take_one_sort(spark):
     top = df.select(T.top_keywords(T.tokens("text")).alias("top")).first()["top"]
     assert top == [words[-1], words[-3], words[-2], words[0], words[1]]
     assert time.monotonic() - started < 15  # a sort per distinct word takes far longer
+
+
+def test_each_cue_list_is_searched_once_per_text(spark):
+    toks = T.tokens("review_text")
+    df = spark.createDataFrame([("late courier",)], "review_text string")
+    for rule, word in ((T.sentiment_score(toks), "terrible"), (T.review_category(toks), "courier"), (T.review_emotion(toks, F.lit(0.5)), "furious")):
+        plan = df.select(rule.alias("found"))._jdf.queryExecution().analyzed().toString()
+        assert plan.count(word) == 1
